@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from modelwright.functions.text import clean_lower
 from modelwright.operators.pandas_models import apply_per_group
 from modelwright.plans.run_reports import runs
+from modelwright.session import state_folder
 from modelwright.sources.tables import read_table
 
 # Days ahead forecast by the per-model forecast, and the share of runs held out for scoring.
@@ -58,8 +59,12 @@ def run_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         VectorAssembler(inputCols=["language_vec", "materialized_vec", "hour_vec", "tags_vec"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(data.filter(~F.col("held_out")))
-    scored = model.transform(data)
+    fitted = pipeline.fit(data.filter(~F.col("held_out")))
+    # The trained pipeline is kept in the shared state folder and scoring uses the stored copy,
+    # which also leaves the training summary (and the session it holds) out of scoring tasks.
+    path = state_folder(spark, "failure-classifier")
+    fitted.write().save(path)
+    scored = PipelineModel.load(path).transform(data)
     return scored.select(
         "run_id", "node_id", F.col("label").cast("int").alias("failed"),
         vector_to_array("probability")[1].alias("p_fail"),
