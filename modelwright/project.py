@@ -287,12 +287,14 @@ class Project:
                 log.info("Model %s returned nothing; %s left unchanged", model.name, logical)
                 return ModelResult(model.name, "table", logical, "success", rows_written=None)
             df = self._as_spark(result)
+            # Inputs are counted before the write: a model replacing a table it reads would
+            # otherwise count the files that the replacement removed.
+            rows_read = {}
+            if self.count_inputs:
+                for name, frame in ctx.inputs.items():
+                    rows_read[name] = frame.count()
+                    log.info("Read %d rows from %s", rows_read[name], name)
             rows = replace_table(df, self.model_relation(model.name))
-        rows_read = {}
-        if self.count_inputs:
-            for name, frame in ctx.inputs.items():
-                rows_read[name] = frame.count()
-                log.info("Read %d rows from %s", rows_read[name], name)
         return ModelResult(model.name, "table", logical, "success", rows_written=rows, rows_read=rows_read)
 
     def _as_spark(self, result: Any) -> DataFrame:
