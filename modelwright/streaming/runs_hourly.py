@@ -14,13 +14,18 @@ from modelwright.materialize import replace_table
 REDELIVERY_WINDOW = "1 hour"
 
 
+def hour_of(ts: F.Column) -> F.Column:
+    """The wall-clock hour of a timestamp without time zone (independent of the session zone)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_runs_stream(records: DataFrame) -> DataFrame:
     """Distinct runs per (start hour, status). Copies of a run record are dropped within the
     re-delivery window of arrival time; records for long-past hours still update their hour."""
     arrival = records.withColumn("__arrival", F.col("logged_at").cast("timestamp"))
     distinct = arrival.withWatermark("__arrival", REDELIVERY_WINDOW).dropDuplicates(["run_id", "__arrival"])
     keyed = distinct.select(
-        F.date_trunc("hour", "started_at").alias("window_start"), clean_lower(F.col("status")).alias("status")
+        hour_of(F.col("started_at")).alias("window_start"), clean_lower(F.col("status")).alias("status")
     )
     return keyed.groupBy("window_start", "status").agg(F.count(F.lit(1)).alias("runs"))
 
