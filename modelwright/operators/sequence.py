@@ -64,3 +64,49 @@ def number_rows(
     joined = join_offsets(pinned, partition_offsets(pinned, partition_by), partition_by)
     numbered = joined.withColumn(name, F.col("__seq_before") + (F.col(_IDX) - F.col("__seq_first")) + F.lit(1))
     return numbered.select(*df.columns, name)
+
+
+def running_sum_before(
+    df: DataFrame, weight: str, order: list[Column], partition_by: list[str] | None = None, name: str = "before"
+) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over the rows before each row in ``order`` (within each
+    group), exactly and without sending a hot group to one task: the running sum restarts in
+    every (group, partition) piece of the range-partitioned rows, and the totals of earlier
+    pieces of the same group are added."""
+    groups = list(partition_by or [])
+    pinned = sorted_partitions(df, order, partition_by)
+    local = Window.partitionBy(*groups, _PID).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, -1)
+    within = pinned.withColumn("__seq_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
+    totals = pinned.groupBy(*groups, _PID).agg(F.sum(weight).alias("__seq_n"), F.min(_IDX).alias("__seq_first"))
+    earlier = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__seq_before", F.coalesce(F.sum("__seq_n").over(earlier), F.lit(0)))
+    joined = join_offsets(within, offsets, partition_by)
+    return joined.withColumn(name, F.col("__seq_before") + F.col("__seq_local")).select(*df.columns, name)
+
+
+def previous_values(
+    numbered: DataFrame, partition_by: list[str], pos: str, value: str, lags: int
+) -> DataFrame:
+    """Attach ``<value>_lag1`` … ``<value>_lag<lags>``: the value of the row 1 … ``lags``
+    positions earlier in the same group (null before the first row).
+
+    Each lag is an equi-join on (group, position), which hashes on the position as well, so rows
+    of one large group spread over all partitions instead of one window partition.
+    """
+    out = numbered
+    for k in range(1, lags + 1):
+        shifted = numbered.select(
+            *[F.col(g).alias(f"__lag_g{i}") for i, g in enumerate(partition_by)],
+            (F.col(pos) + k).alias("__lag_pos"), F.col(value).alias(f"{value}_lag{k}"),
+        )
+        cond = out[pos] == shifted["__lag_pos"]
+        for i, g in enumerate(partition_by):
+            cond = cond & out[g].eqNullSafe(shifted[f"__lag_g{i}"])
+        out = out.join(shifted, cond, "left").drop("__lag_pos", *[f"__lag_g{i}" for i in range(len(partition_by))])
+    return out
+
+
+def largest_group(df: DataFrame, partition_by: list[str]) -> int:
+    """Rows in the largest group (one partially aggregated job returning one number)."""
+    biggest = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(biggest or 0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from modelwright.functions.text import clean_lower
+from modelwright.operators.windows import with_lags, with_positions
 from modelwright.sources.tables import read_table
 
 # Reference point of the duration trend: run times are measured in days since this instant.
@@ -109,11 +110,15 @@ FROM (SELECT node_id, count(*) AS runs, avg(duration_seconds) AS avg_seconds FRO
 ORDER BY avg_seconds DESC, node_id LIMIT 20"""
 
 
-def rows_written_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful runs writing under half the rows of the model's previous successful run."""
+def rows_written_drift(spark: SparkSession, data_dir: str, rows_per_task: int | None = None) -> DataFrame:
+    """Successful runs writing under half the rows of the model's previous successful run.
+
+    The previous run comes from a window per model, or from skew-safe position joins when one
+    model has more runs than ``rows_per_task``."""
     r = runs(spark, data_dir).filter((F.col("status") == "success") & F.col("rows_written").isNotNull())
-    w = Window.partitionBy("node_id").orderBy("started_at", "run_id")
-    prev = r.withColumn("prev_rows", F.lag("rows_written").over(w))
+    r = r.select("node_id", "run_id", "started_at", "rows_written")
+    prev = with_lags(r, [F.col("started_at"), F.col("run_id")], ["node_id"], "rows_written", 1, rows_per_task)
+    prev = prev.withColumnRenamed("rows_written_lag1", "prev_rows")
     flagged = prev.filter(F.col("prev_rows").isNotNull() & (F.col("rows_written") * 2 < F.col("prev_rows")))
     return flagged.select("node_id", "run_id", "prev_rows", "rows_written")
 
@@ -273,3 +278,44 @@ SELECT CAST(grouping(status) + grouping(run_date) AS INTEGER) AS level, status,
        count(DISTINCT node_id) AS models
 FROM (SELECT lower(trim(status)) AS status, CAST(started_at AS DATE) AS run_date, node_id FROM model_runs)
 GROUP BY ROLLUP (status, run_date)"""
+
+
+def model_failure_streaks(spark: SparkSession, data_dir: str, rows_per_task: int | None = None) -> DataFrame:
+    """Per model: runs, the longest streak of consecutive failed runs, and the streak the latest
+    run ends (0 when the latest run did not fail). Runs are ordered by start, then run id.
+
+    A failed run's streak is identified by (its position among all runs of the model) minus
+    (its position among the model's failed runs), which is constant along consecutive failures;
+    positions are skew-safe when one model has very many runs.
+    """
+    r = runs(spark, data_dir).select("node_id", "run_id", "started_at", "status")
+    order = [F.col("started_at"), F.col("run_id")]
+    placed = with_positions(r, order, ["node_id"], "pos", rows_per_task)
+    failed = with_positions(placed.filter(F.col("status") == "error"), order, ["node_id"], "fail_pos", rows_per_task)
+    streaks = failed.groupBy("node_id", (F.col("pos") - F.col("fail_pos")).alias("streak")).agg(
+        F.count(F.lit(1)).alias("length"), F.max("pos").alias("ends_at")
+    )
+    per_model = placed.groupBy("node_id").agg(F.count(F.lit(1)).alias("runs"))
+    longest = streaks.groupBy("node_id").agg(F.max("length").alias("longest_failure_streak"))
+    current = streaks.join(per_model, "node_id").filter(F.col("ends_at") == F.col("runs")).select(
+        "node_id", F.col("length").alias("current_failure_streak")
+    )
+    out = per_model.join(longest, "node_id", "left").join(current, "node_id", "left")
+    return out.select(
+        "node_id", "runs",
+        F.coalesce("longest_failure_streak", F.lit(0)).cast("long").alias("longest_failure_streak"),
+        F.coalesce("current_failure_streak", F.lit(0)).cast("long").alias("current_failure_streak"),
+    )
+
+
+MODEL_FAILURE_STREAKS_SQL = _DEDUP + """
+, ordered AS (
+  SELECT node_id, status, row_number() OVER (PARTITION BY node_id ORDER BY started_at, run_id) AS pos FROM runs),
+fails AS (
+  SELECT node_id, pos, pos - row_number() OVER (PARTITION BY node_id ORDER BY pos) AS streak
+  FROM ordered WHERE status = 'error'),
+streaks AS (SELECT node_id, streak, count(*) AS length, max(pos) AS ends_at FROM fails GROUP BY node_id, streak),
+models AS (SELECT node_id, count(*) AS runs FROM ordered GROUP BY node_id)
+SELECT m.node_id, m.runs, coalesce(max(s.length), 0) AS longest_failure_streak,
+       coalesce(max(s.length) FILTER (WHERE s.ends_at = m.runs), 0) AS current_failure_streak
+FROM models m LEFT JOIN streaks s ON m.node_id = s.node_id GROUP BY m.node_id, m.runs"""
