@@ -36,9 +36,13 @@ def python_name_key(name: str | None) -> str | None:
     return key or None
 
 
-@F.pandas_udf(T.StringType())
-def name_key(names: pd.Series) -> pd.Series:
-    """Normalized name key, so that case, surrounding white space and composed versus
-    decomposed accents do not matter. Apply it to distinct names (after pre-aggregating by the
-    raw name) rather than to every row: the Python work then scales with the vocabulary."""
+def _name_keys(names: pd.Series) -> pd.Series:
     return names.map(python_name_key, na_action="ignore")
+
+
+# Normalized name key, so that case, surrounding white space and composed versus decomposed
+# accents do not matter. Apply it to distinct names (after pre-aggregating by the raw name):
+# the Python work then scales with the vocabulary, not the rows. It is marked nondeterministic
+# only so that the optimizer keeps it where it is written: a filter on the key would otherwise
+# be pushed below the aggregation and run the UDF on every row.
+name_key = F.pandas_udf(_name_keys, T.StringType()).asNondeterministic()

@@ -54,9 +54,10 @@ def name_totals_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_names(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k normalized names with most rows (ties by key), with their share of all rows."""
-    raw = per_raw_name(read_table(spark, data_dir, "test_table").select("name", "value"))
+    rows = read_table(spark, data_dir, "test_table")
+    raw = per_raw_name(rows.select("name", "value"))
     per_key = raw.groupBy("name_key").agg(F.sum("rows").cast("long").alias("n"))
-    total = per_key.agg(F.sum("n")).scalar()
+    total = rows.agg(F.count(F.lit(1))).scalar()
     ranked = per_key.filter(F.col("name_key").isNotNull()).orderBy(F.col("n").desc(), F.col("name_key")).limit(k)
     w = Window.orderBy(F.col("n").desc(), F.col("name_key"))
     return ranked.select(
@@ -99,9 +100,10 @@ def approx_top_names(spark: SparkSession, data_dir: str, support: float = 0.01)
     Counts are pre-aggregated per raw name, so the per-key counts are exact at the cost of one
     small aggregation; exact counts meet any stated error bound.
     """
-    raw = per_raw_name(read_table(spark, data_dir, "test_table").select("name", "value"))
+    rows = read_table(spark, data_dir, "test_table")
+    raw = per_raw_name(rows.select("name", "value"))
     per_key = raw.groupBy("name_key").agg(F.sum("rows").alias("n"))
-    total = per_key.agg(F.sum("n")).scalar()
+    total = rows.agg(F.count(F.lit(1))).scalar()
     hot = per_key.filter(F.col("name_key").isNotNull())
     return hot.filter(F.col("n") >= total * F.lit(support)).select(
         "name_key", F.col("n").cast("double").alias("approx_n")
