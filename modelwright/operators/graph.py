@@ -56,29 +56,41 @@ def build_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``level`` per node: 0 without dependencies, else 1 + the largest level among them; null
     for nodes on a cycle or depending on one.
 
-    Levels are assigned in rounds: in round k every node whose dependencies all have levels
-    gets level k. Nodes still unassigned when a round adds nothing are on or behind a cycle.
+    Levels are assigned in rounds (Kahn's algorithm, one round per level): a node gets level k
+    in the round in which its last dependency got level k - 1. Each round only visits the edges
+    into the nodes assigned in the previous round and updates a shrinking table of pending
+    nodes with their count of satisfied dependencies, checkpointed once per round. Nodes still
+    pending when a round assigns nothing are on or behind a cycle.
     """
-    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    ids = nodes.select("node_id")
-    assigned = reliable_checkpoint(
-        ids.join(out_degree, ids["node_id"] == out_degree["src"], "left_anti").withColumn("level", F.lit(0))
+    edges = reliable_checkpoint(edges)
+    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    ids = reliable_checkpoint(nodes.select("node_id"))
+    fresh = reliable_checkpoint(
+        ids.join(degree, ids["node_id"] == degree["src"], "left_anti").select("node_id", F.lit(0).alias("level"))
     )
+    pending = degree.select("src", "deg", F.lit(0).cast("long").alias("done"))
+    assigned = [fresh]
     level = 0
     while True:
         level += 1
-        done = assigned.select(F.col("node_id").alias("dst"))
-        satisfied = edges.join(done, "dst").groupBy("src").agg(F.count(F.lit(1)).alias("ready"))
-        ready = satisfied.join(out_degree, "src").filter(F.col("ready") == F.col("deg")).select(
-            F.col("src").alias("node_id")
+        hits = edges.join(fresh.select(F.col("node_id").alias("dst")), "dst").groupBy("src").agg(
+            F.count(F.lit(1)).alias("hits")
         )
-        fresh = reliable_checkpoint(
-            ready.join(assigned, "node_id", "left_anti").withColumn("level", F.lit(level))
+        pending = reliable_checkpoint(
+            pending.join(hits, "src", "left")
+            .select("src", "deg", (F.col("done") + F.coalesce("hits", F.lit(0))).alias("done"))
+        )
+        fresh = pending.filter(F.col("done") == F.col("deg")).select(
+            F.col("src").alias("node_id"), F.lit(level).alias("level")
         )
         if fresh.isEmpty():
             break
-        assigned = reliable_checkpoint(assigned.unionByName(fresh))
-    return ids.join(assigned, "node_id", "left").select("node_id", F.col("level").cast("int"))
+        assigned.append(fresh)
+        pending = pending.filter(F.col("done") < F.col("deg"))
+    levels = assigned[0]
+    for part in assigned[1:]:
+        levels = levels.unionByName(part)
+    return ids.join(levels, "node_id", "left").select("node_id", F.col("level").cast("int"))
 
 
 def cycle_groups(reach: DataFrame) -> DataFrame:

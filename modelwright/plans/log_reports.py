@@ -26,9 +26,25 @@ def row_count_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One copy of each set of identical log lines.
+
+    Messages can be thousands of characters long; the shuffle carries a SHA-256 digest of the
+    message in its place (equal digests of different texts are not a practical concern), and
+    the message itself is dropped, as the line reports below do not need it.
+    """
+    keys = [c for c in lines.columns if c != "msg"]
+    return lines.select(*keys, F.sha2(F.col("msg"), 256).alias("msg_digest")).dropDuplicates()
+
+
 def log_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total rows read and written per relation, from distinct run-log lines."""
-    return row_count_totals(read_table(spark, data_dir, "run_log").dropDuplicates())
+    """Total rows read and written per relation, from distinct run-log lines.
+
+    Only row-count lines can contribute, so other lines (long errors and tracebacks among them)
+    are dropped before the de-duplication shuffle; identical lines stay identical either way.
+    """
+    lines = read_table(spark, data_dir, "run_log")
+    return row_count_totals(lines.filter(row_count_direction(F.col("msg")).isNotNull()).dropDuplicates())
 
 
 LOG_ROW_COUNTS_SQL = """
@@ -48,7 +64,7 @@ GROUP BY relation, direction"""
 
 def log_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invocation: lines, error lines, first error time and last line time."""
-    lines = read_table(spark, data_dir, "run_log").dropDuplicates()
+    lines = distinct_lines(read_table(spark, data_dir, "run_log"))
     is_error = clean_upper(F.col("level")) == "ERROR"
     return lines.groupBy("invocation_id").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -58,4 +58,6 @@ def reliable_checkpoint(df):
     last checkpoint, not from the first iteration.
     """
     checkpoint_root(df.sparkSession)
+    # Writing the checkpoint re-runs only the stage after the last shuffle (shuffle outputs are
+    # reused), which measured cheaper than caching the rows while they are written.
     return df.checkpoint(eager=True)

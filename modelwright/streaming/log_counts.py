@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from modelwright.functions.logs import row_count_direction
 from modelwright.materialize import replace_table
 from modelwright.plans.log_reports import row_count_totals
 
@@ -16,8 +17,10 @@ REDELIVERY_WINDOW = "1 hour"
 
 def row_count_totals_stream(lines: DataFrame) -> DataFrame:
     """Streaming totals: identical lines count once (state kept for the re-delivery window of
-    arrival time), then lines are parsed and summed per (relation, direction)."""
-    arrival = lines.withColumn("__arrival", F.col("received_at").cast("timestamp"))
+    arrival time), then lines are parsed and summed per (relation, direction). Lines that are
+    not row counts are dropped first, so they never enter the de-duplication state."""
+    counted = lines.filter(row_count_direction(F.col("msg")).isNotNull())
+    arrival = counted.withColumn("__arrival", F.col("received_at").cast("timestamp"))
     distinct = arrival.withWatermark("__arrival", REDELIVERY_WINDOW).dropDuplicates([*lines.columns, "__arrival"])
     return row_count_totals(distinct)
 
