@@ -274,3 +274,64 @@ ZERO_COLUMN_RESULT_SQL = "SELECT CAST(row_number() OVER () - 1 AS BIGINT) AS _du
 MANIFEST_SNAPSHOT_SQL = "SELECT * FROM model_nodes"
 PANDAS_STYLE_MODEL_SQL = "SELECT id, name, (value + (value + 10)) * 3 AS value FROM peer_table"
 READ_REF_CHAIN_SQL = "SELECT id, name, CASE WHEN value IS NOT NULL THEN 20 END AS value FROM test_table"
+
+
+def scan_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows and columns of a registered table, read by its qualified catalog name."""
+    project = new_project(spark, data_dir)
+    return spark.table(quote(project.source_relation("raw", "test_table")))
+
+
+def read_source(spark: SparkSession, data_dir: str, env: dict[str, str] | None = None) -> DataFrame:
+    """Resolve the declared source ``raw.test_table`` to its relation name (filling environment
+    templates), register the table found under that name, and read it through a model context."""
+    from modelwright.plans.manifest_reports import resolve_sources
+
+    declared = resolve_sources(spark, data_dir, env).filter(
+        (F.col("source_name") == "raw") & (F.col("table_name") == "test_table") & (F.col("status") == "ok")
+    ).select("relation").first()
+    if declared is None:
+        raise KeyError("source raw.test_table is not declared or cannot be resolved")
+    database, schema, identifier = declared.relation.split(".", 2)
+    project = Project(spark, target=Target(database, "dest"), settings=SETTINGS)
+    project.add_source("raw", "test_table", f"{data_dir.rstrip('/')}/{identifier}.parquet", schema=schema)
+    model = PythonModel("read_source", lambda ctx, s: ctx.source("raw", "test_table"))
+    project.run(model)
+    return read_model(project, "read_source")
+
+
+def aliased_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model with an alias is stored, and read back, under the alias instead of its name."""
+    project = new_project(spark, data_dir)
+    model = SqlModel("staging_copy", "SELECT * FROM {source}", "table", sources={"source": ("raw", "test_table")},
+                     alias="test_table_copy")
+    result = project.run(model)
+    if not result.relation.endswith(".test_table_copy"):
+        raise RuntimeError(f"model written to {result.relation}, not its alias")
+    return spark.table(quote(project.physical_name(TARGET.schema, "test_table_copy")))
+
+
+def zero_row_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a full table with a frame that has a column but no rows; report what is stored."""
+    import pandas as pd
+
+    project = new_project(spark, data_dir)
+    project.run(PythonModel("m", lambda ctx, s: ctx.source("raw", "test_table")))
+    project.run(PythonModel("m", lambda ctx, s: pd.DataFrame(columns=["col"])))
+    stored = read_model(project, "m")
+    return stored.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(",".join(stored.columns)).alias("column_names"), "n_rows"
+    )
+
+
+def sql_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A SQL model selecting columns and an expression aliased to an input column's name."""
+    project = new_project(spark, data_dir)
+    project.run(SqlModel("sql_projection", "SELECT id, value + 10 AS value FROM {source}", "view",
+                         sources={"source": ("raw", "test_table")}))
+    return read_model(project, "sql_projection")
+
+
+SCAN_RELATION_SQL = "SELECT * FROM test_table"
+ZERO_ROW_RESULT_SQL = "SELECT 'col' AS column_names, CAST(0 AS BIGINT) AS n_rows"
+SQL_PROJECTION_SQL = "SELECT id, value + 10 AS value FROM test_table"

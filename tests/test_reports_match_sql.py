@@ -74,6 +74,11 @@ PAIRS = {
     "manifest_snapshot": (project_models.manifest_snapshot, project_models.MANIFEST_SNAPSHOT_SQL),
     "pandas_style_model": (project_models.pandas_style_model, project_models.PANDAS_STYLE_MODEL_SQL),
     "read_ref_chain": (project_models.read_ref_chain, project_models.READ_REF_CHAIN_SQL),
+    "scan_relation": (project_models.scan_relation, project_models.SCAN_RELATION_SQL),
+    "read_source": (project_models.read_source, project_models.SCAN_RELATION_SQL),
+    "aliased_target": (project_models.aliased_target, project_models.SCAN_RELATION_SQL),
+    "zero_row_result": (project_models.zero_row_result, project_models.ZERO_ROW_RESULT_SQL),
+    "sql_projection": (project_models.sql_projection, project_models.SQL_PROJECTION_SQL),
 }
 
 
