@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import contextlib
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ KEY_PREFIX = "__key_"
 
 def keyed_pandas(df: DataFrame, index: str | list[str] | None):
     """``df`` in pandas syntax, indexed by copies of the key columns (the keys stay columns)."""
+    os.environ.setdefault("PYARROW_IGNORE_TIMEZONE", "1")
     if index is None:
         return df.pandas_api()
     keys = [index] if isinstance(index, str) else list(index)
@@ -40,6 +42,7 @@ def keyed_pandas(df: DataFrame, index: str | list[str] | None):
 @contextlib.contextmanager
 def cross_frame_ops(enabled: bool = True):
     """Allow (or forbid) arithmetic between two pandas-syntax frames, which pairs by index."""
+    os.environ.setdefault("PYARROW_IGNORE_TIMEZONE", "1")
     import pyspark.pandas as ps
 
     with ps.option_context("compute.ops_on_diff_frames", enabled):

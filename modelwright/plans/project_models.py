@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from modelwright.materialize import quote, relation_kind, replace_table
 from modelwright.operators.align import align_by_key
-from modelwright.operators.pandas_models import cross_frame_ops
 from modelwright.project import ModelResult, Project, PythonModel, SqlModel, Target
 
 SAMPLE_ROOT = os.path.join(os.path.dirname(__file__), "sample_project")
@@ -229,13 +228,10 @@ def pandas_style_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def model(ctx, session):
         source = ctx.source_pandas("raw", "peer_table", index="id")
-        image = ctx.source("raw", "peer_table").withColumn("value", F.col("value") + 10)
-        from modelwright.operators.pandas_models import keyed_pandas
-
-        image = keyed_pandas(image, "id")
-        with cross_frame_ops():
-            image["value"] = (source["value"] + image["value"]) * 3
-            return image.to_spark().select("id", "name", "value")
+        image = ctx.source_pandas("raw", "peer_table", index="id")
+        image["value"] = image["value"] + 10
+        image["value"] = (source["value"] + image["value"]) * 3
+        return image
 
     project.run(PythonModel("pandas_style_model", model))
     return read_model(project, "pandas_style_model")

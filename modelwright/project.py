@@ -123,6 +123,7 @@ class ModelContext:
         self.session = project.spark
         self.config = ModelConfig({**project.settings.get(model.name, {}), **model.config})
         self.inputs: dict[str, DataFrame] = {}
+        self._pandas_options = None
 
     def source(self, source_name: str, table_name: str) -> DataFrame:
         relation = self.project.source_relation(source_name, table_name)
@@ -137,15 +138,34 @@ class ModelContext:
         return df
 
     def source_pandas(self, source_name: str, table_name: str, index: str | list[str] | None = None):
-        """The source in pandas syntax, indexed by the declared key so rows pair by key."""
-        from modelwright.operators.pandas_models import keyed_pandas
+        """The source in pandas syntax, indexed by the declared key so rows pair by key.
 
-        return keyed_pandas(self.source(source_name, table_name), index)
+        Arithmetic between two such frames pairs rows by their keys. Once a frame without a key
+        is read, arithmetic across frames is refused for the rest of the model, because rows
+        would otherwise pair by arrival order, which Spark does not keep.
+        """
+        return self._pandas(self.source(source_name, table_name), index)
 
     def ref_pandas(self, model_name: str, index: str | list[str] | None = None):
+        return self._pandas(self.ref(model_name), index)
+
+    def _pandas(self, df: DataFrame, index):
+        os.environ.setdefault("PYARROW_IGNORE_TIMEZONE", "1")
+        import pyspark.pandas as ps
+
         from modelwright.operators.pandas_models import keyed_pandas
 
-        return keyed_pandas(self.ref(model_name), index)
+        if self._pandas_options is None:
+            self._pandas_options = ps.option_context("compute.ops_on_diff_frames", True)
+            self._pandas_options.__enter__()
+        if index is None:
+            ps.set_option("compute.ops_on_diff_frames", False)
+        return keyed_pandas(df, index)
+
+    def close(self) -> None:
+        if self._pandas_options is not None:
+            self._pandas_options.__exit__(None, None, None)
+            self._pandas_options = None
 
 
 class Project:
@@ -282,11 +302,14 @@ class Project:
         ctx = ModelContext(self, model)
         logical = self.logical_name(model)
         with self.helpers_importable():
-            result = model.fn(ctx, self.spark)
-            if result is None:
-                log.info("Model %s returned nothing; %s left unchanged", model.name, logical)
-                return ModelResult(model.name, "table", logical, "success", rows_written=None)
-            df = self._as_spark(result)
+            try:
+                result = model.fn(ctx, self.spark)
+                if result is None:
+                    log.info("Model %s returned nothing; %s left unchanged", model.name, logical)
+                    return ModelResult(model.name, "table", logical, "success", rows_written=None)
+                df = self._as_spark(result)
+            finally:
+                ctx.close()
             # Inputs are counted before the write: a model replacing a table it reads would
             # otherwise count the files that the replacement removed.
             rows_read = {}

@@ -174,3 +174,23 @@ def test_helper_without_init_imports_on_executors(golden, spark):
     df = spark.table(quote(golden.source_relation("raw", "test_table"))).mapInPandas(
         use_helper, "id bigint, name string, value bigint")
     assert sorted(r.value for r in df.collect()) == [300, 600]
+
+
+def test_pandas_syntax_pairs_by_key_and_refuses_unkeyed_pairing(golden, spark):
+    def keyed(ctx, session):
+        a = ctx.source_pandas("raw", "test_table", index="id")
+        b = ctx.source_pandas("raw", "test_table", index="id")
+        b["value"] = (a["value"] + b["value"]) * 3
+        return b
+
+    golden.run(PythonModel("keyed", keyed))
+    assert values(golden, "keyed") == [(1, "alice", 600), (2, "bob", 1200)]
+
+    def unkeyed(ctx, session):
+        a = ctx.source_pandas("raw", "test_table")
+        b = ctx.source_pandas("raw", "test_table")
+        b["value"] = a["value"] + b["value"]
+        return b
+
+    with pytest.raises(ValueError):
+        golden.run(PythonModel("unkeyed", unkeyed))
