@@ -154,7 +154,8 @@ def failed_rebuild_keeps_table(spark: SparkSession, data_dir: str) -> DataFrame:
     project = new_project(spark, data_dir)
     project.run(table_model("m"))
     failing = SqlModel(
-        "m", "SELECT id, name, 1000000000000 DIV value AS value FROM {source}", "table",
+        "m", "SELECT id, name, CASE WHEN value = 0 THEN raise_error('division by zero') "
+             "ELSE 1000000000000 DIV value END AS value FROM {source}", "table",
         sources={"source": ("raw", "test_table")},
     )
     try:
