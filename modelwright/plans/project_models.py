@@ -100,6 +100,7 @@ def build_python_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_python_model_with_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Python model doubling every value through a project helper imported at module level."""
     project = new_project(spark, data_dir)
     model = project.load_python_model(os.path.join(MODELS_DIR, "python_model_with_import.py"))
     project.run(model)
@@ -107,6 +108,7 @@ def build_python_model_with_import(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def build_python_model_function_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Python model adding 20 to every value through a helper imported inside the model function."""
     project = new_project(spark, data_dir)
     model = project.load_python_model(os.path.join(MODELS_DIR, "python_model_function_import.py"))
     project.run(model)

@@ -7,16 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "modelwright", **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "modelwright", **conf: str) -> SparkSession:
     """Create (or reuse) a session with settings suited to model builds.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run time, and skewed
     join partitions are split. Extra settings are passed as keyword arguments, with dots written as
     double underscores (``spark__sql__shuffle__partitions="64"``).
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
