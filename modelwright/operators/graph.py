@@ -34,22 +34,29 @@ def reachability(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
     iteration extends only the pairs found in the previous one and keeps those not seen before,
     so each pair is produced at its shortest distance."""
     step_edges = reliable_checkpoint(edges.select(F.col("src").alias("mid"), F.col("dst").alias("next")))
-    reach = reliable_checkpoint(edges.select("src", "dst", F.lit(1).alias("steps")))
-    frontier = reach
+    frontier = reliable_checkpoint(edges.select("src", "dst", F.lit(1).alias("steps")))
+    found = [frontier]
     steps = 1
     while max_steps is None or steps < max_steps:
         steps += 1
         extended = frontier.join(step_edges, frontier["dst"] == step_edges["mid"]).select(
             frontier["src"], F.col("next").alias("dst")
         ).distinct()
-        fresh = reliable_checkpoint(
-            extended.join(reach, ["src", "dst"], "left_anti").withColumn("steps", F.lit(steps))
-        )
+        # every earlier level is its own checkpoint, so their union stays a flat plan
+        seen = _union(found).select("src", "dst")
+        fresh = reliable_checkpoint(extended.join(seen, ["src", "dst"], "left_anti").withColumn("steps", F.lit(steps)))
         if fresh.isEmpty():
             break
-        reach = reliable_checkpoint(reach.unionByName(fresh))
+        found.append(fresh)
         frontier = fresh
-    return reach
+    return _union(found)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def build_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -87,9 +94,7 @@ def build_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         assigned.append(fresh)
         pending = pending.filter(F.col("done") < F.col("deg"))
-    levels = assigned[0]
-    for part in assigned[1:]:
-        levels = levels.unionByName(part)
+    levels = _union(assigned)
     return ids.join(levels, "node_id", "left").select("node_id", F.col("level").cast("int"))
 
 

@@ -73,31 +73,30 @@ def run_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_rows_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows written per model and day by successful runs (pre-aggregated before the forecast)."""
+    """Rows written per model and day by successful runs (pre-aggregated before the forecast);
+    ``day_number`` counts days since 1970-01-01."""
     r = runs(spark, data_dir).filter((F.col("status") == "success") & F.col("rows_written").isNotNull())
-    return r.groupBy("node_id", F.to_date("started_at").alias("day")).agg(
+    daily = r.groupBy("node_id", F.to_date("started_at").alias("day")).agg(
         F.sum("rows_written").cast("double").alias("rows_written")
     )
+    return daily.withColumn("day_number", F.unix_date("day"))
 
 
 def _forecast(pdf: pd.DataFrame) -> pd.DataFrame:
     """User pandas code: fit a linear trend to a model's daily totals and extend it a week."""
-    pdf = pdf.sort_values("day")
-    days = pd.to_datetime(pdf["day"])
-    x = ((days - days.iloc[0]).dt.days).to_numpy(dtype=float)
+    x = pdf["day_number"].to_numpy(dtype=float)
     y = pdf["rows_written"].to_numpy(dtype=float)
-    if len(pdf) >= 2 and np.ptp(x) > 0:
-        slope, intercept = np.polyfit(x, y, 1)
+    origin = x.min()
+    if len(x) >= 2 and np.ptp(x) > 0:
+        slope, intercept = np.polyfit(x - origin, y, 1)
     else:
         slope, intercept = 0.0, float(y.mean())
-    last = days.iloc[-1]
-    horizon = [last + pd.Timedelta(days=i) for i in range(1, FORECAST_DAYS + 1)]
-    xs = np.array([(d - days.iloc[0]).days for d in horizon], dtype=float)
+    ahead = x.max() + np.arange(1, FORECAST_DAYS + 1)
     return pd.DataFrame({
-        "node_id": pdf["node_id"].iloc[0],
-        "day": [d.date() for d in horizon],
-        "forecast_rows": np.maximum(intercept + slope * xs, 0.0),
-        "history_days": len(pdf),
+        "node_id": np.repeat(pdf["node_id"].iloc[0], FORECAST_DAYS),
+        "day_number": ahead.astype("int64"),
+        "forecast_rows": np.maximum(intercept + slope * (ahead - origin), 0.0),
+        "history_days": np.repeat(len(x), FORECAST_DAYS).astype("int64"),
     })
 
 
@@ -105,7 +104,10 @@ def pandas_group_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the next week's daily rows written, forecast by pandas code over all of the
     model's history at once. The history is first reduced to one row per model and day, so a
     group holds at most one row per calendar day however many runs the model has."""
-    daily = daily_rows_written(spark, data_dir)
-    return apply_per_group(
-        daily, ["node_id"], _forecast, "node_id long, day date, forecast_rows double, history_days long"
+    daily = daily_rows_written(spark, data_dir).select("node_id", "day_number", "rows_written")
+    forecast = apply_per_group(
+        daily, ["node_id"], _forecast, "node_id long, day_number int, forecast_rows double, history_days long"
+    )
+    return forecast.select(
+        "node_id", F.date_from_unix_date("day_number").alias("day"), "forecast_rows", "history_days"
     )
