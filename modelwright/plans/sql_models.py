@@ -35,13 +35,26 @@ def sql_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql_model(spark, data_dir, SQL_FILTER_SPARK, ["test_table"])
 
 
+# The model is written so that a source id holding a large share of the rows cannot stall one
+# task: source rows meet peers in an inner join (whose skewed partitions adaptive execution can
+# split on either side), peers without a match are found with an anti join against the distinct
+# matched ids, and the ids to exclude are de-duplicated before their anti join.
 SQL_JOIN_SPARK = """
+WITH eligible AS (
+  SELECT p.id, p.value FROM peer_table p
+  LEFT ANTI JOIN (SELECT DISTINCT id FROM test_table WHERE name IS NULL) nameless ON nameless.id = p.id),
+matches AS (
+  SELECT e.id AS p_id, t.value AS t_value FROM eligible e JOIN test_table t ON t.id = e.id AND t.value > e.value)
+SELECT p_id, t_value FROM matches
+UNION ALL
+SELECT e.id AS p_id, CAST(NULL AS BIGINT) AS t_value FROM eligible e
+LEFT ANTI JOIN (SELECT DISTINCT p_id FROM matches) matched ON matched.p_id = e.id"""
+
+SQL_JOIN_SQL = """
 SELECT p.id AS p_id, t.value AS t_value
 FROM peer_table p LEFT JOIN test_table t ON t.id = p.id AND t.value > p.value
 WHERE NOT EXISTS (SELECT 1 FROM test_table u WHERE u.id = p.id AND u.name IS NULL)"""
 
-SQL_JOIN_SQL = SQL_JOIN_SPARK
-
 
 def sql_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peer rows joined to larger-valued source rows of the same id, except ids with a nameless row."""
