@@ -334,3 +334,12 @@ def sql_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_RELATION_SQL = "SELECT * FROM test_table"
 ZERO_ROW_RESULT_SQL = "SELECT 'col' AS column_names, CAST(0 AS BIGINT) AS n_rows"
 SQL_PROJECTION_SQL = "SELECT id, value + 10 AS value FROM test_table"
+RUN_MODEL_PROJECT_SQL = """
+SELECT m.model, m.materialized, 'kestrel-warehouse.dest.' || m.model AS relation,
+       CAST(CASE m.kind WHEN 'data' THEN (SELECT count(*) FROM test_table) WHEN 'empty' THEN 0 END AS BIGINT)
+         AS rows_written,
+       'success' AS status
+FROM (VALUES ('sql_model_view', 'view', 'view'), ('sql_model_table', 'table', 'data'),
+             ('python_model', 'table', 'data'), ('python_model_with_import', 'table', 'data'),
+             ('python_model_function_import', 'table', 'data'), ('python_model_empty_df', 'table', 'empty'),
+             ('python_model_zero_rows', 'table', 'empty')) AS m(model, materialized, kind)"""

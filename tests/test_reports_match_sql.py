@@ -75,6 +75,7 @@ PAIRS = {
     "pandas_style_model": (project_models.pandas_style_model, project_models.PANDAS_STYLE_MODEL_SQL),
     "read_ref_chain": (project_models.read_ref_chain, project_models.READ_REF_CHAIN_SQL),
     "scan_relation": (project_models.scan_relation, project_models.SCAN_RELATION_SQL),
+    "run_model_project": (project_models.run_model_project, project_models.RUN_MODEL_PROJECT_SQL),
     "read_source": (project_models.read_source, project_models.SCAN_RELATION_SQL),
     "aliased_target": (project_models.aliased_target, project_models.SCAN_RELATION_SQL),
     "zero_row_result": (project_models.zero_row_result, project_models.ZERO_ROW_RESULT_SQL),
