@@ -76,13 +76,20 @@ def replace_view(spark: SparkSession, name: str, sql: str, args: dict | None = N
     spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} WITH SCHEMA EVOLUTION AS {sql}", args or None)
 
 
-def replace_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
+def replace_table(
+    df: DataFrame, name: str, *, fmt: str = "parquet", partition_by: list[str] | None = None,
+    bucket_by: tuple[int, list[str]] | None = None,
+) -> int:
     """Replace all data and the schema of table ``name`` with ``df``; return the rows written.
 
     The write goes to a staging table in the same database. If it fails, the staging table is
     dropped and the old relation stays as it was. On success the old relation is renamed aside,
     the staging table renamed in, and the old one dropped; a failure between the renames moves
     the old relation back.
+
+    ``partition_by`` stores one folder per value of those columns, so readers filtering on them
+    skip the other folders; ``bucket_by`` = (n, columns) hash-buckets the files so that joins and
+    aggregations on those columns in later models need no shuffle of this table.
     """
     spark = df.sparkSession
     parts = split_name(name)
@@ -94,7 +101,13 @@ def replace_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
     written = Observation(f"written_{suffix}")
     observed = df.observe(written, F.count(F.lit(1)).alias("rows"))
     try:
-        observed.write.format(fmt).mode("errorifexists").saveAsTable(quote(staging))
+        writer = observed.write.format(fmt).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            buckets, columns = bucket_by
+            writer = writer.bucketBy(buckets, *columns).sortBy(*columns)
+        writer.saveAsTable(quote(staging))
     except BaseException:
         drop_relation(spark, staging)
         raise
@@ -113,6 +126,9 @@ def replace_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
         raise
     if previous == "table":
         spark.sql(f"DROP TABLE {quote(backup)}")
+    if partition_by:
+        # the rename moved the partition folders; point the catalog's partitions at them
+        spark.sql(f"MSCK REPAIR TABLE {quote(name)} SYNC PARTITIONS")
     if database:
         spark.catalog.refreshTable(quote(name))
     rows = int(written.get["rows"])

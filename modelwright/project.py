@@ -64,6 +64,8 @@ class SqlModel:
     alias: str | None = None
     schema: str | None = None
     language: str = "sql"
+    partition_by: list[str] | None = None
+    bucket_by: tuple[int, list[str]] | None = None
 
     @property
     def depends_on(self) -> list[str]:
@@ -86,6 +88,8 @@ class PythonModel:
     alias: str | None = None
     schema: str | None = None
     language: str = "python"
+    partition_by: list[str] | None = None
+    bucket_by: tuple[int, list[str]] | None = None
 
 
 @dataclass
@@ -295,7 +299,7 @@ class Project:
             log.info("Stored view %s", logical)
             return ModelResult(model.name, "view", logical, "success")
         df = self.spark.sql(sql, args or None)
-        rows = replace_table(df, target)
+        rows = replace_table(df, target, partition_by=model.partition_by, bucket_by=model.bucket_by)
         return ModelResult(model.name, "table", logical, "success", rows_written=rows)
 
     def _run_python(self, model: PythonModel) -> ModelResult:
@@ -317,7 +321,8 @@ class Project:
                 for name, frame in ctx.inputs.items():
                     rows_read[name] = frame.count()
                     log.info("Read %d rows from %s", rows_read[name], name)
-            rows = replace_table(df, self.model_relation(model.name))
+            rows = replace_table(df, self.model_relation(model.name), partition_by=model.partition_by,
+                                 bucket_by=model.bucket_by)
         return ModelResult(model.name, "table", logical, "success", rows_written=rows, rows_read=rows_read)
 
     def _as_spark(self, result: Any) -> DataFrame:

@@ -194,3 +194,15 @@ def test_pandas_syntax_pairs_by_key_and_refuses_unkeyed_pairing(golden, spark):
 
     with pytest.raises(ValueError):
         golden.run(PythonModel("unkeyed", unkeyed))
+
+
+def test_partitioned_and_bucketed_tables(golden, spark):
+    golden.run(PythonModel("parts", lambda ctx, s: ctx.source("raw", "test_table"), partition_by=["name"]))
+    golden.run(SqlModel("buckets", "SELECT * FROM {s}", "table", sources={"s": ("raw", "test_table")},
+                        bucket_by=(4, ["id"])))
+    parts = spark.table(quote(golden.model_relation("parts")))
+    assert sorted(map(tuple, parts.select("id", "name", "value").collect())) == GOLDEN_ROWS
+    plan = parts.filter("name = 'bob'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "bob" in plan
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(golden.model_relation('buckets'))}").collect()
+    assert any(r.col_name == "Num Buckets" and r.data_type == "4" for r in detail)
