@@ -365,7 +365,11 @@ class Project:
         folder = tempfile.mkdtemp(prefix="modelwright-helpers-")
         archive = os.path.join(folder, f"helpers_{uuid.uuid4().hex[:8]}.zip")
         write_helper_zip(self.project_root, archive)
-        self.spark.sparkContext.addPyFile(archive)
+        try:
+            self.spark.sparkContext.addPyFile(archive)
+        except Exception:
+            # a remote (Connect) session ships Python files as artifacts instead
+            self.spark.addArtifacts(archive, pyfile=True)
         self._shipped_root = True
 
 
