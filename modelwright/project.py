@@ -21,13 +21,11 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelwright.materialize import (
     numbered_rows,
     pandas_to_spark,
     quote,
-    relation_kind,
     replace_table,
     replace_view,
 )
@@ -404,11 +402,3 @@ def write_helper_zip(root: str, archive: str) -> None:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, root).replace(os.sep, "/"))
-
-
-def total_rows(df: DataFrame) -> int:
-    return int(df.select(F.count(F.lit(1))).first()[0])
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return relation_kind(spark, name) is not None
