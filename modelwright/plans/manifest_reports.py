@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from modelwright.functions.text import clean_lower, strip_space
 from modelwright.operators import graph
+from modelwright.sources.declarations import resolve_declarations
 from modelwright.sources.tables import read_table
 
 # Target default database for models that do not name one.
@@ -15,9 +16,6 @@ DEFAULT_DATABASE = "kestrel-warehouse"
 # Environment visible to source declarations: variable name -> value.
 DEFAULT_ENVIRONMENT = {"WAREHOUSE_DB": "kestrel-warehouse", "OPS_SCHEMA": "ops_prod"}
 
-# A declaration field that reads an environment variable, with an optional default:
-# {{ env_var('NAME') }} or {{ env_var('NAME', 'default') }}, spaces inside the braces optional.
-ENV_TEMPLATE = r"^\{\{\s*env_var\(\s*'([^']*)'\s*(,\s*'([^']*)'\s*)?\)\s*\}\}$"
 # Import lines in model code: 'import M' or 'from M import ', after optional spaces or tabs.
 IMPORT_LINE = r"^([ \t]*)(?:import ([A-Za-z0-9_.]+)|from ([A-Za-z0-9_.]+) import )"
 
@@ -89,9 +87,7 @@ def resolve_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per (model, setting), with integer settings read as numbers."""
     settings = read_table(spark, data_dir, "model_settings").dropDuplicates(["node_id", "setting"])
     trimmed = strip_space(F.col("setting_value"))
-    as_int = F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), F.expr("try_cast(regexp_replace(setting_value, "
-                                                          "'(?U)^[\\\\s\\\\x1c-\\\\x1f]+|[\\\\s\\\\x1c-\\\\x1f]+$', '') "
-                                                          "AS BIGINT)"))
+    as_int = F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
     return settings.select("node_id", "setting", "setting_value", as_int.alias("as_integer"))
 
 
@@ -144,38 +140,12 @@ SELECT node_id, unique_id, relation, count(*) OVER (PARTITION BY relation) > 1 A
          AS relation FROM model_nodes)"""
 
 
-def _resolve_field(col: F.Column, env: dict[str, str]) -> tuple[F.Column, F.Column]:
-    """(value, resolved?) of one declaration field: a literal, or an env_var template."""
-    is_template = col.rlike(ENV_TEMPLATE)
-    var = F.regexp_extract(col, ENV_TEMPLATE, 1)
-    has_default = F.regexp_extract(col, ENV_TEMPLATE, 2) != ""
-    default = F.regexp_extract(col, ENV_TEMPLATE, 3)
-    env_map = F.create_map(*[F.lit(x) for kv in sorted(env.items()) for x in kv]) if env else None
-    looked_up = F.try_element_at(env_map, var) if env_map is not None else F.lit(None).cast("string")
-    templated = F.coalesce(looked_up, F.when(has_default, default))
-    value = F.when(col.isNull(), F.lit(None).cast("string")).when(is_template, templated).otherwise(col)
-    resolved = col.isNull() | ~is_template | templated.isNotNull()
-    return value, resolved
-
-
 def resolve_sources(
     spark: SparkSession, data_dir: str, env: dict[str, str] | None = None, default_database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """Relation name of each declared source table, filling environment-variable templates."""
     env = DEFAULT_ENVIRONMENT if env is None else env
-    decls = read_table(spark, data_dir, "source_decls").dropDuplicates(["source_name", "table_name"])
-    db, db_ok = _resolve_field(F.col("database"), env)
-    schema, schema_ok = _resolve_field(F.col("schema"), env)
-    ident, ident_ok = _resolve_field(F.col("identifier"), env)
-    ok = db_ok & schema_ok & ident_ok
-    relation = F.concat_ws(
-        ".", F.coalesce(db, F.lit(default_database)), schema, F.coalesce(ident, F.col("table_name"))
-    )
-    return decls.select(
-        "source_name", "table_name",
-        F.when(ok, relation).alias("relation"),
-        F.when(ok, F.lit("ok")).otherwise(F.lit("unresolved")).alias("status"),
-    )
+    return resolve_declarations(read_table(spark, data_dir, "source_decls"), env, default_database)
 
 
 def resolve_connection_targets(spark: SparkSession, data_dir: str, platform: str = "bigquery") -> DataFrame:
