@@ -118,7 +118,7 @@ def build_python_model_function_import(spark: SparkSession, data_dir: str) -> Da
 def run_model_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all seven models in dependency order; one row per model with rows written."""
     project = new_project(spark, data_dir, count_inputs=True)
-    results = project.build(sample_models(project))
+    results = project.build(sample_models(project), threads=4)
     return results_frame(spark, results)
 
 

@@ -13,9 +13,11 @@ import os
 import re
 import sys
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -158,6 +160,7 @@ class ModelContext:
         from modelwright.operators.pandas_models import keyed_pandas
 
         if self._pandas_options is None:
+            self.project.pandas_lock.acquire()
             self._pandas_options = ps.option_context("compute.ops_on_diff_frames", True)
             self._pandas_options.__enter__()
         if index is None:
@@ -168,6 +171,7 @@ class ModelContext:
         if self._pandas_options is not None:
             self._pandas_options.__exit__(None, None, None)
             self._pandas_options = None
+            self.project.pandas_lock.release()
 
 
 class Project:
@@ -197,6 +201,11 @@ class Project:
         self._sources: dict[tuple[str, str], str] = {}
         self._models: dict[str, SqlModel | PythonModel] = {}
         self._shipped_root = False
+        self._path_lock = threading.Lock()
+        self._path_users = 0
+        self._ship_lock = threading.Lock()
+        # pandas-syntax options are session-wide, so models using them run one at a time
+        self.pandas_lock = threading.Lock()
 
     # Naming ---------------------------------------------------------------------------------
 
@@ -259,30 +268,42 @@ class Project:
             return self._run_sql(model, materialized)
         return self._run_python(model)
 
-    def build(self, models: Iterable[SqlModel | PythonModel]) -> list[ModelResult]:
-        """Build models so that every model runs after the models it depends on."""
+    def build(self, models: Iterable[SqlModel | PythonModel], threads: int = 1) -> list[ModelResult]:
+        """Build models so that every model runs after the models it depends on.
+
+        Models are grouped in levels (a model's level is one more than its deepest dependency);
+        with ``threads`` > 1 the models of one level run concurrently as separate Spark jobs,
+        which keeps the cluster busy while small models are planned and written.
+        """
         models = list(models)
         for model in models:
             self.add_model(model)
-        order, done, active = [], set(), set()
         by_name = {m.name: m for m in models}
+        level: dict[str, int] = {}
+        active: set[str] = set()
 
-        def visit(m):
-            if m.name in done:
-                return
+        def depth(m) -> int:
+            if m.name in level:
+                return level[m.name]
             if m.name in active:
                 raise ValueError(f"dependency cycle through {m.name}")
             active.add(m.name)
-            for dep in m.depends_on:
-                if dep in by_name:
-                    visit(by_name[dep])
+            deps = [depth(by_name[d]) for d in m.depends_on if d in by_name]
             active.discard(m.name)
-            done.add(m.name)
-            order.append(m)
+            level[m.name] = 1 + max(deps) if deps else 0
+            return level[m.name]
 
         for m in models:
-            visit(m)
-        return [self.run(m) for m in order]
+            depth(m)
+        results: list[ModelResult] = []
+        for lvl in sorted(set(level.values())):
+            batch = [m for m in models if level[m.name] == lvl]
+            if threads > 1 and len(batch) > 1:
+                with ThreadPoolExecutor(max_workers=threads) as pool:
+                    results.extend(pool.map(self.run, batch))
+            else:
+                results.extend(self.run(m) for m in batch)
+        return results
 
     def _run_sql(self, model: SqlModel, materialized: str) -> ModelResult:
         ctx = ModelContext(self, model)
@@ -358,6 +379,10 @@ class Project:
         return _ImportPath(self)
 
     def ship_project_root(self) -> None:
+        with self._ship_lock:
+            self._ship_project_root()
+
+    def _ship_project_root(self) -> None:
         if self.project_root is None or self._shipped_root:
             return
         folder = tempfile.mkdtemp(prefix="modelwright-helpers-")
@@ -372,20 +397,29 @@ class Project:
 
 
 class _ImportPath:
+    """Keeps the project root first on the import path while any of the project's models runs
+    (models may run on several threads at once) and removes it when the last one ends."""
+
     def __init__(self, project: Project):
         self.project = project
 
     def __enter__(self):
-        root = self.project.project_root
-        if root is not None:
-            self.project.ship_project_root()
-            sys.path.insert(0, root)
+        project = self.project
+        if project.project_root is not None:
+            project.ship_project_root()
+            with project._path_lock:
+                if project._path_users == 0:
+                    sys.path.insert(0, project.project_root)
+                project._path_users += 1
         return self
 
     def __exit__(self, *exc):
-        root = self.project.project_root
-        if root is not None and root in sys.path:
-            sys.path.remove(root)
+        project = self.project
+        if project.project_root is not None:
+            with project._path_lock:
+                project._path_users -= 1
+                if project._path_users == 0 and project.project_root in sys.path:
+                    sys.path.remove(project.project_root)
         return False
 
 

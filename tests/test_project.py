@@ -1,6 +1,7 @@
 """Building models: the sample project's golden results, and how tables and views are replaced."""
 
 import os
+import sys
 
 import pandas as pd
 import pytest
@@ -156,8 +157,6 @@ def test_config_parameter_changes_without_code_change(golden):
 
 
 def test_project_root_restored_after_model(golden):
-    import sys
-
     golden.run(golden.load_python_model(os.path.join(project_models.MODELS_DIR, "python_model_function_import.py")))
     assert golden.project_root not in sys.path
 
@@ -206,3 +205,15 @@ def test_partitioned_and_bucketed_tables(golden, spark):
     assert "PartitionFilters" in plan and "bob" in plan
     detail = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(golden.model_relation('buckets'))}").collect()
     assert any(r.col_name == "Num Buckets" and r.data_type == "4" for r in detail)
+
+
+def test_concurrent_build_matches_sequential(golden):
+    results = golden.build(project_models.sample_models(golden), threads=4)
+    assert {r.model for r in results} == {
+        "sql_model_view", "sql_model_table", "python_model", "python_model_with_import",
+        "python_model_function_import", "python_model_empty_df", "python_model_zero_rows"}
+    names = [r.model for r in results]
+    assert names.index("sql_model_view") < names.index("python_model")
+    assert values(golden, "python_model") == [(1, "alice", 630), (2, "bob", 1230)]
+    assert values(golden, "python_model_function_import") == [(1, "alice", 120), (2, "bob", 220)]
+    assert golden.project_root not in sys.path
