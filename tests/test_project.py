@@ -217,3 +217,14 @@ def test_concurrent_build_matches_sequential(golden):
     assert values(golden, "python_model") == [(1, "alice", 630), (2, "bob", 1230)]
     assert values(golden, "python_model_function_import") == [(1, "alice", 120), (2, "bob", 220)]
     assert golden.project_root not in sys.path
+
+
+def test_view_follows_changed_input_types(golden, spark, tmp_path):
+    path = str(tmp_path / "typed")
+    spark.createDataFrame([(1, 100)], "id bigint, value bigint").write.parquet(path)
+    golden.add_source("raw", "typed", path)
+    golden.run(SqlModel("tv", "SELECT id, value FROM {s}", "view", sources={"s": ("raw", "typed")}))
+    spark.createDataFrame([(1, 0.5)], "id bigint, value double").write.mode("overwrite").parquet(path)
+    spark.sql(f"DROP TABLE {quote(golden.source_relation('raw', 'typed'))}")
+    golden.add_source("raw", "typed", path)
+    assert values(golden, "tv") == [(1, 0.5)]
