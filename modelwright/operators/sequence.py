@@ -23,7 +23,11 @@ _IDX = "__seq_idx"
 def sorted_partitions(df: DataFrame, order: list[Column], partition_by: list[str] | None = None) -> DataFrame:
     """Range-partitioned, sorted and checkpointed rows tagged with partition id and local index."""
     keys = [F.col(c).asc_nulls_first() for c in (partition_by or [])]
-    ordered = df.orderBy(*keys, *order)
+    # The input position breaks ties: range partitioning cannot split rows with equal sort keys,
+    # so without it a large group of identical rows would land in one partition. Tied rows are
+    # interchangeable, so any tie order gives a correct numbering.
+    ordered = df.withColumn("__seq_tie", F.monotonically_increasing_id()).orderBy(*keys, *order, "__seq_tie")
+    ordered = ordered.drop("__seq_tie")
     tagged = ordered.withColumn(_PID, F.spark_partition_id()).withColumn(
         _IDX, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

@@ -105,3 +105,23 @@ def test_align_by_position_ignores_layout(spark):
     expected = sorted((i, None if (i % 7 == 0 or i >= 250) else i * 3 + i) for i in range(300))
     assert sorted(map(tuple, first.collect())) == expected
     assert sorted(map(tuple, shuffled.collect())) == expected
+
+
+def test_identical_rows_spread_over_partitions(spark):
+    from modelwright.operators.sequence import sorted_partitions
+
+    # Made-up rows: one row repeated 3000 times among 1000 others.
+    rows = [(7, "same", 1)] * 3000 + [(i, f"n{i}", i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id bigint, name string, value bigint").repartition(4)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pinned = sorted_partitions(df, [F.col("id"), F.col("value")], ["name"])
+        parts = pinned.filter(F.col("name") == "same").select("__seq_pid").distinct().count()
+        assert parts > 1
+        numbered = number_rows(df, [F.col("id"), F.col("value")], ["name"], name="nth")
+        same = sorted(r.nth for r in numbered.filter(F.col("name") == "same").collect())
+        assert same == list(range(1, 3001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
