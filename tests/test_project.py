@@ -55,13 +55,16 @@ def test_view_built_before_python_model_whatever_the_order(golden):
 
 def test_failed_rebuild_keeps_previous_table(golden, spark):
     golden.run(project_models.table_model("m"))
+    database = golden.model_relation("m").rsplit(".", 1)[0]
+    before = sorted(t.name for t in spark.catalog.listTables(database))
     broken = SqlModel("m", "SELECT id, name, 1 DIV (value - value) AS value FROM {source}", "table",
                       sources={"source": ("raw", "test_table")})
     with pytest.raises(Exception):
         golden.run(broken)
     assert values(golden, "m") == [(1, "alice", 130), (2, "bob", 230)]
-    database = golden.model_relation("m").rsplit(".", 1)[0]
-    assert [t.name for t in spark.catalog.listTables(database)] == ["m"]
+    # no staging table of the failed build is left beside the kept one
+    assert "m" in before
+    assert sorted(t.name for t in spark.catalog.listTables(database)) == before
 
 
 def test_model_raising_before_the_write_keeps_table(golden):
