@@ -62,6 +62,69 @@ WHERE direction IS NOT NULL
 GROUP BY relation, direction"""
 
 
+def relation_row_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows written to a relation against rows read from it within the same build invocation.
+
+    For every (invocation, relation) with at least one distinct write line and one distinct read
+    line: the number of writes, the rows of the latest write (greatest log time, then greater
+    count), the number of reads, how many reads saw a different count than that write (a partial
+    or stale load), and the smallest and largest count read.
+
+    One scan and two partial aggregations, no join: lines are first counted per (invocation,
+    relation, count) with the latest time that count was written; the latest write is then the
+    greatest (time, count) among them, and the same row carries how many reads saw that count.
+    A relation read by very many models is thus combined map-side before any shuffle.
+    """
+    lines = read_table(spark, data_dir, "run_log")
+    counted = lines.filter(row_count_direction(F.col("msg")).isNotNull()).dropDuplicates()
+    parsed = counted.select(
+        "invocation_id", "ts",
+        row_count_relation(F.col("msg")).alias("relation"),
+        (row_count_direction(F.col("msg")) == "write").alias("is_write"),
+        row_count_digits(F.col("msg")).cast("decimal(38,0)").alias("n"),
+    )
+    per_count = parsed.groupBy("invocation_id", "relation", "n").agg(
+        F.count(F.when(F.col("is_write"), 1)).alias("writes"),
+        F.count(F.when(~F.col("is_write"), 1)).alias("reads"),
+        F.max(F.when(F.col("is_write"), F.col("ts"))).alias("last_written_at"),
+    )
+    latest = F.when(F.col("last_written_at").isNotNull(), F.struct("last_written_at", "n", "reads"))
+    per_relation = per_count.groupBy("invocation_id", "relation").agg(
+        F.sum("writes").alias("writes"),
+        F.sum("reads").alias("reads"),
+        F.max(latest).alias("latest"),
+        F.min(F.when(F.col("reads") > 0, F.col("n"))).alias("min_rows_read"),
+        F.max(F.when(F.col("reads") > 0, F.col("n"))).alias("max_rows_read"),
+    )
+    return per_relation.filter((F.col("writes") > 0) & (F.col("reads") > 0)).select(
+        "invocation_id", "relation", "writes",
+        F.col("latest.n").alias("rows_written"),
+        "reads",
+        (F.col("reads") - F.col("latest.reads")).alias("mismatched_reads"),
+        "min_rows_read", "max_rows_read",
+    )
+
+
+RELATION_ROW_DRIFT_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM run_log),
+parsed AS (
+  SELECT invocation_id, ts,
+         CASE WHEN regexp_full_match(msg, 'fetch done: [0-9]+ rows <- .*') THEN 'read'
+              WHEN regexp_full_match(msg, 'load done: [0-9]+ rows -> .*') THEN 'write' END AS direction,
+         CAST(regexp_extract(msg, '^(fetch|load) done: ([0-9]+) rows (<-|->) (.*)$', 2) AS DECIMAL(38,0)) AS n,
+         regexp_extract(msg, '^(fetch|load) done: ([0-9]+) rows (<-|->) (.*)$', 4) AS relation
+  FROM lines),
+w AS (
+  SELECT invocation_id, relation, count(*) AS writes, arg_max(n, (ts, n)) AS rows_written
+  FROM parsed WHERE direction = 'write' GROUP BY invocation_id, relation),
+r AS (SELECT invocation_id, relation, n FROM parsed WHERE direction = 'read')
+SELECT r.invocation_id, r.relation, w.writes, w.rows_written, count(*) AS reads,
+       count(*) FILTER (WHERE r.n <> w.rows_written) AS mismatched_reads, min(r.n) AS min_rows_read,
+       max(r.n) AS max_rows_read
+FROM r JOIN w ON r.invocation_id = w.invocation_id AND r.relation = w.relation
+GROUP BY r.invocation_id, r.relation, w.writes, w.rows_written"""
+
+
 def log_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invocation: lines, error lines, first error time and last line time."""
     lines = distinct_lines(read_table(spark, data_dir, "run_log"))

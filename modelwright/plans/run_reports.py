@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from modelwright.functions.text import clean_lower
+from modelwright.operators import graph
 from modelwright.operators.windows import with_lags, with_positions
+from modelwright.session import reliable_checkpoint
 from modelwright.sources.tables import read_table
 
 # Reference point of the duration trend: run times are measured in days since this instant.
@@ -319,3 +321,52 @@ models AS (SELECT node_id, count(*) AS runs FROM ordered GROUP BY node_id)
 SELECT m.node_id, m.runs, coalesce(max(s.length), 0) AS longest_failure_streak,
        coalesce(max(s.length) FILTER (WHERE s.ends_at = m.runs), 0) AS current_failure_streak
 FROM models m LEFT JOIN streaks s ON m.node_id = s.node_id GROUP BY m.node_id, m.runs"""
+
+
+def stale_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models built from out-of-date inputs: some model they depend on directly finished a
+    successful run after their own latest successful run started, so a rebuild is due.
+
+    A model's latest successful run is its successful, completed run with the greatest completion
+    time (then run id). Models that never succeeded, and upstream models that never succeeded, do
+    not count; a model listing itself is not its own upstream. Per stale model: how many direct
+    upstream models are newer, and the newest of them (latest completion, then greater node id).
+    Each join side has one row per model; only the edge list is skewed when many models depend on
+    one, and adaptive execution splits those join partitions. The per-model latest success is
+    joined twice (as the model and as its upstream), so it is checkpointed once rather than
+    recomputed from the run history for each side.
+    """
+    latest = reliable_checkpoint(successful_durations(spark, data_dir).groupBy("node_id").agg(
+        F.max(F.struct("completed_at", "run_id", "started_at")).alias("r")
+    ).select("node_id", F.col("r.started_at").alias("started_at"), F.col("r.completed_at").alias("completed_at")))
+    nodes = read_table(spark, data_dir, "model_nodes").select("node_id", "unique_id", "depends_on")
+    edges = graph.model_edges(nodes).filter(F.col("src") != F.col("dst"))
+    own = latest.select(F.col("node_id").alias("src"), F.col("started_at").alias("last_success_started_at"))
+    upstream = latest.select(F.col("node_id").alias("dst"), F.col("completed_at").alias("upstream_completed_at"))
+    stale = edges.join(own, "src").join(upstream, "dst").filter(
+        F.col("upstream_completed_at") > F.col("last_success_started_at")
+    )
+    per_model = stale.groupBy("src", "last_success_started_at").agg(
+        F.count(F.lit(1)).alias("stale_upstreams"),
+        F.max(F.struct("upstream_completed_at", "dst")).alias("newest"),
+    )
+    return per_model.join(nodes.select(F.col("node_id").alias("src"), "unique_id"), "src").select(
+        F.col("src").alias("node_id"), "unique_id", "last_success_started_at", "stale_upstreams",
+        F.col("newest.dst").alias("newest_upstream_id"),
+        F.col("newest.upstream_completed_at").alias("newest_upstream_completed_at"),
+    )
+
+
+STALE_MODELS_SQL = _DEDUP + """
+, ok AS (
+  SELECT node_id, arg_max(started_at, (completed_at, run_id)) AS started_at, max(completed_at) AS completed_at
+  FROM runs WHERE status = 'success' AND completed_at IS NOT NULL GROUP BY node_id),
+deps AS (SELECT DISTINCT node_id AS src, unnest(depends_on) AS dep FROM model_nodes),
+edges AS (SELECT DISTINCT d.src, n.node_id AS dst FROM deps d JOIN model_nodes n ON n.unique_id = d.dep),
+stale AS (
+  SELECT e.src, e.dst, u.completed_at FROM edges e JOIN ok m ON m.node_id = e.src JOIN ok u ON u.node_id = e.dst
+  WHERE e.src <> e.dst AND u.completed_at > m.started_at)
+SELECT s.src AS node_id, n.unique_id, m.started_at AS last_success_started_at, count(*) AS stale_upstreams,
+       arg_max(s.dst, (s.completed_at, s.dst)) AS newest_upstream_id, max(s.completed_at) AS newest_upstream_completed_at
+FROM stale s JOIN ok m ON m.node_id = s.src JOIN model_nodes n ON n.node_id = s.src
+GROUP BY s.src, n.unique_id, m.started_at"""

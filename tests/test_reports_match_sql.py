@@ -39,6 +39,8 @@ PAIRS = {
     "empty_output_models": (run_reports.empty_output_models, run_reports.EMPTY_OUTPUT_MODELS_SQL),
     "invocation_summary": (run_reports.invocation_summary, run_reports.INVOCATION_SUMMARY_SQL),
     "late_arriving_runs": (run_reports.late_arriving_runs, run_reports.LATE_ARRIVING_RUNS_SQL),
+    "stale_models": (run_reports.stale_models, run_reports.STALE_MODELS_SQL),
+    "relation_row_drift": (log_reports.relation_row_drift, log_reports.RELATION_ROW_DRIFT_SQL),
     "run_duration_trend": (run_reports.run_duration_trend, run_reports.RUN_DURATION_TREND_SQL),
     "run_duration_anomalies": (run_reports.run_duration_anomalies, run_reports.RUN_DURATION_ANOMALIES_SQL),
     "sql_aggregate": (run_reports.sql_aggregate, run_reports.SQL_AGGREGATE_SQL),
