@@ -67,3 +67,15 @@ def with_rank(
         part = df[k].eqNullSafe(ranks[f"__rank_k{i}"])
         cond = part if cond is None else cond & part
     return df.join(ranks, cond, "left").drop(*[f"__rank_k{i}" for i in range(len(keys))])
+
+
+def with_running_total(
+    df: DataFrame, weight: str, order: list[Column], partition_by: list[str], name: str = "total",
+    limit: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over the rows of the group up to and including each row."""
+    if fits_one_task(df, partition_by, limit):
+        w = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.sum(weight).over(w))
+    before = running_sum_before(df, weight, order, partition_by, "__total_before")
+    return before.withColumn(name, F.col("__total_before") + F.col(weight)).drop("__total_before")

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from modelwright.functions.text import clean_lower
 from modelwright.operators import graph
-from modelwright.operators.windows import with_lags, with_positions
+from modelwright.operators.windows import with_lags, with_positions, with_running_total
 from modelwright.session import reliable_checkpoint
 from modelwright.sources.tables import read_table
 
@@ -370,3 +370,53 @@ SELECT s.src AS node_id, n.unique_id, m.started_at AS last_success_started_at, c
        arg_max(s.dst, (s.completed_at, s.dst)) AS newest_upstream_id, max(s.completed_at) AS newest_upstream_completed_at
 FROM stale s JOIN ok m ON m.node_id = s.src JOIN model_nodes n ON n.node_id = s.src
 GROUP BY s.src, n.unique_id, m.started_at"""
+
+
+def invocation_peak_concurrency(spark: SparkSession, data_dir: str, rows_per_task: int | None = None) -> DataFrame:
+    """Per build invocation: runs that executed, the largest number of them running at the same
+    time, and the first instant that peak is reached; a measure of how many worker threads the
+    build actually kept busy.
+
+    A run executed if it succeeded or failed with a known completion no earlier than its start;
+    it occupies [started_at, completed_at), so a run ending as another starts does not overlap it.
+    Starts (+1) and ends (-1) are summed per (invocation, instant) first; the concurrency after
+    each instant is the running total in time order, which stays exact without sending one huge
+    invocation to a single task (see ``with_running_total``).
+    """
+    executed = runs(spark, data_dir).filter(
+        F.col("status").isin("success", "error") & F.col("completed_at").isNotNull()
+        & (F.col("completed_at") >= F.col("started_at"))
+    )
+    events = executed.select(
+        "invocation_id",
+        F.explode(F.array(
+            F.struct(F.col("started_at").alias("instant"), F.lit(1).alias("change"), F.lit(1).alias("starts")),
+            F.struct(F.col("completed_at").alias("instant"), F.lit(-1).alias("change"), F.lit(0).alias("starts")),
+        )).alias("e"),
+    ).select("invocation_id", "e.*")
+    per_instant = events.groupBy("invocation_id", "instant").agg(
+        F.sum("change").alias("change"), F.sum("starts").alias("starts")
+    )
+    levels = with_running_total(per_instant, "change", [F.col("instant")], ["invocation_id"], "running", rows_per_task)
+    return levels.groupBy("invocation_id").agg(
+        F.sum("starts").alias("runs"),
+        F.max("running").alias("peak_concurrency"),
+        F.min_by("instant", F.struct((-F.col("running")).alias("lower"), F.col("instant"))).alias("peak_at"),
+    )
+
+
+INVOCATION_PEAK_CONCURRENCY_SQL = _DEDUP + """
+, executed AS (
+  SELECT invocation_id, started_at, completed_at FROM runs
+  WHERE status IN ('success', 'error') AND completed_at IS NOT NULL AND completed_at >= started_at),
+events AS (
+  SELECT invocation_id, started_at AS instant, 1 AS change, 1 AS starts FROM executed
+  UNION ALL SELECT invocation_id, completed_at, -1, 0 FROM executed),
+per_instant AS (SELECT invocation_id, instant, sum(change) AS change, sum(starts) AS starts FROM events GROUP BY ALL),
+levels AS (
+  SELECT invocation_id, instant, starts,
+         sum(change) OVER (PARTITION BY invocation_id ORDER BY instant ROWS UNBOUNDED PRECEDING) AS running
+  FROM per_instant)
+SELECT invocation_id, sum(starts) AS runs, max(running) AS peak_concurrency,
+       arg_min(instant, (-running, instant)) AS peak_at
+FROM levels GROUP BY invocation_id"""

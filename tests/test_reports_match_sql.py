@@ -40,6 +40,10 @@ PAIRS = {
     "invocation_summary": (run_reports.invocation_summary, run_reports.INVOCATION_SUMMARY_SQL),
     "late_arriving_runs": (run_reports.late_arriving_runs, run_reports.LATE_ARRIVING_RUNS_SQL),
     "stale_models": (run_reports.stale_models, run_reports.STALE_MODELS_SQL),
+    "invocation_peak_concurrency": (run_reports.invocation_peak_concurrency,
+                                    run_reports.INVOCATION_PEAK_CONCURRENCY_SQL),
+    "invocation_peak_concurrency_split": (lambda s, d: run_reports.invocation_peak_concurrency(s, d, rows_per_task=0),
+                                          run_reports.INVOCATION_PEAK_CONCURRENCY_SQL),
     "relation_row_drift": (log_reports.relation_row_drift, log_reports.RELATION_ROW_DRIFT_SQL),
     "run_duration_trend": (run_reports.run_duration_trend, run_reports.RUN_DURATION_TREND_SQL),
     "run_duration_anomalies": (run_reports.run_duration_anomalies, run_reports.RUN_DURATION_ANOMALIES_SQL),
