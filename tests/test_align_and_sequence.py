@@ -125,3 +125,25 @@ def test_identical_rows_spread_over_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("limit", [None, 0], ids=["window", "pieces"])
+def test_running_total_matches_brute_force(spark, limit):
+    from modelwright.operators.windows import with_running_total
+
+    # Made-up rows: one group holds half of them, a null group, weights of both signs.
+    rows = [("hot" if i % 2 == 0 else (None if i % 11 == 0 else f"g{i % 7}"), i, (i * 37) % 9 - 4)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp string, t bigint, w int").repartition(5)
+    expected, running = {}, {}
+    for grp, t, w in sorted(rows, key=lambda r: r[1]):
+        running[grp] = running.get(grp, 0) + w
+        expected[(grp, t)] = running[grp]
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = with_running_total(df, "w", [F.col("t")], ["grp"], "total", limit)
+        assert {(r.grp, r.t): r.total for r in got.collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
