@@ -420,3 +420,33 @@ levels AS (
 SELECT invocation_id, sum(starts) AS runs, max(running) AS peak_concurrency,
        arg_min(instant, (-running, instant)) AS peak_at
 FROM levels GROUP BY invocation_id"""
+
+
+def tag_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model tag (trimmed, lower-cased, empty tags ignored): models with the tag that have
+    runs, their runs, failed runs and the share failed, to see which groups of models break most.
+
+    Runs are counted per model before the join, so the join and the per-tag aggregation handle
+    one row per (model, tag) however many runs a model has.
+    """
+    per_model = runs(spark, data_dir).groupBy("node_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.count(F.when(F.col("status") == "error", 1)).alias("failed")
+    )
+    nodes = read_table(spark, data_dir, "model_nodes").select("node_id", F.explode("tags").alias("tag"))
+    tags = nodes.select("node_id", clean_lower(F.col("tag")).alias("tag")).filter(F.col("tag") != "").distinct()
+    per_tag = tags.join(per_model, "node_id").groupBy("tag").agg(
+        F.count(F.lit(1)).alias("models"),
+        F.sum("runs").cast("long").alias("runs"),
+        F.sum("failed").cast("long").alias("failed"),
+    )
+    return per_tag.withColumn("rate", F.col("failed") / F.col("runs"))
+
+
+TAG_FAILURE_RATES_SQL = _DEDUP + """
+, per_model AS (
+  SELECT node_id, count(*) AS runs, count(*) FILTER (WHERE status = 'error') AS failed FROM runs GROUP BY node_id),
+tags AS (
+  SELECT DISTINCT node_id, tag FROM (SELECT node_id, lower(trim(unnest(tags))) AS tag FROM model_nodes)
+  WHERE tag <> '')
+SELECT t.tag, count(*) AS models, sum(p.runs) AS runs, sum(p.failed) AS failed, sum(p.failed) / sum(p.runs) AS rate
+FROM tags t JOIN per_model p ON p.node_id = t.node_id GROUP BY t.tag"""
