@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from modelwright.functions.text import clean_lower
 from modelwright.operators import graph
 from modelwright.operators.windows import with_lags, with_positions, with_running_total
+from modelwright.plans.manifest_reports import resolve_model_settings
 from modelwright.session import reliable_checkpoint
 from modelwright.sources.tables import read_table
 
@@ -450,3 +451,35 @@ tags AS (
   WHERE tag <> '')
 SELECT t.tag, count(*) AS models, sum(p.runs) AS runs, sum(p.failed) AS failed, sum(p.failed) / sum(p.runs) AS rate
 FROM tags t JOIN per_model p ON p.node_id = t.node_id GROUP BY t.tag"""
+
+
+def timeout_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that took longer than their model's ``timeout_s`` setting, by how much.
+
+    Only runs that executed (succeeded or failed, with a known completion) count; a model without
+    an integer ``timeout_s`` has no limit. The setting is resolved to one value per model first,
+    so the join with the run history has one row per model on its small side, which adaptive
+    execution broadcasts when it is small enough and otherwise splits where many runs share a model.
+    """
+    limits = resolve_model_settings(spark, data_dir).filter(
+        (F.col("setting") == "timeout_s") & F.col("as_integer").isNotNull()
+    ).select("node_id", F.col("as_integer").alias("timeout_s"))
+    executed = runs(spark, data_dir).filter(
+        F.col("status").isin("success", "error") & F.col("completed_at").isNotNull()
+    )
+    over = executed.join(limits, "node_id").filter(F.col("duration_seconds") > F.col("timeout_s"))
+    return over.select(
+        "run_id", "node_id", "invocation_id", "status", "duration_seconds", "timeout_s",
+        (F.col("duration_seconds") - F.col("timeout_s")).alias("over_seconds"),
+    )
+
+
+TIMEOUT_OVERRUNS_SQL = _DEDUP + """
+, limits AS (
+  SELECT DISTINCT node_id, TRY_CAST(trim(setting_value) AS BIGINT) AS timeout_s FROM model_settings
+  WHERE setting = 'timeout_s' AND regexp_full_match(trim(setting_value), '[+-]?[0-9]+'))
+SELECT r.run_id, r.node_id, r.invocation_id, r.status, r.duration_seconds, l.timeout_s,
+       r.duration_seconds - l.timeout_s AS over_seconds
+FROM runs r JOIN limits l ON l.node_id = r.node_id
+WHERE r.status IN ('success', 'error') AND r.completed_at IS NOT NULL AND l.timeout_s IS NOT NULL
+  AND r.duration_seconds > l.timeout_s"""
