@@ -483,3 +483,32 @@ SELECT r.run_id, r.node_id, r.invocation_id, r.status, r.duration_seconds, l.tim
 FROM runs r JOIN limits l ON l.node_id = r.node_id
 WHERE r.status IN ('success', 'error') AND r.completed_at IS NOT NULL AND l.timeout_s IS NOT NULL
   AND r.duration_seconds > l.timeout_s"""
+
+
+def disabled_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models whose ``enabled`` setting is false (any case, surrounding space ignored) yet that
+    ran after their last manifest change: the runs since the change and the latest start.
+
+    The disabled models (one row each, with their change time) form the small side of the join
+    with the run history; runs are filtered on the join and aggregated per model.
+    """
+    disabled = resolve_model_settings(spark, data_dir).filter(
+        (F.col("setting") == "enabled") & (clean_lower(F.col("setting_value")) == "false")
+    ).select("node_id")
+    nodes = read_table(spark, data_dir, "model_nodes").select("node_id", "unique_id", "updated_at")
+    models = disabled.join(nodes, "node_id")
+    recent = runs(spark, data_dir).select("node_id", "started_at").join(models, "node_id").filter(
+        F.col("started_at") > F.col("updated_at")
+    )
+    return recent.groupBy("node_id", "unique_id", "updated_at").agg(
+        F.count(F.lit(1)).alias("runs_since_change"), F.max("started_at").alias("last_started_at")
+    )
+
+
+DISABLED_MODEL_RUNS_SQL = _DEDUP + """
+, disabled AS (
+  SELECT DISTINCT node_id FROM model_settings WHERE setting = 'enabled' AND lower(trim(setting_value)) = 'false')
+SELECT n.node_id, n.unique_id, n.updated_at, count(*) AS runs_since_change, max(r.started_at) AS last_started_at
+FROM disabled d JOIN model_nodes n ON n.node_id = d.node_id JOIN runs r ON r.node_id = n.node_id
+WHERE r.started_at > n.updated_at
+GROUP BY n.node_id, n.unique_id, n.updated_at"""
