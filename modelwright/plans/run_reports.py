@@ -453,6 +453,38 @@ SELECT t.tag, count(*) AS models, sum(p.runs) AS runs, sum(p.failed) AS failed,
 FROM tags t JOIN per_model p ON p.node_id = t.node_id GROUP BY t.tag"""
 
 
+def owner_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model owner (the ``owner`` setting, trimmed and lower-cased; blank owners ignored):
+    models owned that have runs, their runs, failed runs and the share failed, so failures can be
+    routed to the people who maintain the models.
+
+    As with tags, runs are counted per model first; the join then has one row per model on each
+    side, and a model with many runs costs no more than one with few.
+    """
+    per_model = runs(spark, data_dir).groupBy("node_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.count(F.when(F.col("status") == "error", 1)).alias("failed")
+    )
+    owners = resolve_model_settings(spark, data_dir).filter(F.col("setting") == "owner").select(
+        "node_id", clean_lower(F.col("setting_value")).alias("owner")
+    ).filter(F.col("owner") != "")
+    per_owner = owners.join(per_model, "node_id").groupBy("owner").agg(
+        F.count(F.lit(1)).alias("models"),
+        F.sum("runs").cast("long").alias("runs"),
+        F.sum("failed").cast("long").alias("failed"),
+    )
+    return per_owner.withColumn("rate", F.col("failed") / F.col("runs"))
+
+
+OWNER_FAILURE_RATES_SQL = _DEDUP + """
+, per_model AS (
+  SELECT node_id, count(*) AS runs, count(*) FILTER (WHERE status = 'error') AS failed FROM runs GROUP BY node_id),
+owners AS (
+  SELECT DISTINCT node_id, lower(trim(setting_value)) AS owner FROM model_settings
+  WHERE setting = 'owner' AND lower(trim(setting_value)) <> '')
+SELECT o.owner, count(*) AS models, sum(p.runs) AS runs, sum(p.failed) AS failed, sum(p.failed) / sum(p.runs) AS rate
+FROM owners o JOIN per_model p ON p.node_id = o.node_id GROUP BY o.owner"""
+
+
 def timeout_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that took longer than their model's ``timeout_s`` setting, by how much.
 

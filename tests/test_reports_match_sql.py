@@ -43,6 +43,7 @@ PAIRS = {
     "disabled_model_runs": (run_reports.disabled_model_runs, run_reports.DISABLED_MODEL_RUNS_SQL),
     "timeout_overruns": (run_reports.timeout_overruns, run_reports.TIMEOUT_OVERRUNS_SQL),
     "tag_failure_rates": (run_reports.tag_failure_rates, run_reports.TAG_FAILURE_RATES_SQL),
+    "owner_failure_rates": (run_reports.owner_failure_rates, run_reports.OWNER_FAILURE_RATES_SQL),
     "invocation_peak_concurrency": (run_reports.invocation_peak_concurrency,
                                     run_reports.INVOCATION_PEAK_CONCURRENCY_SQL),
     "invocation_peak_concurrency_split": (lambda s, d: run_reports.invocation_peak_concurrency(s, d, rows_per_task=0),
