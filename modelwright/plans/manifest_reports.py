@@ -98,6 +98,41 @@ SELECT DISTINCT node_id, setting, setting_value,
 FROM model_settings"""
 
 
+def invalid_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings whose value the build cannot use, one row per (model, setting): a missing value,
+    an integer setting (``multiplier``, ``batch_size``, ``timeout_s``) that is not a whole number,
+    ``enabled`` that is not true/false in any case, or a blank ``owner``. Surrounding space is
+    allowed everywhere. A single scan with a de-duplication on (model, setting).
+    """
+    settings = resolve_model_settings(spark, data_dir)
+    value = clean_lower(F.col("setting_value"))
+    reason = (
+        F.when(F.col("setting_value").isNull(), F.lit("missing value"))
+        .when(F.col("setting").isin("multiplier", "batch_size", "timeout_s") & F.col("as_integer").isNull(),
+              F.lit("not an integer"))
+        .when((F.col("setting") == "enabled") & ~value.isin("true", "false"), F.lit("not a boolean"))
+        .when((F.col("setting") == "owner") & (value == ""), F.lit("blank owner"))
+    )
+    return settings.select("node_id", "setting", "setting_value", reason.alias("reason")).filter(
+        F.col("reason").isNotNull()
+    )
+
+
+INVALID_MODEL_SETTINGS_SQL = """
+WITH s AS (SELECT DISTINCT node_id, setting, setting_value FROM model_settings)
+SELECT * FROM (
+  SELECT node_id, setting, setting_value,
+         CASE WHEN setting_value IS NULL THEN 'missing value'
+              WHEN setting IN ('multiplier', 'batch_size', 'timeout_s')
+                   AND NOT coalesce(regexp_full_match(trim(setting_value), '[+-]?[0-9]+')
+                                    AND TRY_CAST(trim(setting_value) AS BIGINT) IS NOT NULL, false)
+                THEN 'not an integer'
+              WHEN setting = 'enabled' AND lower(trim(setting_value)) NOT IN ('true', 'false') THEN 'not a boolean'
+              WHEN setting = 'owner' AND trim(setting_value) = '' THEN 'blank owner'
+         END AS reason
+  FROM s) WHERE reason IS NOT NULL"""
+
+
 def validate_model_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models that cannot be built: unsupported language/materialization, or unknown model refs."""
     nodes = _nodes(spark, data_dir)

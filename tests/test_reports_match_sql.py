@@ -64,6 +64,7 @@ PAIRS = {
     "sql_top_k": (sql_models.sql_top_k, sql_models.SQL_TOP_K_SQL),
     "sql_window": (sql_models.sql_window, sql_models.SQL_WINDOW_SQL),
     "resolve_model_settings": (manifest_reports.resolve_model_settings, manifest_reports.RESOLVE_MODEL_SETTINGS_SQL),
+    "invalid_model_settings": (manifest_reports.invalid_model_settings, manifest_reports.INVALID_MODEL_SETTINGS_SQL),
     "resolve_model_targets": (manifest_reports.resolve_model_targets, manifest_reports.RESOLVE_MODEL_TARGETS_SQL),
     "models_by_tag": (manifest_reports.models_by_tag, manifest_reports.MODELS_BY_TAG_SQL),
     "build_view_model": (project_models.build_view_model, project_models.BUILD_VIEW_MODEL_SQL),
