@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwright.llm.components import connected_components
@@ -31,6 +31,9 @@ _BAND_RATIO = 1.5
 _LARGEST_SET = 1 << 31
 # Up to this many differing runs, keys are made of two cells.
 _PAIRED_UP_TO = 5
+# Bits of the short parity sketch that pairs of texts are compared by before their full sets.
+_BITS = 512
+_BIT_COLUMNS = [f"bits{k}" for k in range(_BITS // 64)]
 
 
 class SketchBands:
@@ -138,12 +141,22 @@ def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def gram_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(text_id, text) rows to (text_id, grams) rows with the distinct word runs as hashes."""
+    """(text_id, text) rows to rows with the distinct word runs as hashes, and a short parity sketch.
+
+    Each run flips one of the sketch's bits, so two sketches differ in no more bits than the sets
+    differ in runs.
+    """
     for batch in batches:
         for start, raw, offsets in text_slices(batch.column(1)):
             grams, bounds = shingle_sets(*word_hashes(raw, offsets), width)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))
-            yield pa.record_batch({"text_id": batch.column(0).slice(start, len(lists)), "grams": lists})
+            place = (grams & np.uint64(_BITS - 1)).astype(np.int64) + np.repeat(np.arange(len(lists)), np.diff(bounds)) * _BITS
+            odd = (np.bincount(place, minlength=len(lists) * _BITS) & 1).astype(np.uint8)
+            bits = np.packbits(odd).view(np.int64).reshape(len(lists), -1)
+            yield pa.record_batch({
+                "text_id": batch.column(0).slice(start, len(lists)), "grams": lists,
+                "n": np.diff(bounds), **{c: np.ascontiguousarray(bits[:, k]) for k, c in enumerate(_BIT_COLUMNS)},
+            })
 
 
 def gram_counts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -157,18 +170,49 @@ def gram_counts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
         })
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two texts can be linked, judging by the sizes of their sets and their short sketches.
+
+    ``a`` and ``b`` are prefixes of the columns that describe the texts.
+    """
+    differing = sum((F.bit_count(F.col(a + c).bitwiseXOR(F.col(b + c))) for c in _BIT_COLUMNS), F.lit(0))
+    n_a, n_b = F.col(a + "n"), F.col(b + "n")
+    return (
+        (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent)
+        & (differing * (100 + percent) <= (n_a + n_b) * (100 - percent))
+    )
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of texts whose sets are similar enough."""
     left = sets.select(F.col("text_id").alias("a"), F.col("grams").alias("of_a"))
     right = sets.select(F.col("text_id").alias("b"), F.col("grams").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (
+    return reliable_checkpoint(
         pairs.join(left, "a").join(right, "b")
         .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both))
         .select("a", "b")
     )
 
 
+def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.select("key", *[F.col(c).alias(prefix + c) for c in rows.columns if c != "key"])
+
+
+def _open_members(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the cells whose texts are not all connected yet, with ``root`` and ``main``.
+
+    ``root`` stands for the group a text is in so far, ``main`` for the group of the cell's text
+    that shares most cells with others.
+    """
+    roots = connected_components(links).withColumnRenamed("node", "text_id")
+    placed = members.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+    cells = placed.groupBy("key").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.max_by("root", "standing").alias("main")
+    )
+    return reliable_checkpoint(placed.join(cells.where("low <> high").select("key", "main"), "key"))
+
+
 def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents connected by links between similar texts.
 
@@ -184,7 +228,8 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
 
     Copies of one text are a single node throughout, known by the 64-bit hash of the text. Texts
     that share a sketch cell are first compared with one text of the cell only, the one that shares
-    most cells with others. What this leaves in different groups is then compared in full.
+    most cells with others, then with one picked at random per cell. Of the cells whose texts are
+    still in different groups, every text outside the main group is compared with all others.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").where("text IS NOT NULL")
     keyed = texts.select("text_id", "text").mapInArrow(
@@ -193,13 +238,9 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     members = reliable_checkpoint(
         keyed.repartition("key").sortWithinPartitions("key", "text_id").mapInArrow(shared_keys, "key long, text_id long")
     )
-    standing = members.groupBy("text_id").agg(F.count(F.lit(1)).alias("n"))
-    centres = (
-        members.join(standing, "text_id").groupBy("key")
-        .agg(F.max(F.struct("n", "text_id"))["text_id"].alias("a"))
-    )
-    to_centre = reliable_checkpoint(
-        members.join(centres, "key").select("a", F.col("text_id").alias("b")).where("a <> b").distinct()
+    # The number of shared cells, made distinct by bits of the hash, ranks the texts of a cell.
+    standing = members.groupBy("text_id").agg(F.count(F.lit(1)).alias("n")).select(
+        "text_id", (F.shiftleft("n", 24) + F.pmod("text_id", F.lit(1 << 24))).alias("standing")
     )
     # One document stands for each text that has a sketch cell in common with another.
     chosen = (
@@ -208,25 +249,28 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     )
     sets = reliable_checkpoint(
         texts.join(chosen, ["text_id", "doc_id"], "left_semi").select("text_id", "text")
-        .mapInArrow(lambda rows: gram_sets(rows, width), "text_id long, grams array<long>")
-    )
-    links = reliable_checkpoint(_linked(to_centre, sets, percent))
-    roots = connected_components(links)
-
-    placed = members.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").select(
-        "key", "text_id", F.coalesce("root", "text_id").alias("root")
-    )
-    split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_members = reliable_checkpoint(placed.join(split.select("key"), "key", "left_semi"))
-    other = open_members.select("key", F.col("text_id").alias("b"), F.col("root").alias("root_b"))
-    untried = (
-        open_members.withColumnRenamed("text_id", "a").join(other, "key")
-        .where("root <> root_b AND a < b").select("a", "b").distinct()
-        .join(to_centre.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+        .mapInArrow(lambda rows: gram_sets(rows, width),
+                    "text_id long, grams array<long>, n long, " + ", ".join(f"{c} long" for c in _BIT_COLUMNS))
     )
-    more = reliable_checkpoint(_linked(untried, sets, percent))
-    if not more.isEmpty():
-        roots = connected_components(links.unionByName(more))
+    members = reliable_checkpoint(members.join(standing, "text_id").join(sets.drop("grams").distinct(), "text_id"))
+
+    top = members.groupBy("key").agg(F.max("standing").alias("standing"))
+    centres = _prefixed(members.join(top, ["key", "standing"], "left_semi"), "a_")
+    near = members.transform(_prefixed, "b_").join(centres, "key").where("a_text_id <> b_text_id").where(_may_link("a_", "b_", percent))
+    pair = [F.col("a_text_id").alias("a"), F.col("b_text_id").alias("b")]
+    links = _linked(near.select(*pair).distinct(), sets, percent)
+
+    members = _open_members(members, links)
+    pick = F.xxhash64("key", "text_id")
+    picked = members.groupBy("key").agg(F.min(pick).alias("pick"))
+    centres = _prefixed(members.withColumn("pick", pick).join(picked, ["key", "pick"], "left_semi"), "a_")
+    near = members.transform(_prefixed, "b_").join(centres, "key").where("a_root <> b_root").where(_may_link("a_", "b_", percent))
+    links = links.unionByName(_linked(near.select(*pair).distinct(), sets, percent))
+
+    members = _open_members(members.drop("root", "main"), links)
+    near = members.where("root <> main").transform(_prefixed, "a_").join(members.transform(_prefixed, "b_"), "key").where(
+        "a_root <> b_root AND (b_root = b_main OR a_text_id < b_text_id)").where(_may_link("a_", "b_", percent))
+    roots = connected_components(links.unionByName(_linked(near.select(*pair).distinct(), sets, percent)))
 
     sized = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(
         lambda rows: gram_counts(rows, width), "doc_id long, text_id long, n_shingles long"

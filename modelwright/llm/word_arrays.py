@@ -35,6 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 # One random 64-bit number for each byte; capitals share the number of their small letter.
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+EXACT_BYTE_CODES = _BYTE_CODES.copy()
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
 
 _powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -85,11 +86,11 @@ def word_places(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def running_hash(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def running_hash(raw: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> tuple[np.ndarray, np.ndarray]:
     """Arrays ``sums`` and ``down``: ``(sums[e] - sums[s]) * down[s]`` is a hash of bytes ``s`` to ``e``."""
     up, down = _powers_up_to(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[raw] * up[:-1], out=sums[1:])
+    np.cumsum(codes[raw] * up[:-1], out=sums[1:])
     return sums, down
 
 
