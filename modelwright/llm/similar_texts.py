@@ -184,14 +184,14 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of texts whose sets are similar enough."""
+    """The rows of ``pairs`` (``a``, ``b``, more columns) whose texts have sets that are similar enough."""
     left = sets.select(F.col("text_id").alias("a"), F.col("grams").alias("of_a"))
     right = sets.select(F.col("text_id").alias("b"), F.col("grams").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     return reliable_checkpoint(
         pairs.join(left, "a").join(right, "b")
         .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both))
-        .select("a", "b")
+        .select(*pairs.columns)
     )
 
 
@@ -199,20 +199,30 @@ def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.select("key", *[F.col(c).alias(prefix + c) for c in rows.columns if c != "key"])
 
 
-def _open_members(members: DataFrame, links: DataFrame) -> DataFrame:
+def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Members of the cells whose texts are not all connected yet, with ``root`` and ``main``.
 
     ``root`` stands for the group a text is in so far, ``main`` for the group of the cell's text
     that shares most cells with others.
     """
-    roots = connected_components(links).withColumnRenamed("node", "text_id")
-    placed = members.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+    placed = members.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
+        "root", F.coalesce("root", "text_id")
+    )
     cells = placed.groupBy("key").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.max_by("root", "standing").alias("main")
     )
     return reliable_checkpoint(placed.join(cells.where("low <> high").select("key", "main"), "key"))
 
 
+def _merge_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Update ``roots`` (``node``, ``root``) by links between groups (``a_root``, ``b_root``)."""
+    merged = connected_components(links.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    merged = merged.select(F.col("node").alias("old"), F.col("root").alias("new"))
+    moved = roots.join(merged, roots["root"] == merged["old"], "left").select("node", F.coalesce("new", "root").alias("root"))
+    single = merged.join(roots, merged["old"] == roots["node"], "left_anti").toDF("node", "root")
+    return reliable_checkpoint(moved.unionByName(single))
+
+
 def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents connected by links between similar texts.
 
@@ -258,19 +268,24 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     centres = _prefixed(members.join(top, ["key", "standing"], "left_semi"), "a_")
     near = members.transform(_prefixed, "b_").join(centres, "key").where("a_text_id <> b_text_id").where(_may_link("a_", "b_", percent))
     pair = [F.col("a_text_id").alias("a"), F.col("b_text_id").alias("b")]
-    links = _linked(near.select(*pair).distinct(), sets, percent)
+    roots = connected_components(_linked(near.select(*pair).distinct(), sets, percent))
 
-    members = _open_members(members, links)
+    between = [*pair, "a_root", "b_root"]
+    members = _open_members(members, roots)
     pick = F.xxhash64("key", "text_id")
     picked = members.groupBy("key").agg(F.min(pick).alias("pick"))
     centres = _prefixed(members.withColumn("pick", pick).join(picked, ["key", "pick"], "left_semi"), "a_")
     near = members.transform(_prefixed, "b_").join(centres, "key").where("a_root <> b_root").where(_may_link("a_", "b_", percent))
-    links = links.unionByName(_linked(near.select(*pair).distinct(), sets, percent))
+    links = _linked(near.select(*between).distinct(), sets, percent)
+    if not links.isEmpty():
+        roots = _merge_groups(roots, links)
+        members = _open_members(members.drop("root", "main"), roots)
 
-    members = _open_members(members.drop("root", "main"), links)
     near = members.where("root <> main").transform(_prefixed, "a_").join(members.transform(_prefixed, "b_"), "key").where(
         "a_root <> b_root AND (b_root = b_main OR a_text_id < b_text_id)").where(_may_link("a_", "b_", percent))
-    roots = connected_components(links.unionByName(_linked(near.select(*pair).distinct(), sets, percent)))
+    links = _linked(near.select(*between).distinct(), sets, percent)
+    if not links.isEmpty():
+        roots = _merge_groups(roots, links)
 
     sized = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(
         lambda rows: gram_counts(rows, width), "doc_id long, text_id long, n_shingles long"
