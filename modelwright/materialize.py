@@ -70,10 +70,21 @@ def replace_view(spark: SparkSession, name: str, sql: str, args: dict | None = N
     """Store ``sql`` as a view named ``name``, replacing a table of that name if there is one.
 
     The view keeps following its inputs; schema evolution lets it pick up changed input types.
+    A table in its place is renamed aside first and comes back if the view cannot be created.
     """
-    if relation_kind(spark, name) == "table":
-        spark.sql(f"DROP TABLE {quote(name)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} WITH SCHEMA EVOLUTION AS {sql}", args or None)
+    create = f"CREATE OR REPLACE VIEW {quote(name)} WITH SCHEMA EVOLUTION AS {sql}"
+    if relation_kind(spark, name) != "table":
+        spark.sql(create, args or None)
+        return
+    parts = split_name(name)
+    backup = ".".join([*parts[:-1], f"{parts[-1]}__previous_{uuid.uuid4().hex[:12]}"])
+    spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(backup)}")
+    try:
+        spark.sql(create, args or None)
+    except BaseException:
+        spark.sql(f"ALTER TABLE {quote(backup)} RENAME TO {quote(name)}")
+        raise
+    spark.sql(f"DROP TABLE {quote(backup)}")
 
 
 def replace_table(
@@ -115,17 +126,17 @@ def replace_table(
     previous = relation_kind(spark, name)
     try:
         if previous == "view":
-            spark.sql(f"DROP VIEW {quote(name)}")
+            spark.sql(f"ALTER VIEW {quote(name)} RENAME TO {quote(backup)}")
         elif previous == "table":
             spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(backup)}")
         spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(name)}")
     except BaseException:
-        if previous == "table" and relation_kind(spark, backup) == "table" and relation_kind(spark, name) is None:
-            spark.sql(f"ALTER TABLE {quote(backup)} RENAME TO {quote(name)}")
+        if previous and relation_kind(spark, backup) == previous and relation_kind(spark, name) is None:
+            spark.sql(f"ALTER {previous.upper()} {quote(backup)} RENAME TO {quote(name)}")
         drop_relation(spark, staging)
         raise
-    if previous == "table":
-        spark.sql(f"DROP TABLE {quote(backup)}")
+    if previous:
+        drop_relation(spark, backup)
     if partition_by:
         # the rename moved the partition folders; point the catalog's partitions at them
         spark.sql(f"MSCK REPAIR TABLE {quote(name)} SYNC PARTITIONS")

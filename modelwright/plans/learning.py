@@ -55,7 +55,7 @@ def run_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["language_ix", "materialized_ix", "start_hour"],
                       outputCols=["language_vec", "materialized_vec", "hour_vec"], handleInvalid="keep"),
-        CountVectorizer(inputCol="tags", outputCol="tags_vec", binary=True),
+        CountVectorizer(inputCol="tags", outputCol="tags_vec", binary=True, vocabSize=2**31 - 1),
         VectorAssembler(inputCols=["language_vec", "materialized_vec", "hour_vec", "tags_vec"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])

@@ -10,7 +10,7 @@ Each report has a DuckDB statement of the same result (``*_SQL``), used by the t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -37,6 +37,11 @@ def successful_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs(spark, data_dir).filter((F.col("status") == "success") & F.col("completed_at").isNotNull())
 
 
+def duration_micros() -> Column:
+    """A run's duration as a whole number of microseconds."""
+    return F.round(F.col("duration_seconds") * 1e6).cast("long")
+
+
 _DEDUP = """WITH runs AS (
     SELECT DISTINCT run_id, invocation_id, node_id, started_at, completed_at, lower(trim(status)) AS status,
            rows_read, rows_written, message, logged_at,
@@ -98,9 +103,10 @@ FROM runs GROUP BY 1"""
 
 def slowest_models_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k models with the longest mean successful run time (ties by node id)."""
+    # Whole microseconds add up exactly, so equal means compare as equal.
     per_model = successful_durations(spark, data_dir).groupBy("node_id").agg(
-        F.count(F.lit(1)).alias("runs"), F.avg("duration_seconds").alias("avg_seconds")
-    )
+        F.count(F.lit(1)).alias("runs"), F.sum(duration_micros()).alias("micros")
+    ).select("node_id", "runs", (F.col("micros") / F.col("runs") / 1e6).alias("avg_seconds"))
     top = per_model.orderBy(F.col("avg_seconds").desc(), F.col("node_id").asc()).limit(k)
     w = Window.orderBy(F.col("avg_seconds").desc(), F.col("node_id").asc())
     return top.select(F.row_number().over(w).alias("pos"), "node_id", "runs", "avg_seconds")
@@ -108,7 +114,8 @@ def slowest_models_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 
 SLOWEST_MODELS_TOP_K_SQL = _DEDUP + """
 SELECT CAST(row_number() OVER (ORDER BY avg_seconds DESC, node_id) AS INTEGER) AS pos, node_id, runs, avg_seconds
-FROM (SELECT node_id, count(*) AS runs, avg(duration_seconds) AS avg_seconds FROM runs
+FROM (SELECT node_id, count(*) AS runs,
+             CAST(sum(CAST(round(duration_seconds * 1e6) AS BIGINT)) AS DOUBLE) / count(*) / 1e6 AS avg_seconds FROM runs
       WHERE status = 'success' AND completed_at IS NOT NULL GROUP BY node_id)
 ORDER BY avg_seconds DESC, node_id LIMIT 20"""
 
@@ -233,29 +240,34 @@ SELECT node_id, n, intercept, slope FROM (
 WHERE n >= 3 AND var_x > 0"""
 
 
-def run_duration_anomalies(spark: SparkSession, data_dir: str, min_runs: int = 10, threshold: float = 3.0) -> DataFrame:
+def run_duration_anomalies(spark: SparkSession, data_dir: str, min_runs: int = 10, threshold: int = 3) -> DataFrame:
     """Successful runs more than ``threshold`` standard deviations slower than their model's mean.
 
     Statistics are aggregated per model first and joined back to the runs, so a model with very
-    many runs is aggregated in parallel rather than in one window partition.
+    many runs is aggregated in parallel rather than in one window partition. Whether a run exceeds
+    the threshold is decided in whole numbers: with n runs, sum s and sum of squares q, run x does
+    if n x - s is positive and its square exceeds threshold^2 (n q - s^2).
     """
-    d = successful_durations(spark, data_dir)
+    d = successful_durations(spark, data_dir).withColumn("micros", duration_micros().cast("decimal(18,0)"))
+    whole = lambda c: c.cast("decimal(38,0)")
     stats = d.groupBy("node_id").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("duration_seconds").alias("mean"),
-        F.stddev_pop("duration_seconds").alias("sd"),
-    ).filter((F.col("n") >= min_runs) & (F.col("sd") > 0))
-    scored = d.join(stats, "node_id").withColumn("z", (F.col("duration_seconds") - F.col("mean")) / F.col("sd"))
-    return scored.filter(F.col("z") > threshold).select("run_id", "node_id", "duration_seconds", "z")
+        F.count(F.lit(1)).alias("n"), F.sum("micros").alias("s"), F.sum(whole(F.col("micros") * F.col("micros"))).alias("q"),
+    ).withColumn("spread", whole(F.col("n") * F.col("q")) - whole(F.col("s") * F.col("s")))
+    stats = stats.filter((F.col("n") >= min_runs) & (F.col("spread") > 0))
+    scored = d.join(stats, "node_id").withColumn("above", whole(F.col("n") * F.col("micros")) - whole(F.col("s")))
+    slow = scored.filter((F.col("above") > 0) & (whole(F.col("above") * F.col("above")) > F.col("spread") * threshold**2))
+    z = F.col("above").cast("double") / F.sqrt(F.col("spread").cast("double"))
+    return slow.select("run_id", "node_id", "duration_seconds", z.alias("z"))
 
 
 RUN_DURATION_ANOMALIES_SQL = _DEDUP + """
-SELECT run_id, node_id, duration_seconds, z FROM (
-  SELECT r.run_id, r.node_id, r.duration_seconds, (r.duration_seconds - s.mean) / s.sd AS z
-  FROM runs r JOIN (SELECT node_id, count(*) AS n, avg(duration_seconds) AS mean, stddev_pop(duration_seconds) AS sd
-                    FROM runs WHERE status = 'success' AND completed_at IS NOT NULL GROUP BY node_id) s
-    ON r.node_id = s.node_id
-  WHERE r.status = 'success' AND r.completed_at IS NOT NULL AND s.n >= 10 AND s.sd > 0)
-WHERE z > 3"""
+, timed AS (
+  SELECT run_id, node_id, duration_seconds, CAST(round(duration_seconds * 1e6) AS HUGEINT) AS x
+  FROM runs WHERE status = 'success' AND completed_at IS NOT NULL),
+stats AS (SELECT node_id, count(*) AS n, sum(x) AS s, count(*) * sum(x * x) - sum(x) * sum(x) AS spread FROM timed GROUP BY node_id)
+SELECT run_id, t.node_id, duration_seconds, (n * x - s) / sqrt(spread) AS z
+FROM timed t JOIN stats USING (node_id)
+WHERE n >= 10 AND spread > 0 AND n * x > s AND (n * x - s) * (n * x - s) > 9 * spread"""
 
 
 def sql_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -529,7 +541,8 @@ def disabled_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("node_id")
     nodes = read_table(spark, data_dir, "model_nodes").select("node_id", "unique_id", "updated_at")
     models = disabled.join(nodes, "node_id")
-    recent = runs(spark, data_dir).select("node_id", "started_at").join(models, "node_id").filter(
+    executed = runs(spark, data_dir).filter(F.col("status").isin("success", "error"))
+    recent = executed.select("node_id", "started_at").join(models, "node_id").filter(
         F.col("started_at") > F.col("updated_at")
     )
     return recent.groupBy("node_id", "unique_id", "updated_at").agg(
@@ -542,5 +555,5 @@ DISABLED_MODEL_RUNS_SQL = _DEDUP + """
   SELECT DISTINCT node_id FROM model_settings WHERE setting = 'enabled' AND lower(trim(setting_value)) = 'false')
 SELECT n.node_id, n.unique_id, n.updated_at, count(*) AS runs_since_change, max(r.started_at) AS last_started_at
 FROM disabled d JOIN model_nodes n ON n.node_id = d.node_id JOIN runs r ON r.node_id = n.node_id
-WHERE r.started_at > n.updated_at
+WHERE r.started_at > n.updated_at AND r.status IN ('success', 'error')
 GROUP BY n.node_id, n.unique_id, n.updated_at"""

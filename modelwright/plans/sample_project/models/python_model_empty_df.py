@@ -1,5 +1,6 @@
-import pandas as pd
+from pyspark.sql.types import StructType
 
 
 def model(ctx, session):
-    return pd.DataFrame()
+    """A result without columns and rows."""
+    return session.createDataFrame([], StructType())

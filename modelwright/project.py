@@ -16,6 +16,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
+import zlib
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -210,7 +211,10 @@ class Project:
     # Naming ---------------------------------------------------------------------------------
 
     def storage_database(self, schema: str) -> str:
-        cleaned = re.sub(r"[^0-9A-Za-z_]", "_", schema).lower()
+        cleaned = re.sub(r"[^0-9a-z_]", "_", schema.lower())
+        if cleaned != schema.lower():
+            # names that differ only in such characters keep databases of their own
+            cleaned += f"_{zlib.crc32(schema.lower().encode()):08x}"
         database = f"{self.storage_prefix}_{cleaned}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
         return database
@@ -309,7 +313,8 @@ class Project:
         ctx = ModelContext(self, model)
         names = {k: quote(self.source_relation(*v)) for k, v in model.sources.items()}
         names.update({k: quote(self.model_relation(v)) for k, v in model.refs.items()})
-        sql = model.sql.format(**names)
+        # Only declared inputs are filled in; other braces, as in patterns, belong to the SQL.
+        sql = re.sub(r"\{(\w+)\}", lambda m: names.get(m[1], m[0]), model.sql)
         args = {k: v for k, v in ctx.config._values.items() if f":{k}" in sql}
         target = self.model_relation(model.name)
         logical = self.logical_name(model)
@@ -351,9 +356,7 @@ class Project:
             return pandas_to_spark(self.spark, result)
         to_spark = getattr(result, "to_spark", None)
         if to_spark is not None:
-            df = to_spark()
-            hidden = [c for c in df.columns if c.startswith("__")]
-            return df.drop(*hidden)
+            return to_spark()
         raise TypeError(f"a model must return a DataFrame or None, not {type(result).__name__}")
 
     def load_python_model(self, path: str, name: str | None = None, **options: Any) -> PythonModel:

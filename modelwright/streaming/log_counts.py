@@ -11,18 +11,17 @@ from modelwright.functions.logs import row_count_direction
 from modelwright.materialize import replace_table
 from modelwright.plans.log_reports import row_count_totals
 
-# How far behind the newest arrival a re-delivered copy of a line may still arrive.
-REDELIVERY_WINDOW = "1 hour"
-
 
 def row_count_totals_stream(lines: DataFrame) -> DataFrame:
-    """Streaming totals: identical lines count once (state kept for the re-delivery window of
-    arrival time), then lines are parsed and summed per (relation, direction). Lines that are
-    not row counts are dropped first, so they never enter the de-duplication state."""
+    """Streaming totals: identical lines count once, then lines are parsed and summed per
+    (relation, direction).
+
+    Every counted line stays in the de-duplication state, since a watermark would also discard new
+    lines that arrive late. Lines that are not row counts are dropped first and never enter it. For
+    long histories set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider,
+    which keeps the state on disk."""
     counted = lines.filter(row_count_direction(F.col("msg")).isNotNull())
-    arrival = counted.withColumn("__arrival", F.col("received_at").cast("timestamp"))
-    distinct = arrival.withWatermark("__arrival", REDELIVERY_WINDOW).dropDuplicates([*lines.columns, "__arrival"])
-    return row_count_totals(distinct)
+    return row_count_totals(counted.dropDuplicates())
 
 
 def start_log_row_counts(

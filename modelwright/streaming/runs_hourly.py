@@ -10,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from modelwright.functions.text import clean_lower
 from modelwright.materialize import replace_table
 
-# How far behind the newest record a re-delivered copy of a run record may still arrive.
-REDELIVERY_WINDOW = "1 hour"
-
 
 def hour_of(ts: F.Column) -> F.Column:
     """The wall-clock hour of a timestamp without time zone (independent of the session zone)."""
@@ -20,11 +17,9 @@ def hour_of(ts: F.Column) -> F.Column:
 
 
 def hourly_runs_stream(records: DataFrame) -> DataFrame:
-    """Distinct runs per (start hour, status). Copies of a run record are dropped within the
-    re-delivery window of arrival time; records for long-past hours still update their hour."""
-    arrival = records.withColumn("__arrival", F.col("logged_at").cast("timestamp"))
-    distinct = arrival.withWatermark("__arrival", REDELIVERY_WINDOW).dropDuplicates(["run_id", "__arrival"])
-    keyed = distinct.select(
+    """Distinct runs per (start hour, status). Each run counts once, however late its record or a
+    copy of it arrives; the ids of counted runs stay in the stream's state."""
+    keyed = records.dropDuplicates(["run_id"]).select(
         hour_of(F.col("started_at")).alias("window_start"), clean_lower(F.col("status")).alias("status")
     )
     return keyed.groupBy("window_start", "status").agg(F.count(F.lit(1)).alias("runs"))

@@ -231,3 +231,18 @@ def test_view_follows_changed_input_types(golden, spark, tmp_path):
     spark.sql(f"DROP TABLE {quote(golden.source_relation('raw', 'typed'))}")
     golden.add_source("raw", "typed", path)
     assert values(golden, "tv") == [(1, 0.5)]
+
+
+def test_failed_switch_between_table_and_view_keeps_the_old_relation(spark):
+    from modelwright.materialize import relation_kind, replace_table, replace_view
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS switch_test")
+    replace_table(spark.range(3).toDF("n"), "switch_test.kept")
+    with pytest.raises(Exception, match="missing_column"):
+        replace_view(spark, "switch_test.kept", "SELECT missing_column FROM range(2)")
+    assert spark.table("switch_test.kept").count() == 3
+    replace_view(spark, "switch_test.kept", "SELECT id AS n FROM range(2)")
+    assert relation_kind(spark, "switch_test.kept") == "view" and spark.table("switch_test.kept").count() == 2
+    replace_table(spark.range(4).toDF("n"), "switch_test.kept")
+    assert relation_kind(spark, "switch_test.kept") == "table" and spark.table("switch_test.kept").count() == 4
+    assert spark.sql("SHOW TABLES IN switch_test").count() == 1

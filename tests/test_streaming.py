@@ -77,3 +77,17 @@ def test_source_copy_writes_each_row_once(spark):
     start_source_copy(spark, landing, df.schema, checkpoint, target).awaitTermination()
     got = sorted(map(tuple, spark.read.parquet(target).collect()), key=str)
     assert got == sorted([(1, "a", 40), (1, "a", 40), (2, None, None), (3, "c", 9007199254741023)], key=str)
+
+
+def test_late_lines_count_and_late_copies_do_not(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    landing, checkpoint = os.path.join(work, "landing"), os.path.join(work, "progress")
+    spark.sql("CREATE DATABASE IF NOT EXISTS stream_test")
+    target = "stream_test.late_totals"
+    line = lambda rows, at: ("2026-03-01 08:00:00", "inv1", "t1", "INFO", f"load done: {rows} rows -> db.dest.m", at)
+    # Made-up arrivals: a line, one that arrives three hours behind it, and a copy a day later.
+    for chunk in ([line(7, "2026-03-01 12:00:00")], [line(5, "2026-03-01 09:00:00")],
+                  [line(1, "2026-03-02 13:00:00"), line(7, "2026-03-01 12:00:00")]):
+        as_log(spark, chunk).write.mode("append").parquet(landing)
+        start_log_row_counts(spark, landing, as_log(spark, LINES).schema, checkpoint, target).awaitTermination()
+    assert [(r.events, int(r.total_rows)) for r in spark.table(quote(target)).collect()] == [(3, 13)]
