@@ -108,9 +108,3 @@ def previous_values(
             cond = cond & out[g].eqNullSafe(shifted[f"__lag_g{i}"])
         out = out.join(shifted, cond, "left").drop("__lag_pos", *[f"__lag_g{i}" for i in range(len(partition_by))])
     return out
-
-
-def largest_group(df: DataFrame, partition_by: list[str]) -> int:
-    """Rows in the largest group (one partially aggregated job returning one number)."""
-    biggest = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(biggest or 0)

@@ -1,62 +1,37 @@
 """Ordered computations within groups that stay fast when one group is huge.
 
-Window functions send every row of a window partition to one task. When the largest group is
-small enough for one task (checked with one partially aggregated job), the plain window is used;
-beyond that, the same results come from skew-safe building blocks: exact row numbers from
-range-partitioned pieces, lags as equi-joins on (group, position), and running sums per piece
-plus the totals of earlier pieces.
+Window functions send every row of a window partition to one task. Here the same results come from
+parts that can be split: exact row numbers from range-partitioned pieces, lags as equi-joins on
+(group, position), and running sums per piece plus the totals of earlier pieces.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from modelwright.operators.sequence import largest_group, number_rows, previous_values, running_sum_before
-
-# Largest group, in rows, that a single task processes in a window partition.
-ROWS_PER_TASK = 5_000_000
-
-
-def fits_one_task(df: DataFrame, partition_by: list[str], limit: int | None) -> bool:
-    limit = ROWS_PER_TASK if limit is None else limit
-    if limit <= 0:
-        return False
-    return largest_group(df, partition_by) <= limit
+from modelwright.operators.sequence import number_rows, previous_values, running_sum_before
 
 
 def with_positions(
-    df: DataFrame, order: list[Column], partition_by: list[str], name: str = "pos", limit: int | None = None
+    df: DataFrame, order: list[Column], partition_by: list[str], name: str = "pos"
 ) -> DataFrame:
     """Add 1-based positions in ``order`` within each group."""
-    if fits_one_task(df, partition_by, limit):
-        w = Window.partitionBy(*partition_by).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
     return number_rows(df, order, partition_by, name)
 
 
 def with_lags(
-    df: DataFrame, order: list[Column], partition_by: list[str], value: str, lags: int, limit: int | None = None
+    df: DataFrame, order: list[Column], partition_by: list[str], value: str, lags: int
 ) -> DataFrame:
     """Add ``<value>_lag1`` … ``<value>_lag<lags>``: values of the rows 1 … ``lags`` before."""
-    if fits_one_task(df, partition_by, limit):
-        w = Window.partitionBy(*partition_by).orderBy(*order)
-        out = df
-        for k in range(1, lags + 1):
-            out = out.withColumn(f"{value}_lag{k}", F.lag(value, k).over(w))
-        return out
     numbered = number_rows(df, order, partition_by, "__lag_position")
     return previous_values(numbered, partition_by, "__lag_position", value, lags).drop("__lag_position")
 
 
 def with_rank(
-    df: DataFrame, value: str, partition_by: list[str], name: str = "rnk", limit: int | None = None
+    df: DataFrame, value: str, partition_by: list[str], name: str = "rnk"
 ) -> DataFrame:
     """Add ``name`` = 1 + rows of the group with a strictly smaller ``value`` (nulls smallest)."""
-    if fits_one_task(df, partition_by, limit):
-        w = Window.partitionBy(*partition_by).orderBy(F.col(value).asc_nulls_first())
-        return df.withColumn(name, F.rank().over(w).cast("long"))
     counts = df.groupBy(*partition_by, value).agg(F.count(F.lit(1)).alias("__rank_n"))
     smaller = running_sum_before(counts, "__rank_n", [F.col(value).asc_nulls_first()], partition_by, "__rank_before")
     keys = [*partition_by, value]
@@ -71,11 +46,7 @@ def with_rank(
 
 def with_running_total(
     df: DataFrame, weight: str, order: list[Column], partition_by: list[str], name: str = "total",
-    limit: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = sum of ``weight`` over the rows of the group up to and including each row."""
-    if fits_one_task(df, partition_by, limit):
-        w = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(name, F.sum(weight).over(w))
     before = running_sum_before(df, weight, order, partition_by, "__total_before")
     return before.withColumn(name, F.col("__total_before") + F.col(weight)).drop("__total_before")

@@ -120,14 +120,14 @@ FROM (SELECT node_id, count(*) AS runs,
 ORDER BY avg_seconds DESC, node_id LIMIT 20"""
 
 
-def rows_written_drift(spark: SparkSession, data_dir: str, rows_per_task: int | None = None) -> DataFrame:
+def rows_written_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful runs writing under half the rows of the model's previous successful run.
 
-    The previous run comes from a window per model, or from skew-safe position joins when one
-    model has more runs than ``rows_per_task``."""
+    The previous run is found by its position among the model's runs, so that a model with very many
+    runs is spread over tasks."""
     r = runs(spark, data_dir).filter((F.col("status") == "success") & F.col("rows_written").isNotNull())
     r = r.select("node_id", "run_id", "started_at", "rows_written")
-    prev = with_lags(r, [F.col("started_at"), F.col("run_id")], ["node_id"], "rows_written", 1, rows_per_task)
+    prev = with_lags(r, [F.col("started_at"), F.col("run_id")], ["node_id"], "rows_written", 1)
     prev = prev.withColumnRenamed("rows_written_lag1", "prev_rows")
     flagged = prev.filter(F.col("prev_rows").isNotNull() & (F.col("rows_written") * 2 < F.col("prev_rows")))
     return flagged.select("node_id", "run_id", "prev_rows", "rows_written")
@@ -295,7 +295,7 @@ FROM (SELECT lower(trim(status)) AS status, CAST(started_at AS DATE) AS run_date
 GROUP BY ROLLUP (status, run_date)"""
 
 
-def model_failure_streaks(spark: SparkSession, data_dir: str, rows_per_task: int | None = None) -> DataFrame:
+def model_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: runs, the longest streak of consecutive failed runs, and the streak the latest
     run ends (0 when the latest run did not fail). Runs are ordered by start, then run id.
 
@@ -305,8 +305,8 @@ def model_failure_streaks(spark: SparkSession, data_dir: str, rows_per_task: int
     """
     r = runs(spark, data_dir).select("node_id", "run_id", "started_at", "status")
     order = [F.col("started_at"), F.col("run_id")]
-    placed = with_positions(r, order, ["node_id"], "pos", rows_per_task)
-    failed = with_positions(placed.filter(F.col("status") == "error"), order, ["node_id"], "fail_pos", rows_per_task)
+    placed = with_positions(r, order, ["node_id"], "pos")
+    failed = with_positions(placed.filter(F.col("status") == "error"), order, ["node_id"], "fail_pos")
     streaks = failed.groupBy("node_id", (F.col("pos") - F.col("fail_pos")).alias("streak")).agg(
         F.count(F.lit(1)).alias("length"), F.max("pos").alias("ends_at")
     )
@@ -385,7 +385,7 @@ FROM stale s JOIN ok m ON m.node_id = s.src JOIN model_nodes n ON n.node_id = s.
 GROUP BY s.src, n.unique_id, m.started_at"""
 
 
-def invocation_peak_concurrency(spark: SparkSession, data_dir: str, rows_per_task: int | None = None) -> DataFrame:
+def invocation_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per build invocation: runs that executed, the largest number of them running at the same
     time, and the first instant that peak is reached; a measure of how many worker threads the
     build actually kept busy.
@@ -410,7 +410,7 @@ def invocation_peak_concurrency(spark: SparkSession, data_dir: str, rows_per_tas
     per_instant = events.groupBy("invocation_id", "instant").agg(
         F.sum("change").alias("change"), F.sum("starts").alias("starts")
     )
-    levels = with_running_total(per_instant, "change", [F.col("instant")], ["invocation_id"], "running", rows_per_task)
+    levels = with_running_total(per_instant, "change", [F.col("instant")], ["invocation_id"], "running")
     return levels.groupBy("invocation_id").agg(
         F.sum("starts").alias("runs"),
         F.max("running").alias("peak_concurrency"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwright.operators.windows import fits_one_task, with_lags, with_rank
+from modelwright.operators.windows import with_lags, with_rank
 from modelwright.sources.tables import read_table
 
 
@@ -92,7 +92,7 @@ def sql_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql_model(spark, data_dir, SQL_TOP_K_SPARK, ["test_table"])
 
 
-SQL_WINDOW_SPARK = """
+SQL_WINDOW_SQL = """
 SELECT id, name,
        CAST(rank() OVER (PARTITION BY name ORDER BY value ASC NULLS FIRST) AS BIGINT) AS rnk,
        lag(value) OVER (PARTITION BY name ORDER BY id, value ASC NULLS FIRST) AS prev,
@@ -100,22 +100,16 @@ SELECT id, name,
                         ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS peak
 FROM test_table"""
 
-SQL_WINDOW_SQL = SQL_WINDOW_SPARK
-
-
-def sql_window(spark: SparkSession, data_dir: str, rows_per_task: int | None = None) -> DataFrame:
+def sql_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name: rank by value, previous value and running three-row maximum in (id, value) order.
 
-    When every name fits one task this is the SQL model above. When one name is larger than
-    ``rows_per_task`` rows, the same columns come from skew-safe joins instead of window
-    partitions (see ``operators.windows``).
+    The columns come from joins that split a large name over tasks instead of window partitions
+    (see ``operators.windows``).
     """
     rows = read_table(spark, data_dir, "test_table").select("id", "name", "value")
-    if fits_one_task(rows, ["name"], rows_per_task):
-        return run_sql_model(spark, data_dir, SQL_WINDOW_SPARK, ["test_table"])
     order = [F.col("id"), F.col("value").asc_nulls_first()]
-    lagged = with_lags(rows, order, ["name"], "value", 2, limit=0)
-    ranked = with_rank(lagged, "value", ["name"], "rnk", limit=0)
+    lagged = with_lags(rows, order, ["name"], "value", 2)
+    ranked = with_rank(lagged, "value", ["name"], "rnk")
     return ranked.select(
         "id", "name", "rnk", F.col("value_lag1").alias("prev"),
         F.greatest("value", "value_lag1", "value_lag2").alias("peak"),

@@ -127,8 +127,7 @@ def test_identical_rows_spread_over_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-@pytest.mark.parametrize("limit", [None, 0], ids=["window", "pieces"])
-def test_running_total_matches_brute_force(spark, limit):
+def test_running_total_matches_brute_force(spark):
     from modelwright.operators.windows import with_running_total
 
     # Made-up rows: one group holds half of them, a null group, weights of both signs.
@@ -142,7 +141,7 @@ def test_running_total_matches_brute_force(spark, limit):
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        got = with_running_total(df, "w", [F.col("t")], ["grp"], "total", limit)
+        got = with_running_total(df, "w", [F.col("t")], ["grp"], "total")
         assert {(r.grp, r.t): r.total for r in got.collect()} == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")

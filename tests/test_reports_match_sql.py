@@ -46,18 +46,11 @@ PAIRS = {
     "owner_failure_rates": (run_reports.owner_failure_rates, run_reports.OWNER_FAILURE_RATES_SQL),
     "invocation_peak_concurrency": (run_reports.invocation_peak_concurrency,
                                     run_reports.INVOCATION_PEAK_CONCURRENCY_SQL),
-    "invocation_peak_concurrency_split": (lambda s, d: run_reports.invocation_peak_concurrency(s, d, rows_per_task=0),
-                                          run_reports.INVOCATION_PEAK_CONCURRENCY_SQL),
     "relation_row_drift": (log_reports.relation_row_drift, log_reports.RELATION_ROW_DRIFT_SQL),
     "run_duration_trend": (run_reports.run_duration_trend, run_reports.RUN_DURATION_TREND_SQL),
     "run_duration_anomalies": (run_reports.run_duration_anomalies, run_reports.RUN_DURATION_ANOMALIES_SQL),
     "sql_aggregate": (run_reports.sql_aggregate, run_reports.SQL_AGGREGATE_SQL),
     "model_failure_streaks": (run_reports.model_failure_streaks, run_reports.MODEL_FAILURE_STREAKS_SQL),
-    "model_failure_streaks_split": (lambda s, d: run_reports.model_failure_streaks(s, d, rows_per_task=0),
-                                    run_reports.MODEL_FAILURE_STREAKS_SQL),
-    "rows_written_drift_split": (lambda s, d: run_reports.rows_written_drift(s, d, rows_per_task=0),
-                                 run_reports.ROWS_WRITTEN_DRIFT_SQL),
-    "sql_window_split": (lambda s, d: sql_models.sql_window(s, d, rows_per_task=0), sql_models.SQL_WINDOW_SQL),
     "sql_filter": (sql_models.sql_filter, sql_models.SQL_FILTER_SQL),
     "sql_join": (sql_models.sql_join, sql_models.SQL_JOIN_SQL),
     "sql_set_ops": (sql_models.sql_set_ops, sql_models.SQL_SET_OPS_SQL),
