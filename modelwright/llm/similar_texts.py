@@ -8,6 +8,9 @@ with more than ``d`` cells, at least one cell is equal in both. Sketches are the
 single cells, within bands of set sizes that share a number of cells, and the pairs found are
 verified on the full sets. No linked pair can be missed.
 
+Since there are some more cells than needed, linked texts have several equal ones, and pairs with
+fewer are never verified.
+
 Cells with fewer than two runs say little and would join many unrelated texts. A text leaves them
 out, unless it has so many that the guarantee would not hold without them. Small sets, which would
 have few cells, are joined on pairs of cells instead.
@@ -31,6 +34,7 @@ _BAND_RATIO = 1.5
 _LARGEST_SET = 1 << 31
 # Up to this many differing runs, keys are made of two cells.
 _PAIRED_UP_TO = 5
+_SURPLUS_MASK = 63
 # Bits of the short parity sketch that pairs of texts are compared by before their full sets.
 _BITS = 512
 _BIT_COLUMNS = [f"bits{k}" for k in range(_BITS // 64)]
@@ -51,6 +55,8 @@ class SketchBands:
         differing = self.most_differing(largest, largest)
         spare = np.where(differing > _PAIRED_UP_TO, 3 + differing // 10, np.where(differing > 0, 1, 0))
         self.cells = differing + 1 + spare
+        # Linked texts have more equal keys than this.
+        self.surplus = np.where(differing > _PAIRED_UP_TO, spare // 2, 0)
         self.paired = (differing > 0) & (differing <= _PAIRED_UP_TO)
 
     def most_differing(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -65,7 +71,10 @@ class SketchBands:
 
 
 def _band_keys(grams, bounds, docs, band, bands: SketchBands) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of the texts ``docs`` in the bands ``band``, and the text of each key."""
+    """Join keys of the texts ``docs`` in the bands ``band``, and the text of each key.
+
+    The last bits of a key hold the number of equal keys that linked texts of its band exceed.
+    """
     sizes = np.diff(bounds)[docs]
     cells = bands.cells[band]
     first = np.concatenate(([0], np.cumsum(cells)))
@@ -86,14 +95,15 @@ def _band_keys(grams, bounds, docs, band, bands: SketchBands) -> tuple[np.ndarra
     paired = bands.paired[band]
     low = filled < 2
     differing = bands.most_differing(sizes, bands.largest_partner(sizes))
-    needs_low = np.add.reduceat(low.astype(np.int64), first[:-1]) > cells - differing - 1
+    needs_low = np.add.reduceat(low.astype(np.int64), first[:-1]) > cells - differing - 1 - bands.surplus[band]
     single = ~paired[doc_of] & (~low | needs_low[doc_of])
-    keys, texts = [code[single]], [docs[doc_of[single]]]
+    surplus = np.minimum(bands.surplus[band], _SURPLUS_MASK).astype(np.uint64)
+    keys, texts = [code[single] & ~np.uint64(_SURPLUS_MASK) | surplus[doc_of[single]]], [docs[doc_of[single]]]
     for b in np.unique(band[paired]):
         these = np.flatnonzero(paired & (band == b))
         table = code[first[these][:, None] + np.arange(bands.cells[b])]
         left, right = np.triu_indices(bands.cells[b], 1)
-        keys.append(mix(table[:, left] * np.uint64(3) + table[:, right]).ravel())
+        keys.append(mix(table[:, left] * np.uint64(3) + table[:, right]).ravel() & ~np.uint64(_SURPLUS_MASK))
         texts.append(np.repeat(docs[these], len(left)))
     return np.concatenate(keys), np.concatenate(texts)
 
@@ -183,6 +193,24 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
+def _pairs(near: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of texts (``a`` < ``b``) with enough equal keys to be linked, and their groups.
+
+    The number asked for follows from the size of the larger set. It is no more than what every
+    linked pair has in its band of sizes.
+    """
+    swap = F.col("a_text_id") > F.col("b_text_id")
+    one = lambda first, second: F.when(swap, F.col(second)).otherwise(F.col(first))
+    pairs = near.groupBy(
+        one("a_text_id", "b_text_id").alias("a"), one("b_text_id", "a_text_id").alias("b"),
+        one("a_root", "b_root").alias("a_root"), one("b_root", "a_root").alias("b_root"),
+        F.greatest("a_n", "b_n").alias("larger"),
+    ).agg(F.count(F.lit(1)).alias("equal"))
+    differing = F.floor(F.col("larger") * (2 * (100 - percent)) / (100 + percent))
+    surplus = F.when(differing > _PAIRED_UP_TO, F.floor((3 + F.floor(differing / 10)) / 2)).otherwise(0)
+    return pairs.where(F.col("equal") > surplus).select("a", "b", "a_root", "b_root")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` (``a``, ``b``, more columns) whose texts have sets that are similar enough."""
     left = sets.select(F.col("text_id").alias("a"), F.col("grams").alias("of_a"))
@@ -249,7 +277,9 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         keyed.repartition("key").sortWithinPartitions("key", "text_id").mapInArrow(shared_keys, "key long, text_id long")
     )
     # The number of shared cells, made distinct by bits of the hash, ranks the texts of a cell.
-    standing = members.groupBy("text_id").agg(F.count(F.lit(1)).alias("n")).select(
+    # A text with too few of them for any link is out.
+    surplus = F.min(F.col("key").bitwiseAND(F.lit(_SURPLUS_MASK))).alias("surplus")
+    standing = members.groupBy("text_id").agg(F.count(F.lit(1)).alias("n"), surplus).where("n > surplus").select(
         "text_id", (F.shiftleft("n", 24) + F.pmod("text_id", F.lit(1 << 24))).alias("standing")
     )
     # One document stands for each text that has a sketch cell in common with another.
@@ -267,23 +297,22 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     top = members.groupBy("key").agg(F.max("standing").alias("standing"))
     centres = _prefixed(members.join(top, ["key", "standing"], "left_semi"), "a_")
     near = members.transform(_prefixed, "b_").join(centres, "key").where("a_text_id <> b_text_id").where(_may_link("a_", "b_", percent))
-    pair = [F.col("a_text_id").alias("a"), F.col("b_text_id").alias("b")]
-    roots = connected_components(_linked(near.select(*pair).distinct(), sets, percent))
+    near = near.withColumns({"a_root": F.col("a_text_id"), "b_root": F.col("b_text_id")})
+    roots = connected_components(_linked(_pairs(near, percent), sets, percent))
 
-    between = [*pair, "a_root", "b_root"]
     members = _open_members(members, roots)
     pick = F.xxhash64("key", "text_id")
     picked = members.groupBy("key").agg(F.min(pick).alias("pick"))
     centres = _prefixed(members.withColumn("pick", pick).join(picked, ["key", "pick"], "left_semi"), "a_")
     near = members.transform(_prefixed, "b_").join(centres, "key").where("a_root <> b_root").where(_may_link("a_", "b_", percent))
-    links = _linked(near.select(*between).distinct(), sets, percent)
+    links = _linked(_pairs(near, percent), sets, percent)
     if not links.isEmpty():
         roots = _merge_groups(roots, links)
         members = _open_members(members.drop("root", "main"), roots)
 
     near = members.where("root <> main").transform(_prefixed, "a_").join(members.transform(_prefixed, "b_"), "key").where(
         "a_root <> b_root AND (b_root = b_main OR a_text_id < b_text_id)").where(_may_link("a_", "b_", percent))
-    links = _linked(near.select(*between).distinct(), sets, percent)
+    links = _linked(_pairs(near, percent), sets, percent)
     if not links.isEmpty():
         roots = _merge_groups(roots, links)
 
