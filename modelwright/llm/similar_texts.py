@@ -36,7 +36,7 @@ _LARGEST_SET = 1 << 31
 _PAIRED_UP_TO = 5
 _SURPLUS_MASK = 63
 # Bits of the short parity sketch that pairs of texts are compared by before their full sets.
-_BITS = 512
+_BITS = 128
 _BIT_COLUMNS = [f"bits{k}" for k in range(_BITS // 64)]
 
 
