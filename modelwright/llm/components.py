@@ -16,6 +16,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     along the pointers; a constant share of the nodes disappears per round, so chains need few
     rounds, and a node with many links is only ever aggregated, never gathered.
     """
+    # The optimizer derives constraints from every earlier round and spends ever longer on them.
+    conf, setting = links.sparkSession.conf, "spark.sql.constraintPropagation.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "false")
+    try:
+        return _contract(links)
+    finally:
+        conf.set(setting, before)
+
+
+def _contract(links: DataFrame) -> DataFrame:
     edges = reliable_checkpoint(links.where("a <> b").select("a", "b").distinct())
     roots = None
     turn = 0
