@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelwright.session import reliable_checkpoint
+from modelwright.llm.stored import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,24 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     along the pointers; a constant share of the nodes disappears per round, so chains need few
     rounds, and a node with many links is only ever aggregated, never gathered.
     """
-    # The optimizer derives constraints from every earlier round and spends ever longer on them.
-    conf, setting = links.sparkSession.conf, "spark.sql.constraintPropagation.enabled"
-    before = conf.get(setting)
-    conf.set(setting, "false")
-    try:
-        return _contract(links)
-    finally:
-        conf.set(setting, before)
-
-
-def _contract(links: DataFrame) -> DataFrame:
-    edges = reliable_checkpoint(links.where("a <> b").select("a", "b").distinct())
+    edges = stored(links.where("a <> b").select("a", "b").distinct())
     roots = None
     turn = 0
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         order = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("h"), F.col(c).alias("id"))
-        hops = reliable_checkpoint(
+        hops = stored(
             both.groupBy("a").agg(F.min(order("b")).alias("best"))
             .select(F.col("a").alias("node"), F.least("best", order("a"))["id"].alias("root"))
         )
@@ -42,11 +31,11 @@ def _contract(links: DataFrame) -> DataFrame:
             roots = hops
         else:
             moved = roots.join(ahead, roots["root"] == ahead["at"], "left")
-            roots = reliable_checkpoint(moved.select("node", F.coalesce("next", "root").alias("root")))
+            roots = stored(moved.select("node", F.coalesce("next", "root").alias("root")))
         for end in ("a", "b"):
             other = "b" if end == "a" else "a"
             edges = edges.join(ahead, edges[end] == ahead["at"]).select(F.col("next").alias(end), other)
-        edges = reliable_checkpoint(edges.where("a <> b").select("a", "b").distinct())
+        edges = stored(edges.where("a <> b").select("a", "b").distinct())
         if edges.isEmpty():
             return roots
         turn += 1

@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwright.llm.components import connected_components
+from modelwright.llm.stored import stored
 from modelwright.llm.word_arrays import mix, shingle_sets, text_slices, word_hashes
-from modelwright.session import reliable_checkpoint
 from modelwright.sources.tables import read_table
 
 _BAND_RATIO = 1.5
@@ -216,7 +216,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("text_id").alias("a"), F.col("grams").alias("of_a"))
     right = sets.select(F.col("text_id").alias("b"), F.col("grams").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return reliable_checkpoint(
+    return stored(
         pairs.join(left, "a").join(right, "b")
         .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both))
         .select(*pairs.columns)
@@ -239,7 +239,7 @@ def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
     cells = placed.groupBy("key").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.max_by("root", "standing").alias("main")
     )
-    return reliable_checkpoint(placed.join(cells.where("low <> high").select("key", "main"), "key"))
+    return stored(placed.join(cells.where("low <> high").select("key", "main"), "key"))
 
 
 def _merge_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -248,7 +248,7 @@ def _merge_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
     merged = merged.select(F.col("node").alias("old"), F.col("root").alias("new"))
     moved = roots.join(merged, roots["root"] == merged["old"], "left").select("node", F.coalesce("new", "root").alias("root"))
     single = merged.join(roots, merged["old"] == roots["node"], "left_anti").toDF("node", "root")
-    return reliable_checkpoint(moved.unionByName(single))
+    return stored(moved.unionByName(single))
 
 
 def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -273,7 +273,7 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     keyed = texts.select("text_id", "text").mapInArrow(
         lambda rows: sketch_keys(rows, width, percent), "key long, text_id long"
     )
-    members = reliable_checkpoint(
+    members = stored(
         keyed.repartition("key").sortWithinPartitions("key", "text_id").mapInArrow(shared_keys, "key long, text_id long")
     )
     # The number of shared cells, made distinct by bits of the hash, ranks the texts of a cell.
@@ -287,12 +287,12 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         texts.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
         .join(standing.select("text_id"), "text_id", "left_semi")
     )
-    sets = reliable_checkpoint(
+    sets = stored(
         texts.join(chosen, ["text_id", "doc_id"], "left_semi").select("text_id", "text")
         .mapInArrow(lambda rows: gram_sets(rows, width),
                     "text_id long, grams array<long>, n long, " + ", ".join(f"{c} long" for c in _BIT_COLUMNS))
     )
-    members = reliable_checkpoint(members.join(standing, "text_id").join(sets.drop("grams").distinct(), "text_id"))
+    members = stored(members.join(standing, "text_id").join(sets.drop("grams").distinct(), "text_id"))
 
     top = members.groupBy("key").agg(F.max("standing").alias("standing"))
     centres = _prefixed(members.join(top, ["key", "standing"], "left_semi"), "a_")
@@ -319,7 +319,7 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     sized = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(
         lambda rows: gram_counts(rows, width), "doc_id long, text_id long, n_shingles long"
     )
-    sized = reliable_checkpoint(sized)
+    sized = stored(sized)
     by_text = sized.where("n_shingles > 0").groupBy("text_id").agg(F.min("doc_id").alias("first_id"))
     grouped = by_text.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").select(
         "text_id", "first_id", F.coalesce("root", "text_id").alias("root")
