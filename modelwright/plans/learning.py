@@ -83,7 +83,7 @@ def daily_rows_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecast(pdf: pd.DataFrame) -> pd.DataFrame:
-    """User pandas code: fit a linear trend to a model's daily totals and extend it a week."""
+    """User pandas code: fit a linear trend to a model's daily totals and extend it over the week after ``last_day``."""
     x = pdf["day_number"].to_numpy(dtype=float)
     y = pdf["rows_written"].to_numpy(dtype=float)
     origin = x.min()
@@ -91,7 +91,7 @@ def _forecast(pdf: pd.DataFrame) -> pd.DataFrame:
         slope, intercept = np.polyfit(x - origin, y, 1)
     else:
         slope, intercept = 0.0, float(y.mean())
-    ahead = x.max() + np.arange(1, FORECAST_DAYS + 1)
+    ahead = float(pdf["last_day"].iloc[0]) + np.arange(1, FORECAST_DAYS + 1)
     return pd.DataFrame({
         "node_id": np.repeat(pdf["node_id"].iloc[0], FORECAST_DAYS),
         "day_number": ahead.astype("int64"),
@@ -102,11 +102,13 @@ def _forecast(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def pandas_group_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the next week's daily rows written, forecast by pandas code over all of the
-    model's history at once. The history is first reduced to one row per model and day, so a
+    model's history at once. The week follows the latest day of any model, so that models without
+    recent runs get a forecast of the same days. The history is first reduced to one row per model and day, so a
     group holds at most one row per calendar day however many runs the model has."""
     daily = daily_rows_written(spark, data_dir).select("node_id", "day_number", "rows_written")
+    last_day = daily.agg(F.max("day_number")).first()[0]
     forecast = apply_per_group(
-        daily, ["node_id"], _forecast, "node_id long, day_number int, forecast_rows double, history_days long"
+        daily.withColumn("last_day", F.lit(last_day).cast("int")), ["node_id"], _forecast, "node_id long, day_number int, forecast_rows double, history_days long"
     )
     return forecast.select(
         "node_id", F.date_from_unix_date("day_number").alias("day"), "forecast_rows", "history_days"

@@ -36,5 +36,9 @@ def test_forecast_extends_linear_trend(spark):
     x = (days - days.iloc[0]).dt.days.to_numpy(float)
     slope, intercept = np.polyfit(x, hist["rows_written"].to_numpy(float), 1)
     first = out[out.node_id == node].sort_values("day").iloc[0]
-    expected = max(intercept + slope * (x[-1] + 1), 0.0)
+    latest = pd.to_datetime(daily["day"]).max()
+    ahead = (latest - days.iloc[0]).days + 1
+    expected = max(intercept + slope * ahead, 0.0)
+    assert pd.to_datetime(out["day"]).min() == latest + pd.Timedelta(days=1)
+    assert out["day"].nunique() == learning.FORECAST_DAYS
     assert np.isclose(first.forecast_rows, expected)
