@@ -204,6 +204,7 @@ class Project:
         self._shipped_root = False
         self._path_lock = threading.Lock()
         self._path_users = 0
+        self._modules_before: set[str] = set()
         self._ship_lock = threading.Lock()
         # pandas-syntax options are session-wide, so models using them run one at a time
         self.pandas_lock = threading.Lock()
@@ -401,7 +402,9 @@ class Project:
 
 class _ImportPath:
     """Keeps the project root first on the import path while any of the project's models runs
-    (models may run on several threads at once) and removes it when the last one ends."""
+    (models may run on several threads at once) and removes it when the last one ends, together
+    with the modules imported from it, so that another project's helper of the same name is not
+    mistaken for it."""
 
     def __init__(self, project: Project):
         self.project = project
@@ -413,6 +416,7 @@ class _ImportPath:
             with project._path_lock:
                 if project._path_users == 0:
                     sys.path.insert(0, project.project_root)
+                    project._modules_before = set(sys.modules)
                 project._path_users += 1
         return self
 
@@ -423,6 +427,12 @@ class _ImportPath:
                 project._path_users -= 1
                 if project._path_users == 0 and project.project_root in sys.path:
                     sys.path.remove(project.project_root)
+                    root = os.path.join(os.path.abspath(project.project_root), "")
+                    for name in set(sys.modules) - project._modules_before:
+                        module = sys.modules[name]
+                        places = [getattr(module, "__file__", None), *getattr(module, "__path__", [])]
+                        if any(os.path.abspath(place).startswith(root) for place in places if place):
+                            del sys.modules[name]
         return False
 
 

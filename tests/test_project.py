@@ -246,3 +246,15 @@ def test_failed_switch_between_table_and_view_keeps_the_old_relation(spark):
     replace_table(spark.range(4).toDF("n"), "switch_test.kept")
     assert relation_kind(spark, "switch_test.kept") == "table" and spark.table("switch_test.kept").count() == 4
     assert spark.sql("SHOW TABLES IN switch_test").count() == 1
+
+
+def test_projects_use_their_own_helpers_of_one_name(spark, tmp_path):
+    for answer in (1, 2):
+        root = tmp_path / str(answer)
+        root.mkdir()
+        (root / "same_named_helper.py").write_text(f"ANSWER = {answer}\n")
+        project = Project(spark, project_root=str(root))
+        with project.helpers_importable():
+            import same_named_helper
+
+            assert same_named_helper.ANSWER == answer
