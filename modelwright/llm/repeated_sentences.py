@@ -1,49 +1,110 @@
 """Removal of passages that repeat across documents, sentence by sentence.
 
-From every sentence on, the shortest run of at least two sentences and ten words is hashed. Runs are
-grouped by hash over all documents; sentences in a run that an earlier document (one with a smaller
-id), or an earlier place of the same document, already has are removed. Passages of a few whole
-sentences are found wherever they stand; single sentences and stock phrases may repeat freely.
+From every sentence on, the shortest run of at least two sentences and ten words is hashed, and from
+words chosen by their content, wherever they stand, the next ``LONG_WORDS`` words. Runs are grouped by
+hash over all documents; what is in a run that an earlier document (one with a smaller id), or an
+earlier place of the same document, already has is removed. Short passages are found if they hold two
+whole sentences, passages of more than 50 words always: long sentences are cut into parts at the
+chosen words, so that a passage within one sentence can go too. Short single sentences and stock
+phrases may repeat freely.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelwright.llm.stored import stored
+from modelwright.llm.word_arrays import mix, word_hashes, word_runs
 from modelwright.sources.tables import read_table
 
 RUN_SENTENCES = 2
 RUN_WORDS = 10
+# Any SEAM_WORDS words in a row hold a seam, and a long run starts at each seam: a passage of
+# SEAM_WORDS + LONG_WORDS - 1 = 51 words holds a whole long run.
+SEAM_WORDS = 12
+LONG_WORDS = 40
 
 # A sentence ends with its closing mark and the white space after it, or with its line.
 _SENTENCE = re.compile(r"[^.!?。！？\n]*(?:[.!?]+(?!\s)[^.!?。！？\n]*)*(?:[.!?]+\s|[。！？]+|\n|$)\s*")
+_WORD = re.compile(r"\s*\S+\s*")
+
+
+def _seams(words: np.ndarray) -> np.ndarray:
+    """Places of the words with the smallest hash among SEAM_WORDS neighbours, in order."""
+    if len(words) < SEAM_WORDS:
+        return np.zeros(0, np.int64)
+    low = np.uint64((1 << len(words).bit_length()) - 1)
+    least = (mix(words) & ~low) | np.arange(len(words), dtype=np.uint64)
+    have = 1
+    while have < SEAM_WORDS:
+        step = min(have, SEAM_WORDS - have)
+        least = np.minimum(least[:-step], least[step:])
+        have += step
+    places = np.sort((least & low).astype(np.int64))
+    return places[np.concatenate(([True], places[1:] != places[:-1]))]
+
+
+def _layout(text: str):
+    """Sentences of a text, their words, hashes of all words, seams, and where each sentence is cut.
+
+    Cuts are the places, among all words, at which the parts of a sentence start.
+    """
+    whole = [s for s in _SENTENCE.findall(text) if s]
+    words = [s.lower().split() for s in whole]
+    raw = np.frombuffer(" ".join(chain.from_iterable(words)).encode(), np.uint8)
+    hashes, _ = word_hashes(raw, np.array([0, len(raw)]))
+    seams = _seams(hashes)
+    places, cuts, at = seams.tolist(), [], 0
+    for own in words:
+        end = at + len(own)
+        cuts.append([at, *places[bisect_right(places, at): bisect_left(places, end)]] if len(own) > SEAM_WORDS else [at])
+        at = end
+    return whole, words, hashes, seams, cuts
 
 
 def sentences(text: str) -> list[str]:
-    """Split a text into sentences that together are the text again."""
-    return [s for s in _SENTENCE.findall(text) if s]
+    """Split a text into sentences, and long ones into parts, that together are the text again."""
+    parts = []
+    whole, words, _, _, cuts = _layout(text)
+    for sentence, own, places in zip(whole, words, cuts):
+        if len(places) == 1:
+            parts.append(sentence)
+        else:
+            pieces, at = _WORD.findall(sentence), places[0]
+            parts += ["".join(pieces[a - at: b - at]) for a, b in zip(places, [*places[1:], at + len(own)])]
+    return parts
 
 
 def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
-    """Yield (first sentence, last sentence, hash) of each run; case and white space don't count."""
-    words = [s.lower().split() for s in sentences(text)]
+    """Yield (first part, last part, hash) of each run; case and white space don't count."""
+    _, words, hashes, seams, cuts = _layout(text)
+    opens = [0, *accumulate(map(len, cuts))]
     last, total = -1, 0
     for first in range(len(words)):
         while last + 1 < len(words) and (last - first + 1 < RUN_SENTENCES or total < RUN_WORDS):
             last += 1
             total += len(words[last])
         if last - first + 1 < RUN_SENTENCES or total < RUN_WORDS:
-            return
+            break
         if words[first]:
             run = "\n".join(" ".join(w) for w in words[first: last + 1])
-            yield first, last, xxhash.xxh64_intdigest(run.encode()) - (1 << 63)
+            yield opens[first], opens[last + 1] - 1, xxhash.xxh64_intdigest(run.encode()) - (1 << 63)
         total -= len(words[first])
+    seams = seams[seams + LONG_WORDS <= len(hashes)]
+    if len(seams):
+        # A long run stands for the parts that lie wholly inside it.
+        starts = np.array([*chain.from_iterable(cuts), len(hashes)])
+        inside = np.searchsorted(starts, seams), np.searchsorted(starts, seams + LONG_WORDS, side="right") - 2
+        yield from zip(*(x.tolist() for x in (*inside, word_runs(hashes, LONG_WORDS)[seams].view(np.int64))))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,14 +149,13 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     One row per input row. The document with the smallest ``doc_id`` keeps a passage; rows without
     an id come last, and keep what only they have. Rows equal in id and text count as one document
     and stay equal. A null text stays null, an empty one empty; a document whose sentences are all
-    repeated ends up with an empty text. Other columns are ignored.
+    repeated ends up with an empty text. Each part of a long sentence counts as a sentence. Other
+    columns are ignored.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    runs = docs.mapInArrow(_runs, "doc_id long, text_id long, first int, last int, run long, again boolean")
-    earliest = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where(
-        "n > 1 AND keeper IS NOT NULL").select("run", "keeper")
-    copied = runs.join(earliest, "run").where("doc_id IS NULL OR doc_id > keeper").select("doc_id", "text_id", "first", "last")
-    repeated = copied.unionByName(runs.where("again").select("doc_id", "text_id", "first", "last"))
+    runs = stored(docs.mapInArrow(_runs, "doc_id long, text_id long, first int, last int, run long, again boolean"))
+    earliest = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").select("run", "keeper")
+    repeated = runs.join(earliest, "run").where("again OR doc_id > keeper OR (doc_id IS NULL AND keeper IS NOT NULL)")
     of_doc = repeated.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     of_doc = of_doc.select(F.col("doc_id").alias("id"), F.col("text_id").alias("of_text"), "runs")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_id") == F.col("of_text"))

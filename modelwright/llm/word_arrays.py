@@ -101,6 +101,13 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), bounds
 
 
+def word_runs(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each word on; ``words`` holds at least as many hashes."""
+    up, down = _powers_up_to(len(words) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * up[:-1])))
+    return mix((sums[width:] - sums[:-width]) * down[: len(words) - width + 1])
+
+
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 

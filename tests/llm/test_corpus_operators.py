@@ -166,6 +166,23 @@ def test_repeated_passages_stay_once(docs, empty, rows):
     assert without_repeated_passages(empty).count() == 0
 
 
+def test_long_passages_go_wherever_their_sentences_end(spark):
+    shared = _words(500, 60)
+    passages = [shared, [*shared[:30], shared[30] + ".", *shared[31:]]]
+    for k, passage in enumerate(passages):
+        # The passage is one sentence, or the end of one and the start of the next.
+        texts = [" ".join([*_words(600 + 2 * k + i, 25), *passage, *_words(700 + 2 * k + i, 25)]) for i in range(2)]
+        kept = {r.doc_id: r.text for r in without_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+        assert kept[0] == texts[0]
+        left = kept[1].split()
+        assert left[:25] == texts[1].split()[:25] and left[-25:] == texts[1].split()[-25:] and len(left) <= 50 + 2 * 22
+    for k in range(200):
+        # Any 51 words hold a whole run, whatever stands around them.
+        passage = _words(1000 + k, 51)
+        one, other = ({r for _, _, r in sentence_runs(" ".join([*_words(s + k, 9), *passage, *_words(s - k, 9)]))} for s in (3000, 5000))
+        assert one & other
+
+
 def test_mixture_meets_its_targets(docs, empty, rows):
     mixed = mix_sources(docs, word_count(), F.lit(1.0)).withColumn("words", word_count()).collect()
     assert len(mixed) == len(rows) and all(0 <= r.times <= 2 for r in mixed)
