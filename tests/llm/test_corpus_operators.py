@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from modelwright.llm import repeated_substrings as substrings
 from modelwright.llm.balanced_shards import balanced_shards, difference, text_bytes, text_group
 from modelwright.llm.benchmark_overlap import benchmark_overlap
 from modelwright.llm.compression_quality import fit_quality, quality_score
@@ -123,7 +124,8 @@ def test_benchmark_windows_match_a_plain_search(spark, docs, empty, rows):
     assert benchmark_overlap(empty, benchmark).count() == 0
 
 
-def test_repeated_substrings_match_a_plain_search(docs, empty, rows):
+def _without_earlier_strings(rows):
+    """What remains of each text that loses bytes, and how many it loses, by a plain search."""
     last = 1 << 62
     data = sorted({((r[0] if r[0] is not None else last), (r[1] or "").encode()) for r in rows})
     first = {}
@@ -139,10 +141,29 @@ def test_repeated_substrings_match_a_plain_search(docs, empty, rows):
         if raw not in seen and gone.any():
             expected[bytes(np.frombuffer(raw, np.uint8)[~gone])] = int(gone.sum())
         seen.add(raw)
-    assert {bytes(r.kept): r.n_removed for r in repeated_substrings(docs).collect()} == expected
+    return expected
+
+
+def test_repeated_substrings_match_a_plain_search(docs, empty, rows):
+    assert {bytes(r.kept): r.n_removed for r in repeated_substrings(docs).collect()} == _without_earlier_strings(rows)
     assert repeated_substrings(empty).count() == 0
 
 
+def test_no_task_sorts_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    passage = _text(800, 20)
+    rows = [(k, f"{_text(810 + k % 25, 9)} {passage} {_text(850 + k, 9)}") for k in range(60)]
+    sort = substrings._owned_earlier
+
+    def sort_few(table):
+        assert max(Counter(table["key"].to_pylist()).values()) <= 10
+        return sort(table)
+
+    monkeypatch.setattr(substrings, "SORTED_VARIANTS", 10, raising=False)
+    monkeypatch.setattr(substrings, "_owned_earlier", sort_few)
+    found = repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {bytes(r.kept): r.n_removed for r in found} == _without_earlier_strings(rows)
+
+
 def test_suffixes_come_in_order():
     text = np.random.default_rng(1).integers(97, 99, 500).astype(np.uint8)
     raw = text.tobytes()
