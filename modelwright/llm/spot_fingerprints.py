@@ -1,7 +1,8 @@
 """Document fingerprints from chains of content words after common words (spot signatures).
 
 Common words are spread over running text but rare in menus, tables and boilerplate. Each one is an
-anchor; with the ``CHAIN`` content words that follow it, it forms a signature. The set of a text's
+anchor; with the ``CHAIN`` content words that follow it, it forms a signature. Words far from any
+anchor are signatures of their own, so that menus and tables are described too. The set of a text's
 signatures is its fingerprint, and two texts are as alike as the Jaccard similarity of their sets.
 Only DataFrame expressions are used.
 """
@@ -16,6 +17,8 @@ from modelwright.session import reliable_checkpoint
 from modelwright.sources.tables import read_table
 
 CHAIN = 2
+# Words behind an anchor that its chain speaks for; running text seldom has longer gaps.
+REACH = 8
 # Sets whose sizes differ by more than this factor have next to nothing in common: likeness 0.
 LEAST_SIZE_RATIO = 0.05
 # Documents put in order together by one task, on average.
@@ -33,8 +36,9 @@ ANCHORS = (
 def spot_signatures(text: Column) -> Column:
     """The distinct signatures of a text as a sorted array of integers.
 
-    A text without any complete chain is described by its single words instead, so that short
-    texts can still be told apart; a null text, or one without words, has an empty array.
+    Words before the first complete chain, and those more than REACH words behind the start of the
+    last one, are signatures themselves. A text without any chain is thus described by all its
+    words; a null text, or one without words, has an empty array.
     """
     def signatures(words: Column) -> Column:
         is_anchor = lambda w: w.isin(*ANCHORS)
@@ -45,9 +49,18 @@ def spot_signatures(text: Column) -> Column:
         # The k-th anchor at place i has i - k content words before it.
         chains = F.transform(F.array(F.struct(anchors.alias("a"), content.alias("c"))), lambda s: F.filter(F.transform(
             s["a"], lambda a, k: F.when(
-                a["i"] - k + CHAIN <= F.size(s["c"]), F.hash(a["w"], *[F.get(s["c"], a["i"] - k + j) for j in range(CHAIN)])
-            )), F.isnotnull))[0]
-        return F.transform(F.array(chains), lambda c: F.when(F.size(c) > 0, c).otherwise(F.transform(words, lambda w: F.hash(w))))[0]
+                a["i"] - k + CHAIN <= F.size(s["c"]), F.struct(
+                    a["i"].alias("i"), F.hash(a["w"], *[F.get(s["c"], a["i"] - k + j) for j in range(CHAIN)]).alias("h")
+                ))), F.isnotnull))[0]
+
+        def with_far_words(c: Column) -> Column:
+            far = F.zip_with(
+                F.concat(F.array(F.lit(-REACH - 1)), c["i"]), F.concat(c["i"], F.array(F.size(words))),
+                lambda a, b: F.slice(words, a + REACH + 2, F.greatest(b - a - REACH - 1, F.lit(0))),
+            )
+            return F.concat(c["h"], F.transform(F.flatten(far), lambda w: F.hash(w)))
+
+        return F.transform(F.array(chains), with_far_words)[0]
 
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
     return F.array_sort(F.array_distinct(F.transform(F.array(words), signatures)[0]))

@@ -254,6 +254,17 @@ def test_fingerprints_tell_texts_apart(docs, empty):
     assert with_next_document(signed.limit(0)).count() == 0
 
 
+def test_texts_with_few_common_words_are_described_by_all_of_them(spark):
+    for anchors in range(5):
+        dishes = [f"dish{k}" for k in range(120)]
+        for k in range(anchors):
+            dishes[100 + 4 * k] = "with"
+        edited = [*dishes[:80], *[f"other{k}" for k in range(40)]]
+        pair = spark.createDataFrame([(" ".join(dishes), " ".join(edited))], "a string, b string")
+        near = pair.select(spot_signatures(F.col("a")).alias("a"), spot_signatures(F.col("b")).alias("b")).select(likeness("a", "b")).first()[0]
+        assert 0.45 < near < 0.8
+
+
 def test_word_frequency_score_and_lattice(docs, empty, rows):
     pieces = [bytes([b]) for b in range(256) if not (65 <= b <= 90 or 9 <= b <= 13)] + [b" ka", b"lo", b" the"]
     split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
