@@ -2,7 +2,7 @@
 
 The pieces come from an existing vocabulary, whose ranking gives their first weights; every word of
 the training documents then adds the pieces it is expected to be cut into, and these sums over the
-whole corpus give the final weights. A word that the training texts contain is also a piece of its
+whole corpus give the next weights, for several rounds. A word that the training texts contain is also a piece of its
 own, weighted by its frequency; the other segmentations share the probability of meeting something
 new (Witten-Bell). A document's score is the probability of its words over all segmentations.
 
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelwright.llm.stored import stored
 from modelwright.llm.subword_lattice import PieceLattice, read_pieces
 from modelwright.llm.word_arrays import running_hash, mix, text_slices, word_places
 from modelwright.session import reliable_checkpoint
@@ -29,9 +30,7 @@ from modelwright.sources.tables import read_table
 CHUNK_BYTES = 16 << 20
 # Added to the count of every piece, so that unseen pieces keep a small weight.
 PIECE_FLOOR = 0.01
-# Text on which the first weights are improved before the whole corpus is read, on average.
-WARM_UP_BYTES = 2 << 20
-WARM_UP_ROUNDS = 8
+FITTING_ROUNDS = 9
 _TALLY_WORDS = 300_000
 
 
@@ -69,58 +68,60 @@ class WordTally:
         return self.parts[0]
 
 
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``text`` to words in small letters with their counts; a word may come several times."""
+    tally = WordTally()
+
+    def counted() -> pa.RecordBatch:
+        _, raw, begin, counts = tally.merged()
+        tally.parts, tally.held = [], 0
+        small = np.where((raw >= 65) & (raw <= 90), raw + 32, raw).astype(np.uint8)
+        words = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(begin.astype(np.int64)), pa.py_buffer(small)])
+        return pa.record_batch({"word": words.cast(pa.binary()), "n": counts.astype(np.int64)})
+
+    for batch in batches:
+        for _, raw, offsets in text_slices(batch.column(0)):
+            starts, ends, _ = word_places(raw, offsets)
+            tally.add(raw, starts, ends, np.ones(len(starts)))
+            if tally.held > 4 * _TALLY_WORDS or len(tally.parts) == 16:
+                tally.merged()
+            if tally.held > _TALLY_WORDS:
+                yield counted()
+    yield counted()
+
+
 def fit_pieces(texts: DataFrame, pieces: list[bytes]) -> tuple[np.ndarray, float, int]:
     """Natural log probability of each piece and of a text's end, and the number of training tokens.
 
-    ``texts`` has the column ``text``. The weights first fall with the rank of a piece, and are
-    brought close to the corpus by a few rounds over a small share of the texts, picked by hash.
-    The final weights come from one expectation step over every word of every text. A word counts
-    once for each stretch of text it occurs in, however often, since the pieces serve to spell
-    words that are new, and new words are built like rare ones.
+    ``texts`` has the column ``text``. The weights first fall with the rank of a piece; each round
+    then takes one expectation step over all distinct words of all texts. A word counts once,
+    however often it occurs, since the pieces serve to spell words that are new, and new words are
+    built like rare ones; so does the end of a text.
     """
-    start = 1 / (np.arange(len(pieces)) + 50.0)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    share = WARM_UP_BYTES / max(size, WARM_UP_BYTES)
-    few = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).select("text").toArrow()
-    (_, raw, begin, weights), _ = _tally_chunk(few["text"], np.ones(len(few)))
-    lattice = PieceLattice(pieces, np.log(start / start.sum()))
-    for _ in range(WARM_UP_ROUNDS if len(weights) else 0):
-        start = lattice.words(raw, begin[:-1], begin[1:], np.ones(len(weights)))[1] + PIECE_FLOOR
-        lattice.reweigh(np.log(start / start.sum()))
-    shared = texts.sparkSession.sparkContext.broadcast(lattice)
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally, counts, words, ends_seen = WordTally(), np.zeros(len(pieces)), 0, 0
-
-        def spell():
-            _, raw, begin, weights = tally.merged()
-            tally.parts, tally.held = [], 0
-            return shared.value.words(raw, begin[:-1], begin[1:], np.ones(len(weights)))[1] if len(weights) else 0
-
-        for batch in batches:
-            ends_seen += len(batch)
-            for _, raw, offsets in text_slices(batch.column(0)):
-                starts, ends, _ = word_places(raw, offsets)
-                words += len(starts)
-                tally.add(raw, starts, ends, np.ones(len(starts)))
-                if tally.held > 4 * _TALLY_WORDS or len(tally.parts) == 16:
-                    tally.merged()
-                if tally.held > _TALLY_WORDS:
-                    counts += spell()
-        counts += spell()
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({
-            "piece": np.append(used, [-1, -2]).astype(np.int32), "n": np.append(counts[used], [ends_seen, words]).astype(float)
-        })
-
-    found = texts.select("text").mapInArrow(expect, "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n"))
-    totals = {r["piece"]: r["n"] for r in found.collect()}
-    counts = np.full(len(pieces) + 1, PIECE_FLOOR)
-    for piece, n in totals.items():
-        if piece > -2:
-            counts[piece] += n
+    words = stored(
+        texts.select("text").mapInArrow(_distinct_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        .sortWithinPartitions(F.octet_length("word"))
+    )
+    n_texts, n_words = texts.count(), words.agg(F.sum("n")).first()[0] or 0
+    counts = 1 / (np.arange(len(pieces)) + 50.0) if n_words else np.full(len(pieces), PIECE_FLOOR)
+    shared = texts.sparkSession.sparkContext.broadcast(PieceLattice(pieces, np.log(counts / counts.sum())))
+    for _ in range(FITTING_ROUNDS if n_words else 0):
+        log_p = np.log(counts / counts.sum())
+
+        def expect(batches: Iterator[pa.RecordBatch], log_p: np.ndarray = log_p) -> Iterator[pa.RecordBatch]:
+            lattice, sums = shared.value.reweigh(log_p), np.zeros(len(log_p))
+            for batch in batches:
+                for _, raw, offsets in text_slices(batch.column(0)):
+                    sums += lattice.words(raw, offsets[:-1], offsets[1:], np.ones(len(offsets) - 1))[1]
+            used = np.flatnonzero(sums)
+            yield pa.record_batch({"piece": used.astype(np.int32), "n": sums[used]})
+
+        found = words.select("word").mapInArrow(expect, "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.full(len(pieces), PIECE_FLOOR)
+        counts[found["piece"].to_numpy()] += found["n"].to_numpy()
+    counts = np.append(counts, PIECE_FLOOR + (n_texts > 0))
     log_p = np.log(counts / counts.sum())
-    return log_p[:-1], float(log_p[-1]), int(totals.get(-1, 0) + totals.get(-2, 0))
+    return log_p[:-1], float(log_p[-1]), n_texts + n_words
 
 
 def _tally_chunk(texts: pa.ChunkedArray, training: np.ndarray):

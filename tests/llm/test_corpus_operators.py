@@ -14,7 +14,7 @@ from modelwright.llm.balanced_shards import balanced_shards, difference, text_by
 from modelwright.llm.benchmark_overlap import benchmark_overlap
 from modelwright.llm.compression_quality import fit_quality, quality_score
 from modelwright.llm.language_centroids import fit_languages, identify_language
-from modelwright.llm.lattice_scores import lattice_scores
+from modelwright.llm.lattice_scores import fit_pieces, lattice_scores
 from modelwright.llm.repeated_sentences import sentence_runs, sentences, without_repeated_passages
 from modelwright.llm.repeated_substrings import repeated_substrings
 from modelwright.llm.similar_texts import similar_text_groups
@@ -282,6 +282,12 @@ def test_word_frequency_score_and_lattice(docs, empty, rows):
     assert lattice_scores(empty, F.lit(True), pieces).count() == 0
 
 
+def test_piece_weights_do_not_depend_on_how_texts_are_dealt(docs):
+    pieces = [bytes([b]) for b in range(256) if not (65 <= b <= 90 or 9 <= b <= 13)] + [b" ka", b"lo", b" the"]
+    (one, one_end, n), (many, many_end, again) = (fit_pieces(docs.repartition(k), pieces) for k in (1, 7))
+    assert np.allclose(one, many) and one_end == pytest.approx(many_end) and n == again
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, empty, tmp_path):
     spark.createDataFrame([(1, _text(3))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     for start in (docs, empty):
