@@ -74,11 +74,14 @@ def text_slices(
         first = last
 
 
-def word_places(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of all words in order, and for each text the number of words before it (plus the end)."""
+def word_places(raw: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of all words in order, and for each text the number of words before it (plus the end).
+
+    ``breaks`` tells for each of the 256 bytes whether it separates words.
+    """
     if not len(raw):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACES[raw]
+    inside = ~breaks[raw]
     edge = np.zeros(len(raw) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
