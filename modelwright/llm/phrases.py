@@ -36,7 +36,7 @@ LOWERED = 0.75
 # Phrases that share a bit with one of them are counted too, which costs time but changes no result.
 _BITS = 1 << 26
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 1 << 20
 _PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _BREAKS = _PIECE_ENDS | np.isin(np.arange(256), list(b" \t"))
 _LOWER = np.arange(256, dtype=np.uint8)
