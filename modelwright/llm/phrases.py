@@ -42,7 +42,7 @@ _BREAKS = _PIECE_ENDS | np.isin(np.arange(256), list(b" \t"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-# Phrases a task remembers having described, so as not to pass them on again from each slice of its texts.
+# Phrases a task remembers having described, so that it seldom passes one on again from a later slice.
 _REMEMBERED = 1 << 20
 
 # Partitions of each language that rank their phrases before the best of all are ranked together.
@@ -153,16 +153,15 @@ def _described(docs: DataFrame, longest: int, table: np.ndarray) -> DataFrame:
     """Phrases with a bit in ``table``, other than single words: language, key, text, the keys of the two sides
     of each cut, and the keys of the shorter phrases (two words or more) inside."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        described = np.zeros(0, np.uint64)
+        described = np.zeros(_REMEMBERED, np.uint64)
         for words, raw, langs in _slices(batches, longest):
-            if len(described) > _REMEMBERED:
-                described = described[:0]
             data = _LOWER[raw].tobytes()
             starts, ends = words.starts.tolist(), words.ends.tolist()
             for size in (0, *range(2, longest + 1)):
                 found, first = np.unique(words.keys[size], return_index=True)
-                known = _known(found, table) & ~np.isin(found, described)
-                described = np.concatenate((described, found[known]))
+                slot = (found >> np.uint64(40)).astype(np.int64) & (_REMEMBERED - 1)
+                known = _known(found, table) & (described[slot] != found)
+                described[slot[known]] = found[known]
                 at = words.places[size][first[known]]
 
                 def keys(parts: list[tuple[int, int]]) -> pa.Array:
