@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from modelwright.functions.text import name_key
+from modelwright.operators.one_edit import more_common_neighbours
 from modelwright.sources.tables import read_table
 
 
@@ -35,6 +36,12 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely misspellings: per normalized name, the most used name one character away that is more common."""
+    keys = normalize_names(spark, data_dir).select(F.col("name_key").alias("name"), "n")
+    return more_common_neighbours(keys).withColumnRenamed("name", "name_key")
+
+
 def name_totals_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and exact value totals per normalized name in the source and the peer table."""
     def per_key(table: str, prefix: str) -> DataFrame:
