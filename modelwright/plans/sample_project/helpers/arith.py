@@ -1,3 +1,5 @@
-def multiply(value, factor):
-    """Multiply a column (Spark Column or pandas Series) by a factor."""
-    return value * factor
+"""Conversions of amounts, for Spark columns and pandas series alike."""
+
+
+def multiply(amounts, times):
+    return times * amounts

@@ -2,8 +2,7 @@ from pyspark.sql import functions as F
 
 
 def model(ctx, session):
-    # resolved when the model runs, not when this file is loaded
-    from late_arith import add_twenty
+    """Amounts with the handling charge; the charges are looked up only when the model runs."""
+    from surcharges import with_surcharge
 
-    df = ctx.source("raw", "test_table")
-    return df.withColumn("value", add_twenty(F.col("value")))
+    return ctx.source("raw", "test_table").withColumn("value", with_surcharge(F.col("value")))

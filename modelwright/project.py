@@ -1,9 +1,9 @@
 """A project of models: sources, settings, targets, and running SQL and Python models.
 
 A project maps logical relation names (``database.schema.relation``, as users and logs see them)
-to catalog tables of the Spark session. Each logical schema is stored in its own catalog database,
-named from a storage prefix, so names that the catalog rejects (such as databases with hyphens)
-never reach it and every build can use a fresh, isolated set of databases.
+to catalog tables of the Spark session. Each schema of each logical database is stored in a catalog
+database of its own, named from a storage prefix, so names that the catalog rejects (such as databases
+with hyphens) never reach it and every build can use a fresh, isolated set of databases.
 """
 
 from __future__ import annotations
@@ -11,13 +11,11 @@ from __future__ import annotations
 import logging
 import os
 import re
-import sys
 import tempfile
 import threading
 import uuid
-import zipfile
 import zlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Any
@@ -25,6 +23,7 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from modelwright.builds import BuildHistory, new_build_name
 from modelwright.materialize import (
     numbered_rows,
     pandas_to_spark,
@@ -32,6 +31,8 @@ from modelwright.materialize import (
     replace_table,
     replace_view,
 )
+from modelwright.helpers import HelperScope, write_helper_zip
+from modelwright.sources.declarations import fill_environment
 from modelwright.sources.tables import register_table
 
 log = logging.getLogger("modelwright")
@@ -41,7 +42,11 @@ SUPPORTED = {"sql": {"table", "view"}, "python": {"table"}}
 
 @dataclass(frozen=True)
 class Target:
-    """Where models are written: a logical database and schema."""
+    """Where models are written: a logical database and schema.
+
+    Each may be ``{{ env_var('NAME') }}`` or ``{{ env_var('NAME', 'default') }}``, filled in whenever a
+    model is built, so that one project can write to another place in each environment.
+    """
 
     database: str = "warehouse"
     schema: str = "dest"
@@ -64,6 +69,7 @@ class SqlModel:
     config: dict[str, Any] = field(default_factory=dict)
     alias: str | None = None
     schema: str | None = None
+    database: str | None = None
     language: str = "sql"
     partition_by: list[str] | None = None
     bucket_by: tuple[int, list[str]] | None = None
@@ -88,6 +94,7 @@ class PythonModel:
     depends_on: list[str] = field(default_factory=list)
     alias: str | None = None
     schema: str | None = None
+    database: str | None = None
     language: str = "python"
     partition_by: list[str] | None = None
     bucket_by: tuple[int, list[str]] | None = None
@@ -142,6 +149,10 @@ class ModelContext:
         self.inputs[model_name] = df
         return df
 
+    def this(self) -> DataFrame:
+        """The model's own table as it is stored now, for models that bring their earlier result up to date."""
+        return self.ref(self.model.name)
+
     def source_pandas(self, source_name: str, table_name: str, index: str | list[str] | None = None):
         """The source in pandas syntax, indexed by the declared key so rows pair by key.
 
@@ -178,9 +189,11 @@ class ModelContext:
 class Project:
     """Sources, settings and a target for building models with one Spark session.
 
-    ``storage_prefix`` names the catalog databases that hold the project's relations: the
-    logical schema ``s`` is stored in database ``<prefix>_<s>``. ``project_root`` is a folder of
-    helper modules that models may import, on the driver and on executors.
+    ``storage_prefix`` names the catalog databases that hold the project's relations: schema ``s`` of
+    database ``d`` is stored in ``<prefix>_<d>__<s>``. Projects with the same prefix share them.
+    ``project_root`` is a folder of helper modules that models may import, on the driver and on
+    executors. ``env`` holds the variables that targets and source declarations may name; by default
+    those of the process.
     """
 
     def __init__(
@@ -192,6 +205,7 @@ class Project:
         settings: dict[str, dict[str, Any]] | None = None,
         project_root: str | None = None,
         count_inputs: bool = False,
+        env: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.target = target or Target()
@@ -199,42 +213,54 @@ class Project:
         self.settings = settings or {}
         self.project_root = project_root
         self.count_inputs = count_inputs
+        self.env = os.environ if env is None else env
         self._sources: dict[tuple[str, str], str] = {}
+        self._declared: dict[tuple[str, str], tuple[str | None, str | None, str | None]] = {}
         self._models: dict[str, SqlModel | PythonModel] = {}
-        self._shipped_root = False
-        self._path_lock = threading.Lock()
-        self._path_users = 0
-        self._modules_before: set[str] = set()
-        self._ship_lock = threading.Lock()
+        self.history = BuildHistory(self)
+        self._archive: str | None = None
         # pandas-syntax options are session-wide, so models using them run one at a time
         self.pandas_lock = threading.Lock()
 
     # Naming ---------------------------------------------------------------------------------
 
-    def storage_database(self, schema: str) -> str:
-        cleaned = re.sub(r"[^0-9a-z_]", "_", schema.lower())
-        if cleaned != schema.lower():
+    @property
+    def target_database(self) -> str:
+        return fill_environment(self.target.database, self.env)
+
+    @property
+    def target_schema(self) -> str:
+        return fill_environment(self.target.schema, self.env)
+
+    def storage_database(self, schema: str, database: str | None = None) -> str:
+        names = [(database or self.target_database).lower(), schema.lower()]
+        cleaned = "__".join(re.sub(r"[^0-9a-z_]", "_", name) for name in names)
+        if not all(re.fullmatch(r"[0-9a-z]+(_[0-9a-z]+)*", name) for name in names):
             # names that differ only in such characters keep databases of their own
-            cleaned += f"_{zlib.crc32(schema.lower().encode()):08x}"
-        database = f"{self.storage_prefix}_{cleaned}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
-        return database
+            cleaned += f"_{zlib.crc32(chr(0).join(names).encode()):08x}"
+        storage = f"{self.storage_prefix}_{cleaned}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(storage)}")
+        return storage
 
-    def physical_name(self, schema: str, relation: str) -> str:
-        return f"{self.storage_database(schema)}.{relation}"
+    def physical_name(self, schema: str, relation: str, database: str | None = None) -> str:
+        return f"{self.storage_database(schema, database)}.{relation}"
 
     def logical_name(self, model: SqlModel | PythonModel) -> str:
-        schema = model.schema or self.target.schema
-        return f"{self.target.database}.{schema}.{model.alias or model.name}"
+        database, schema = model.database or self.target_database, model.schema or self.target_schema
+        return f"{database}.{schema}.{model.alias or model.name}"
 
     def model_relation(self, model_name: str) -> str:
         if model_name not in self._models:
             raise KeyError(f"unknown model: {model_name}")
         model = self._models[model_name]
-        return self.physical_name(model.schema or self.target.schema, model.alias or model.name)
+        return self.physical_name(model.schema or self.target_schema, model.alias or model.name, model.database)
 
     def source_relation(self, source_name: str, table_name: str) -> str:
         key = (source_name, table_name)
+        if key in self._declared:
+            database, schema, identifier = (
+                None if value is None else fill_environment(value, self.env) for value in self._declared[key])
+            return self.physical_name(schema or source_name, identifier or table_name, database)
         if key not in self._sources:
             raise KeyError(f"unknown source: {source_name}.{table_name}")
         return self._sources[key]
@@ -254,6 +280,15 @@ class Project:
         self._sources[(source_name, table_name)] = relation
         return relation
 
+    def declare_source(self, source_name: str, table_name: str, *, database: str | None = None,
+                       schema: str | None = None, identifier: str | None = None) -> None:
+        """Declare a table that others store as ``database.schema.identifier``.
+
+        Each part may read an environment variable, as in ``Target``, and is filled in at each build. By
+        default they are the target's database, the source name and the table name.
+        """
+        self._declared[(source_name, table_name)] = (database, schema, identifier)
+
     def add_model(self, model: SqlModel | PythonModel) -> None:
         self._models[model.name] = model
 
@@ -273,43 +308,59 @@ class Project:
             return self._run_sql(model, materialized)
         return self._run_python(model)
 
-    def build(self, models: Iterable[SqlModel | PythonModel], threads: int = 1) -> list[ModelResult]:
+    def build(self, models: Iterable[SqlModel | PythonModel], threads: int = 1, *, keep_going: bool = False,
+              only_unbuilt: bool = False) -> list[ModelResult]:
         """Build models so that every model runs after the models it depends on.
 
         Models are grouped in levels (a model's level is one more than its deepest dependency);
         with ``threads`` > 1 the models of one level run concurrently as separate Spark jobs,
         which keeps the cluster busy while small models are planned and written.
+
+        The first error ends the build, unless ``keep_going`` is set: then the result of a model that
+        fails has status ``error``, models that need it are ``skipped``, and all others are built.
+        Results are stored for such builds (see ``history``). ``only_unbuilt`` leaves out the models
+        whose last stored result is a success, also from an earlier session, and reads what these
+        stored; the rest is built as with ``keep_going``.
         """
         models = list(models)
         for model in models:
             self.add_model(model)
-        by_name = {m.name: m for m in models}
-        level: dict[str, int] = {}
-        active: set[str] = set()
-
-        def depth(m) -> int:
-            if m.name in level:
-                return level[m.name]
-            if m.name in active:
-                raise ValueError(f"dependency cycle through {m.name}")
-            active.add(m.name)
-            deps = [depth(by_name[d]) for d in m.depends_on if d in by_name]
-            active.discard(m.name)
-            level[m.name] = 1 + max(deps) if deps else 0
-            return level[m.name]
-
-        for m in models:
-            depth(m)
+        if only_unbuilt:
+            keep_going, built = True, self.history.built()
+            models = [m for m in models if m.name not in built]
+        levels = _levels(models)
         results: list[ModelResult] = []
-        for lvl in sorted(set(level.values())):
-            batch = [m for m in models if level[m.name] == lvl]
-            if threads > 1 and len(batch) > 1:
+        if keep_going and models:
+            build, failed = new_build_name(), set()
+            self.history.record(build, [self._result(m, "planned") for m in models])
+        for batch in levels:
+            if keep_going:
+                ready = [m for m in batch if failed.isdisjoint(m.depends_on)]
+                ended = [self._result(m, "skipped") for m in batch if m not in ready]
+            else:
+                ready, ended = batch, []
+            run = self._run_or_report if keep_going else self.run
+            if threads > 1 and len(ready) > 1:
                 with ThreadPoolExecutor(max_workers=threads) as pool:
-                    results.extend(pool.map(self.run, batch))
+                    ended.extend(pool.map(run, ready))
             else:
-                results.extend(self.run(m) for m in batch)
+                ended.extend(run(m) for m in ready)
+            if keep_going:
+                failed.update(r.model for r in ended if r.status != "success")
+                self.history.record(build, ended)
+            results.extend(ended)
         return results
 
+    def _result(self, model: SqlModel | PythonModel, status: str, error: str | None = None) -> ModelResult:
+        return ModelResult(model.name, model.materialized, self.logical_name(model), status, error=error)
+
+    def _run_or_report(self, model: SqlModel | PythonModel) -> ModelResult:
+        try:
+            return self.run(model)
+        except Exception as error:
+            log.warning("Model %s failed: %s", model.name, error)
+            return self._result(model, "error", f"{type(error).__name__}: {error}")
+
     def _run_sql(self, model: SqlModel, materialized: str) -> ModelResult:
         ctx = ModelContext(self, model)
         names = {k: quote(self.source_relation(*v)) for k, v in model.sources.items()}
@@ -378,74 +429,38 @@ class Project:
     # Helper modules -------------------------------------------------------------------------
 
     def helpers_importable(self):
-        """Context manager: project root first on the driver's import path during the model,
-        restored afterwards, and shipped once to executors as a zip."""
-        return _ImportPath(self)
-
-    def ship_project_root(self) -> None:
-        with self._ship_lock:
-            self._ship_project_root()
-
-    def _ship_project_root(self) -> None:
-        if self.project_root is None or self._shipped_root:
-            return
-        folder = tempfile.mkdtemp(prefix="modelwright-helpers-")
-        archive = os.path.join(folder, f"helpers_{uuid.uuid4().hex[:8]}.zip")
-        write_helper_zip(self.project_root, archive)
-        try:
-            self.spark.sparkContext.addPyFile(archive)
-        except Exception:
-            # a remote (Connect) session ships Python files as artifacts instead
-            self.spark.addArtifacts(archive, pyfile=True)
-        self._shipped_root = True
-
-
-class _ImportPath:
-    """Keeps the project root first on the import path while any of the project's models runs
-    (models may run on several threads at once) and removes it when the last one ends, together
-    with the modules imported from it, so that another project's helper of the same name is not
-    mistaken for it."""
-
-    def __init__(self, project: Project):
-        self.project = project
-
-    def __enter__(self):
-        project = self.project
-        if project.project_root is not None:
-            project.ship_project_root()
-            with project._path_lock:
-                if project._path_users == 0:
-                    sys.path.insert(0, project.project_root)
-                    project._modules_before = set(sys.modules)
-                project._path_users += 1
-        return self
-
-    def __exit__(self, *exc):
-        project = self.project
-        if project.project_root is not None:
-            with project._path_lock:
-                project._path_users -= 1
-                if project._path_users == 0 and project.project_root in sys.path:
-                    sys.path.remove(project.project_root)
-                    root = os.path.join(os.path.abspath(project.project_root), "")
-                    for name in set(sys.modules) - project._modules_before:
-                        module = sys.modules[name]
-                        places = [getattr(module, "__file__", None), *getattr(module, "__path__", [])]
-                        if any(os.path.abspath(place).startswith(root) for place in places if place):
-                            del sys.modules[name]
-        return False
-
-
-def write_helper_zip(root: str, archive: str) -> None:
-    """Zip the Python files under ``root`` with directory entries, so folders without an
-    ``__init__.py`` still import as namespace packages from the zip."""
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, dirs, files in os.walk(root):
-            dirs[:] = [d for d in dirs if not d.startswith((".", "__pycache__"))]
-            rel = os.path.relpath(folder, root)
-            if rel != ".":
-                zf.writestr(rel.replace(os.sep, "/") + "/", "")
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, root).replace(os.sep, "/"))
+        """Context manager: the project's helper modules can be imported by its models, on the driver and
+        on executors, until it ends."""
+        return HelperScope(self)
+
+    def helper_archive(self) -> str:
+        """The project's helper modules as a zip that executors fetch, made once; returns its file name."""
+        if self._archive is None:
+            folder = tempfile.mkdtemp(prefix="modelwright-helpers-")
+            name = f"helpers_{uuid.uuid4().hex[:12]}.zip"
+            write_helper_zip(self.project_root, os.path.join(folder, name))
+            self.spark.sparkContext.addFile(os.path.join(folder, name))
+            self._archive = name
+        return self._archive
+
+
+def _levels(models: list[SqlModel | PythonModel]) -> list[list[SqlModel | PythonModel]]:
+    """The models in groups that can run one after the other."""
+    by_name = {m.name: m for m in models}
+    level: dict[str, int] = {}
+    active: set[str] = set()
+
+    def depth(m) -> int:
+        if m.name in level:
+            return level[m.name]
+        if m.name in active:
+            raise ValueError(f"dependency cycle through {m.name}")
+        active.add(m.name)
+        deps = [depth(by_name[d]) for d in m.depends_on if d in by_name]
+        active.discard(m.name)
+        level[m.name] = 1 + max(deps) if deps else 0
+        return level[m.name]
+
+    for m in models:
+        depth(m)
+    return [[m for m in models if level[m.name] == number] for number in sorted(set(level.values()))]

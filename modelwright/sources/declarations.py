@@ -7,6 +7,9 @@ works the same over a handful of declarations or a large generated catalogue.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,17 @@ from pyspark.sql import functions as F
 ENV_TEMPLATE = r"^\{\{\s*env_var\(\s*'([^']*)'\s*(,\s*'([^']*)'\s*)?\)\s*\}\}$"
 
 
+def fill_environment(value: str, env: Mapping[str, str]) -> str:
+    """``value``, or what the variable it names holds, or the default it gives for an unset variable."""
+    template = re.match(ENV_TEMPLATE, value)
+    if template is None:
+        return value
+    name, has_default, default = template.groups()
+    if name not in env and not has_default:
+        raise KeyError(f"environment variable {name} is not set")
+    return env.get(name, default)
+
+
 def resolve_field(col: Column, env: dict[str, str]) -> tuple[Column, Column]:
     """(value, resolved?) of one declaration field: a literal, or an env_var template.
 

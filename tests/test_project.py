@@ -165,17 +165,16 @@ def test_project_root_restored_after_model(golden):
 
 
 def test_helper_without_init_imports_on_executors(golden, spark):
-    golden.ship_project_root()
-
     def use_helper(batches):
         from helpers.arith import multiply
 
         for pdf in batches:
             yield pdf.assign(value=multiply(pdf["value"], 3))
 
-    df = spark.table(quote(golden.source_relation("raw", "test_table"))).mapInPandas(
-        use_helper, "id bigint, name string, value bigint")
-    assert sorted(r.value for r in df.collect()) == [300, 600]
+    with golden.helpers_importable():
+        df = spark.table(quote(golden.source_relation("raw", "test_table"))).mapInPandas(
+            use_helper, "id bigint, name string, value bigint")
+        assert sorted(r.value for r in df.collect()) == [300, 600]
 
 
 def test_pandas_syntax_pairs_by_key_and_refuses_unkeyed_pairing(golden, spark):
