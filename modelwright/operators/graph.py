@@ -98,6 +98,56 @@ def build_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return ids.join(levels, "node_id", "left").select("node_id", F.col("level").cast("int"))
 
 
+def nearest_steps(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """(node_id, steps): the nodes that reach one of ``targets`` (node_id), and the fewest edges to it.
+
+    One search goes from all targets at once against the edges, and each node is settled in the round
+    that first finds it, so the work grows with the edges and not with pairs of nodes. Cycles do no harm.
+    """
+    back = reliable_checkpoint(edges.select("src", F.col("dst").alias("node_id")))
+    frontier = reliable_checkpoint(targets.select("node_id").distinct().withColumn("steps", F.lit(0)))
+    settled = [frontier]
+    while not frontier.isEmpty():
+        found = frontier.join(back, "node_id").select(F.col("src").alias("node_id")).distinct()
+        frontier = reliable_checkpoint(found.join(_union(settled).select("node_id"), "node_id", "left_anti").withColumn(
+            "steps", F.lit(len(settled))))
+        settled.append(frontier)
+    return _union(settled)
+
+
+def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node_id, total, via): the greatest sum of ``weight`` over a path of dependencies that ends in the node.
+
+    ``nodes`` has one row per node_id with its weight. ``via`` is the dependency with the greatest total
+    (the smallest node_id of equals), null without any. Both are null for nodes on a cycle or behind one.
+
+    A node is finished in the round in which its last dependency was. Until then it keeps the best
+    dependency so far and the number of those still open, so each edge is followed once.
+    """
+    edges = reliable_checkpoint(edges)
+    waiting = nodes.join(edges.groupBy(F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("open")), "node_id", "left")
+    waiting = reliable_checkpoint(waiting.select(
+        "node_id", "weight", F.coalesce("open", F.lit(0)).alias("open"), F.lit(None).cast("long").alias("longest"),
+        F.lit(None).cast(nodes.schema["node_id"].dataType).alias("via")))
+    finished = []
+    while True:
+        done = waiting.filter("open = 0").select("node_id", (F.col("weight") + F.coalesce("longest", F.lit(0))).alias("total"), "via")
+        if done.isEmpty():
+            break
+        finished.append(done)
+        # of the greatest total the smallest id: negated totals order both the same way
+        offer = F.min(F.struct((-F.col("total")).alias("rest"), F.col("dst").alias("via"))).alias("offer")
+        offers = edges.join(done.select(F.col("node_id").alias("dst"), "total"), "dst").groupBy(
+            F.col("src").alias("node_id")).agg(offer, F.count(F.lit(1)).alias("closed"))
+        held = F.when(F.col("longest").isNotNull(), F.struct((-F.col("longest")).alias("rest"), "via"))
+        waiting = reliable_checkpoint(waiting.filter("open > 0").join(offers, "node_id", "left").withColumn(
+            "best", F.least(held, F.col("offer"))).select(
+            "node_id", "weight", (F.col("open") - F.coalesce("closed", F.lit(0))).alias("open"),
+            (-F.col("best.rest")).alias("longest"), F.col("best.via").alias("via")))
+    totals = _union(finished) if finished else done
+    return nodes.select("node_id").join(totals, "node_id", "left")
+
+
 def cycle_groups(reach: DataFrame) -> DataFrame:
     """Nodes on a cycle and the size of their group of mutually reachable nodes (self included)."""
     on_cycle = reach.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("node_id"))

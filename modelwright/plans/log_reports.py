@@ -145,8 +145,7 @@ FROM (SELECT DISTINCT * FROM run_log) GROUP BY invocation_id"""
 
 def sql_scalar_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log line: level, date, and the row count, direction and relation it reports."""
-    read_table(spark, data_dir, "run_log").createOrReplaceTempView("run_log_input")
-    return spark.sql(SQL_SCALAR_FUNCTIONS_SPARK)
+    return spark.sql(SQL_SCALAR_FUNCTIONS_SPARK, run_log=read_table(spark, data_dir, "run_log"))
 
 
 SQL_SCALAR_FUNCTIONS_SPARK = r"""
@@ -163,7 +162,7 @@ SELECT ts,
             THEN regexp_extract(msg, '^fetch done: ([0-9]+) rows <- (.*)\\z', 2)
             WHEN msg RLIKE '^load done: ([0-9]+) rows -> (.*)\\z'
             THEN regexp_extract(msg, '^load done: ([0-9]+) rows -> (.*)\\z', 2) END AS relation
-FROM run_log_input"""
+FROM {run_log}"""
 
 SQL_SCALAR_FUNCTIONS_SQL = """
 SELECT ts, upper(trim(level)) AS level, CAST(ts AS DATE) AS event_date,

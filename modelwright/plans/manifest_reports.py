@@ -30,6 +30,33 @@ def model_build_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.build_levels(nodes, graph.model_edges(nodes))
 
 
+def _successful_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_runs").filter(clean_lower(F.col("status")) == "success")
+
+
+def build_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What bounds a build with unlimited threads: when each model can be ready at the earliest, in
+    microseconds from the start, and the dependency it waits for. A model takes as long as its latest
+    finished successful run did, or no time without one; null on or behind a cycle."""
+    nodes = _nodes(spark, data_dir).select("node_id", "unique_id", "depends_on")
+    took = F.unix_micros(F.col("completed_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
+    runs = _successful_runs(spark, data_dir).filter("completed_at IS NOT NULL").groupBy("node_id").agg(
+        F.max_by(took, F.struct("started_at", "run_id")).alias("took"))
+    weighted = nodes.join(runs, "node_id", "left").select("node_id", F.coalesce("took", F.lit(0)).alias("weight"))
+    return graph.longest_paths(weighted, graph.model_edges(nodes)).select(
+        "node_id", F.col("total").alias("ready_us"), F.col("via").alias("waits_for"))
+
+
+def changed_models_to_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models that changed since their last successful run started, or never had one, and all models that
+    depend on them, with the fewest steps to a changed one."""
+    nodes = _nodes(spark, data_dir).select("node_id", "unique_id", "depends_on", "updated_at")
+    built = _successful_runs(spark, data_dir).groupBy("node_id").agg(F.max("started_at").alias("built_at"))
+    changed = nodes.join(built, "node_id", "left").filter(F.col("built_at").isNull() | (F.col("updated_at") > F.col("built_at")))
+    steps = graph.nearest_steps(graph.model_edges(nodes), changed)
+    return nodes.join(steps, "node_id").select("node_id", "unique_id", "steps")
+
+
 def model_dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models on a dependency cycle, with the size of their cycle group."""
     nodes = _nodes(spark, data_dir).select("node_id", "unique_id", "depends_on")

@@ -276,8 +276,7 @@ def sql_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     Every record counts here, repeated deliveries included. Written as a SQL model over the
     raw table; the rollup is planned as one expand and aggregate.
     """
-    read_table(spark, data_dir, "model_runs").createOrReplaceTempView("model_runs_input")
-    return spark.sql(SQL_AGGREGATE_SPARK)
+    return spark.sql(SQL_AGGREGATE_SPARK, model_runs=read_table(spark, data_dir, "model_runs"))
 
 
 SQL_AGGREGATE_SPARK = """
@@ -285,7 +284,7 @@ SELECT CAST(grouping(status) + grouping(run_date) AS INT) AS level, status, run_
        count(*) AS n, count(DISTINCT node_id) AS models
 FROM (SELECT lower(regexp_replace(status, '(?U)^\\\\s+|\\\\s+$', '')) AS status,
              CAST(started_at AS DATE) AS run_date, node_id
-      FROM model_runs_input)
+      FROM {model_runs})
 GROUP BY ROLLUP (status, run_date)"""
 
 SQL_AGGREGATE_SQL = """

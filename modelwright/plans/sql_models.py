@@ -15,14 +15,12 @@ from modelwright.sources.tables import read_table
 
 
 def run_sql_model(spark: SparkSession, data_dir: str, sql: str, tables: list[str]) -> DataFrame:
-    """Run ``sql`` with each named table visible under its own name (resolved immediately)."""
-    for table in tables:
-        read_table(spark, data_dir, table).createOrReplaceTempView(table)
-    return spark.sql(sql)
+    """Run ``sql`` with each ``{table}`` in it standing for that table; no view is left behind."""
+    return spark.sql(sql, **{table: read_table(spark, data_dir, table) for table in tables})
 
 
 SQL_FILTER_SPARK = """
-SELECT id, name, value FROM test_table
+SELECT id, name, value FROM {test_table}
 WHERE value BETWEEN 100000 AND 5000000 AND (startswith(name, 'ka') OR name = 'velmora')"""
 
 SQL_FILTER_SQL = """
@@ -41,10 +39,10 @@ def sql_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 # matched ids, and the ids to exclude are de-duplicated before their anti join.
 SQL_JOIN_SPARK = """
 WITH eligible AS (
-  SELECT p.id, p.value FROM peer_table p
-  LEFT ANTI JOIN (SELECT DISTINCT id FROM test_table WHERE name IS NULL) nameless ON nameless.id = p.id),
+  SELECT p.id, p.value FROM {peer_table} p
+  LEFT ANTI JOIN (SELECT DISTINCT id FROM {test_table} WHERE name IS NULL) nameless ON nameless.id = p.id),
 matches AS (
-  SELECT e.id AS p_id, t.value AS t_value FROM eligible e JOIN test_table t ON t.id = e.id AND t.value > e.value)
+  SELECT e.id AS p_id, t.value AS t_value FROM eligible e JOIN {test_table} t ON t.id = e.id AND t.value > e.value)
 SELECT p_id, t_value FROM matches
 UNION ALL
 SELECT e.id AS p_id, CAST(NULL AS BIGINT) AS t_value FROM eligible e
@@ -63,12 +61,12 @@ def sql_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SQL_SET_OPS_SPARK = """
 SELECT id FROM (
-  (SELECT id FROM test_table WHERE value > 0 UNION SELECT id FROM peer_table)
+  (SELECT id FROM {test_table} WHERE value > 0 UNION SELECT id FROM {peer_table})
   INTERSECT
-  (SELECT id FROM test_table WHERE name = 'velmora' UNION SELECT id FROM peer_table WHERE name = 'velmora')
+  (SELECT id FROM {test_table} WHERE name = 'velmora' UNION SELECT id FROM {peer_table} WHERE name = 'velmora')
 ) WHERE id % 5 <> 0"""
 
-SQL_SET_OPS_SQL = SQL_SET_OPS_SPARK
+SQL_SET_OPS_SQL = SQL_SET_OPS_SPARK.format(test_table="test_table", peer_table="peer_table")
 
 
 def sql_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +76,7 @@ def sql_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SQL_TOP_K_SPARK = """
 SELECT CAST(row_number() OVER (ORDER BY value DESC, id ASC, name ASC NULLS LAST) AS INT) AS pos, id, name, value
-FROM (SELECT id, name, value FROM test_table WHERE value IS NOT NULL
+FROM (SELECT id, name, value FROM {test_table} WHERE value IS NOT NULL
       ORDER BY value DESC, id ASC, name ASC NULLS LAST LIMIT 10)"""
 
 SQL_TOP_K_SQL = """
