@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from modelwright.functions.logs import row_count_digits, row_count_direction, row_count_relation
 from modelwright.functions.text import clean_upper
+from modelwright.operators.intervals import within_intervals
 from modelwright.sources.tables import read_table
 
 
@@ -143,6 +144,25 @@ SELECT invocation_id, count(*) AS lines, count(*) FILTER (WHERE upper(trim(level
 FROM (SELECT DISTINCT * FROM run_log) GROUP BY invocation_id"""
 
 
+def log_lines_during_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per finished run: lines, and error lines, that its build logged while it ran, to see which runs to look
+    into. Models that run side by side share lines; runs without any are left out."""
+    lines = distinct_lines(read_table(spark, data_dir, "run_log")).select(
+        "ts", "invocation_id", (clean_upper(F.col("level")) == "ERROR").cast("long").alias("error"))
+    runs = read_table(spark, data_dir, "model_runs").dropDuplicates(["run_id"]).select(
+        "run_id", "node_id", "invocation_id", "started_at", "completed_at")
+    return within_intervals(lines, "ts", runs, "started_at", "completed_at", ["invocation_id"]).groupBy(
+        "run_id", "node_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("error").alias("errors"))
+
+
+LOG_LINES_DURING_RUNS_SQL = """
+SELECT run_id, node_id, count(*) AS lines, count(*) FILTER (WHERE upper(trim(level)) = 'ERROR') AS errors
+FROM (SELECT DISTINCT * FROM run_log) l
+JOIN (SELECT DISTINCT run_id, node_id, invocation_id, started_at, completed_at FROM model_runs) r
+  ON l.invocation_id = r.invocation_id AND l.ts BETWEEN r.started_at AND r.completed_at
+GROUP BY run_id, node_id"""
+
+
 def sql_scalar_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log line: level, date, and the row count, direction and relation it reports."""
     return spark.sql(SQL_SCALAR_FUNCTIONS_SPARK, run_log=read_table(spark, data_dir, "run_log"))

@@ -16,9 +16,10 @@ from pyspark.sql.window import Window
 
 from modelwright.functions.text import clean_lower
 from modelwright.operators import graph
+from modelwright.operators.daily_sketches import distinct_in_ranges, update_daily_sketches
 from modelwright.operators.windows import with_lags, with_positions, with_running_total
 from modelwright.plans.manifest_reports import resolve_model_settings
-from modelwright.session import reliable_checkpoint
+from modelwright.session import reliable_checkpoint, state_folder
 from modelwright.sources.tables import read_table
 
 # Reference point of the duration trend: run times are measured in days since this instant.
@@ -216,6 +217,13 @@ def approx_distinct_invocations_daily(spark: SparkSession, data_dir: str, lg_con
     return daily.select("run_date", F.hll_sketch_estimate("sketch").cast("double").alias("invocations"))
 
 
+def distinct_builds_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated builds in the 7, 28 and 90 days up to each day with runs, from stored daily summaries."""
+    path = state_folder(spark, "daily-builds")
+    update_daily_sketches(read_table(spark, data_dir, "model_runs"), path, "started_at", "invocation_id")
+    return distinct_in_ranges(spark, path, [7, 28, 90]).withColumnRenamed("n", "builds")
+
+
 def run_duration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of successful run duration (seconds) against start time (days)."""
     d = successful_durations(spark, data_dir).withColumn(

@@ -30,6 +30,7 @@ PAIRS = {
     "value_histogram": (name_reports.value_histogram, name_reports.VALUE_HISTOGRAM_SQL),
     "log_row_counts": (log_reports.log_row_counts, log_reports.LOG_ROW_COUNTS_SQL),
     "log_error_summary": (log_reports.log_error_summary, log_reports.LOG_ERROR_SUMMARY_SQL),
+    "log_lines_during_runs": (log_reports.log_lines_during_runs, log_reports.LOG_LINES_DURING_RUNS_SQL),
     "sql_scalar_functions": (log_reports.sql_scalar_functions, log_reports.SQL_SCALAR_FUNCTIONS_SQL),
     "latest_run_per_model": (run_reports.latest_run_per_model, run_reports.LATEST_RUN_PER_MODEL_SQL),
     "model_run_summary": (run_reports.model_run_summary, run_reports.MODEL_RUN_SUMMARY_SQL),
