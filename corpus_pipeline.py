@@ -38,14 +38,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-copies keep the document with the smallest id, once.
 
-    Near-copies share at least 80 percent of their five-word runs. Copies that all lack an id stay.
+    Near-copies share at least 80 percent of their five-word runs. Copies that all lack an id stay, and
+    so do different texts that share an id.
     """
     groups = similar_text_groups(docs, width=5, percent=80)
     kept = _without(docs, groups.where("component_id IS NOT NULL AND NOT (doc_id <=> component_id)"))
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "text_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.where("doc_id IS NULL").unionByName(
-        kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    )
+    if repeated.isEmpty():
+        return kept
+    once = kept.where("doc_id IS NOT NULL").withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"])
+    return kept.where("doc_id IS NULL").unionByName(once.drop("__text"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,8 +58,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents so that every source comes near its target."""
-    mixed = mix_sources(docs, word_count(), plain_text_weight())
-    times = mixed.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("__copy"))
+    # Columns of the documents' own keep their values whatever the mixture calls its results.
+    own = {c: c if c in ("doc_id", "text", "source") else f"__own_{c}" for c in docs.columns}
+    mixed = mix_sources(docs.withColumnsRenamed(own), word_count(), plain_text_weight())
+    times = mixed.select(*[F.col(f"`{name}`").alias(c) for c, name in own.items()],
+                         F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("__copy"))
     return times.drop("__copy")
 
 

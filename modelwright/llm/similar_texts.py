@@ -287,8 +287,10 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         texts.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
         .join(standing.select("text_id"), "text_id", "left_semi")
     )
+    known = texts.join(chosen, ["text_id", "doc_id"], "left_semi")
+    nameless = texts.join(chosen.where("doc_id IS NULL"), "text_id", "left_semi").dropDuplicates(["text_id"])
     sets = stored(
-        texts.join(chosen, ["text_id", "doc_id"], "left_semi").select("text_id", "text")
+        known.unionByName(nameless).select("text_id", "text")
         .mapInArrow(lambda rows: gram_sets(rows, width),
                     "text_id long, grams array<long>, n long, " + ", ".join(f"{c} long" for c in _BIT_COLUMNS))
     )

@@ -300,3 +300,25 @@ def test_pipeline_stages_keep_the_columns(spark, docs, empty, tmp_path):
             if name != "shards":
                 assert frame.columns == before.columns
         assert (frame.count() == 0) == (start is empty)
+
+
+def test_pipeline_keeps_different_texts_of_one_id_and_columns_of_any_name(spark):
+    columns = "doc_id long, text string, lang string, source string, target string, times string, source_size string"
+    rows = [(1, _text(1), "a"), (1, _text(2), "b"), (2, _text(3), "c"), (2, _text(3), "c"), (3, None, "d"), (3, None, "d")]
+    docs = spark.createDataFrame([(i, t, "xx", "s", mark, mark, mark) for i, t, mark in rows], columns)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted((r.doc_id, r.target) for r in kept.collect()) == [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
+    mixed = corpus_pipeline.mix_to_targets(spark, docs, "")
+    assert mixed.columns == docs.columns
+    marks = {text: mark for _, text, mark in rows}
+    taken = mixed.collect()
+    assert taken and all(r.target == r.times == r.source_size == marks[r.text] for r in taken)
+
+
+def test_a_text_without_ids_links_those_on_both_sides(spark):
+    words = [f"w{k}" for k in range(105)]
+    a, b, c = (" ".join(words[k: k + 95]) for k in (0, 5, 10))
+    docs = spark.createDataFrame([(1, a), (None, b), (None, b), (3, c)], "doc_id long, text string")
+    assert {r.component_id for r in similar_text_groups(docs, 5, 85).collect()} == {1}
+    apart = similar_text_groups(docs.where("doc_id IS NOT NULL"), 5, 85)
+    assert {r.component_id for r in apart.collect()} == {1, 3}
