@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelwright.llm.stored import stored
 from modelwright.sources.tables import read_table
 
 # Long texts are compressed piece by piece, so that the dictionary matters throughout.
@@ -28,6 +29,8 @@ LEVEL = 3
 # curve is fitted on, on average. Only these reach the driver.
 TRAINED_PIECES = 3000
 FITTED_TEXTS = 3000
+# Labelled documents that both are drawn from, on average.
+SAMPLED_TEXTS = 40_000
 
 
 @dataclass
@@ -163,10 +166,14 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Col
 
 
 def document_quality(spark: SparkSession, data_dir: str, least: float = 0.3) -> DataFrame:
-    """A quality score for every document, learned from four fifths of the labelled ones."""
+    """A quality score for every document, learned from up to SAMPLED_TEXTS of the labelled ones
+    outside a fifth that is held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8")) % 5 == 0
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where("quality IS NOT NULL")
-    model = fit_quality(docs.where(~held_out).join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where(F.col("quality").isNotNull() & ~held_out)
+    # So few rows are broadcast: the texts that are not chosen stay where they are.
+    share = SAMPLED_TEXTS / max(SAMPLED_TEXTS, labels.count())
+    chosen = stored(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)))
+    model = fit_quality(stored(docs.join(chosen, "doc_id").select("text", "quality")))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
