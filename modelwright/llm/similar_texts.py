@@ -8,8 +8,9 @@ with more than ``d`` cells, at least one cell is equal in both. Sketches are the
 single cells, within bands of set sizes that share a number of cells, and the pairs found are
 verified on the full sets. No linked pair can be missed.
 
-Since there are some more cells than needed, linked texts have several equal ones, and pairs with
-fewer are never verified.
+Since there are some more cells than needed, linked texts have several equal ones. A text can do
+without all but one of these, and leaves out the cells that most other texts have too, so that a
+passage shared by many texts does not join them all with each other.
 
 Cells with fewer than two runs say little and would join many unrelated texts. A text leaves them
 out, unless it has so many that the guarantee would not hold without them. Small sets, which would
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelwright.llm.components import connected_components
@@ -34,9 +35,11 @@ _BAND_RATIO = 1.5
 _LARGEST_SET = 1 << 31
 # Up to this many differing runs, keys are made of two cells.
 _PAIRED_UP_TO = 5
-_SURPLUS_MASK = 63
-# Bits of the short parity sketch that pairs of texts are compared by before their full sets.
-_BITS = 128
+# The last bits of a join key hold how many keys of its text any linked text has too, at least.
+_COMMON_BITS = 10
+_MOST_COMMON = (1 << _COMMON_BITS) - 1
+# Bits of the parity sketch that pairs of texts are compared by before their full sets.
+_BITS = 1024
 _BIT_COLUMNS = [f"bits{k}" for k in range(_BITS // 64)]
 
 
@@ -55,8 +58,6 @@ class SketchBands:
         differing = self.most_differing(largest, largest)
         spare = np.where(differing > _PAIRED_UP_TO, 3 + differing // 10, np.where(differing > 0, 1, 0))
         self.cells = differing + 1 + spare
-        # Linked texts have more equal keys than this.
-        self.surplus = np.where(differing > _PAIRED_UP_TO, spare // 2, 0)
         self.paired = (differing > 0) & (differing <= _PAIRED_UP_TO)
 
     def most_differing(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -73,7 +74,8 @@ class SketchBands:
 def _band_keys(grams, bounds, docs, band, bands: SketchBands) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of the texts ``docs`` in the bands ``band``, and the text of each key.
 
-    The last bits of a key hold the number of equal keys that linked texts of its band exceed.
+    The last bits of a key hold the number of keys that its text has in common with any linked text
+    of the band, at least.
     """
     sizes = np.diff(bounds)[docs]
     cells = bands.cells[band]
@@ -94,16 +96,19 @@ def _band_keys(grams, bounds, docs, band, bands: SketchBands) -> tuple[np.ndarra
 
     paired = bands.paired[band]
     low = filled < 2
-    differing = bands.most_differing(sizes, bands.largest_partner(sizes))
-    needs_low = np.add.reduceat(low.astype(np.int64), first[:-1]) > cells - differing - 1 - bands.surplus[band]
+    largest = np.minimum(bands.largest_partner(sizes), bands.starts[band + 1] - 1)
+    equal = cells - bands.most_differing(sizes, largest)
+    common = equal - np.add.reduceat(low.astype(np.int64), first[:-1])
+    needs_low = common < 1
+    common = np.minimum(np.where(needs_low, equal, common), _MOST_COMMON)
     single = ~paired[doc_of] & (~low | needs_low[doc_of])
-    surplus = np.minimum(bands.surplus[band], _SURPLUS_MASK).astype(np.uint64)
-    keys, texts = [code[single] & ~np.uint64(_SURPLUS_MASK) | surplus[doc_of[single]]], [docs[doc_of[single]]]
+    code &= ~np.uint64(_MOST_COMMON)
+    keys, texts = [code[single] | common[doc_of[single]].astype(np.uint64)], [docs[doc_of[single]]]
     for b in np.unique(band[paired]):
         these = np.flatnonzero(paired & (band == b))
         table = code[first[these][:, None] + np.arange(bands.cells[b])]
         left, right = np.triu_indices(bands.cells[b], 1)
-        keys.append(mix(table[:, left] * np.uint64(3) + table[:, right]).ravel() & ~np.uint64(_SURPLUS_MASK))
+        keys.append(mix(table[:, left] * np.uint64(3) + table[:, right]).ravel() & ~np.uint64(_MOST_COMMON) | np.uint64(1))
         texts.append(np.repeat(docs[these], len(left)))
     return np.concatenate(keys), np.concatenate(texts)
 
@@ -140,7 +145,8 @@ def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, texts = np.insert(keys, 0, held[0]), np.insert(texts, 0, held[1])
         new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1])))
         keys, texts = keys[new], texts[new]
-        as_before = np.concatenate(([False], keys[1:] == keys[:-1]))
+        cells = keys >> _COMMON_BITS
+        as_before = np.concatenate(([False], cells[1:] == cells[:-1]))
         shared = as_before | np.concatenate((as_before[1:], [False]))
         out = shared.copy()
         if held is not None and held_out:
@@ -151,7 +157,7 @@ def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def gram_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(text_id, text) rows to rows with the distinct word runs as hashes, and a short parity sketch.
+    """(text_id, text) rows to rows with the distinct word runs as hashes, and a parity sketch in bits.
 
     Each run flips one of the sketch's bits, so two sketches differ in no more bits than the sets
     differ in runs.
@@ -180,35 +186,48 @@ def gram_counts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
         })
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two texts can be linked, judging by the sizes of their sets and their short sketches.
+def _sizes_fit(percent: int) -> Column:
+    """Whether the sets of the texts ``a_`` and ``b_`` are close enough in size to be linked."""
+    return F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
 
-    ``a`` and ``b`` are prefixes of the columns that describe the texts.
-    """
-    differing = sum((F.bit_count(F.col(a + c).bitwiseXOR(F.col(b + c))) for c in _BIT_COLUMNS), F.lit(0))
-    n_a, n_b = F.col(a + "n"), F.col(b + "n")
-    return (
-        (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent)
-        & (differing * (100 + percent) <= (n_a + n_b) * (100 - percent))
-    )
 
+def _bits_fit(percent: int) -> Column:
+    """Whether the bit sketches of the texts ``a_`` and ``b_`` differ little enough for a link."""
+    differing = sum((F.bit_count(F.col("a_" + c).bitwiseXOR(F.col("b_" + c))) for c in _BIT_COLUMNS), F.lit(0))
+    return differing * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
 
-def _pairs(near: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of texts (``a`` < ``b``) with enough equal keys to be linked, and their groups.
 
-    The number asked for follows from the size of the larger set. It is no more than what every
-    linked pair has in its band of sizes.
+def _rare_members(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (``key``, ``text_id``, ``common``) that are needed to find all links.
+
+    A text has at least ``common`` keys in common with any linked text. So has the other text, and
+    with the keys of all texts in one order, the first of the common ones comes before the last
+    ``common - 1`` keys of both. Those are left out, and as the order is by the number of texts,
+    they are the keys of passages that many texts share. A text with too few keys is out.
     """
+    sharers = members.groupBy("key").agg(F.count(F.lit(1)).alias("sharers"))
+    own = Window.partitionBy("text_id", "common")
+    placed = members.join(sharers, "key").withColumns({
+        "place": F.row_number().over(own.orderBy("sharers", "key")), "n_keys": F.count(F.lit(1)).over(own),
+    })
+    return placed.where("place <= n_keys - common + 1").select("key", "text_id")
+
+
+def _candidates(near: DataFrame) -> DataFrame:
+    """Distinct pairs of texts (``a`` < ``b``) of ``near``, with their groups."""
     swap = F.col("a_text_id") > F.col("b_text_id")
     one = lambda first, second: F.when(swap, F.col(second)).otherwise(F.col(first))
-    pairs = near.groupBy(
+    return near.select(
         one("a_text_id", "b_text_id").alias("a"), one("b_text_id", "a_text_id").alias("b"),
         one("a_root", "b_root").alias("a_root"), one("b_root", "a_root").alias("b_root"),
-        F.greatest("a_n", "b_n").alias("larger"),
-    ).agg(F.count(F.lit(1)).alias("equal"))
-    differing = F.floor(F.col("larger") * (2 * (100 - percent)) / (100 + percent))
-    surplus = F.when(differing > _PAIRED_UP_TO, F.floor((3 + F.floor(differing / 10)) / 2)).otherwise(0)
-    return pairs.where(F.col("equal") > surplus).select("a", "b", "a_root", "b_root")
+    ).distinct()
+
+
+def _closest(near: DataFrame) -> DataFrame:
+    """For each text ``b`` of ``near`` the one text ``a`` that it shares most cells with."""
+    pairs = near.groupBy("b_text_id", "b_root", "a_text_id", "a_root").agg(F.count(F.lit(1)).alias("equal"))
+    best = F.max(F.struct("equal", F.col("a_text_id").alias("a"), "a_root")).alias("best")
+    return pairs.groupBy(F.col("b_text_id").alias("b"), "b_root").agg(best).select("best.a", "b", "best.a_root", "b_root")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -264,22 +283,25 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     ``doc_id`` counts as a document and joins the group of its text, whose smallest known
     ``doc_id`` it gets, or null. Other columns are ignored.
 
-    Copies of one text are a single node throughout, known by the 64-bit hash of the text. Texts
-    that share a sketch cell are first compared with one text of the cell only, the one that shares
-    most cells with others, then with one picked at random per cell. Of the cells whose texts are
-    still in different groups, every text outside the main group is compared with all others.
+    Copies of one text are a single node throughout, known by the 64-bit hash of the text. Of the
+    texts that share its sketch cells, each text is first compared with one only, the closest among
+    those that stand for a cell: the text of the cell with most shared cells, then one picked at
+    random. Of the cells whose texts are still in different groups, every text outside the main
+    group is compared with all others.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").where("text IS NOT NULL")
     keyed = texts.select("text_id", "text").mapInArrow(
         lambda rows: sketch_keys(rows, width, percent), "key long, text_id long"
     )
-    members = stored(
-        keyed.repartition("key").sortWithinPartitions("key", "text_id").mapInArrow(shared_keys, "key long, text_id long")
+    cell = F.shiftright("key", _COMMON_BITS)
+    shared = stored(
+        keyed.repartition(cell).sortWithinPartitions("key", "text_id").mapInArrow(shared_keys, "key long, text_id long")
     )
-    # The number of shared cells, made distinct by bits of the hash, ranks the texts of a cell.
-    # A text with too few of them for any link is out.
-    surplus = F.min(F.col("key").bitwiseAND(F.lit(_SURPLUS_MASK))).alias("surplus")
-    standing = members.groupBy("text_id").agg(F.count(F.lit(1)).alias("n"), surplus).where("n > surplus").select(
+    members = stored(_rare_members(
+        shared.select(cell.alias("key"), "text_id", F.col("key").bitwiseAND(F.lit(_MOST_COMMON)).alias("common"))
+    ))
+    # The number of cells, made distinct by bits of the hash, ranks the texts of a cell.
+    standing = members.groupBy("text_id").agg(F.count(F.lit(1)).alias("n")).select(
         "text_id", (F.shiftleft("n", 24) + F.pmod("text_id", F.lit(1 << 24))).alias("standing")
     )
     # One document stands for each text that has a sketch cell in common with another.
@@ -294,27 +316,28 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         .mapInArrow(lambda rows: gram_sets(rows, width),
                     "text_id long, grams array<long>, n long, " + ", ".join(f"{c} long" for c in _BIT_COLUMNS))
     )
-    members = stored(members.join(standing, "text_id").join(sets.drop("grams").distinct(), "text_id"))
+    members = stored(members.join(standing, "text_id").join(sets.select("text_id", "n").distinct(), "text_id"))
 
     top = members.groupBy("key").agg(F.max("standing").alias("standing"))
     centres = _prefixed(members.join(top, ["key", "standing"], "left_semi"), "a_")
-    near = members.transform(_prefixed, "b_").join(centres, "key").where("a_text_id <> b_text_id").where(_may_link("a_", "b_", percent))
+    near = members.transform(_prefixed, "b_").join(centres, "key").where("a_text_id <> b_text_id").where(_sizes_fit(percent))
     near = near.withColumns({"a_root": F.col("a_text_id"), "b_root": F.col("b_text_id")})
-    roots = connected_components(_linked(_pairs(near, percent), sets, percent))
+    roots = connected_components(_linked(_closest(near), sets, percent))
 
     members = _open_members(members, roots)
     pick = F.xxhash64("key", "text_id")
     picked = members.groupBy("key").agg(F.min(pick).alias("pick"))
     centres = _prefixed(members.withColumn("pick", pick).join(picked, ["key", "pick"], "left_semi"), "a_")
-    near = members.transform(_prefixed, "b_").join(centres, "key").where("a_root <> b_root").where(_may_link("a_", "b_", percent))
-    links = _linked(_pairs(near, percent), sets, percent)
+    near = members.transform(_prefixed, "b_").join(centres, "key").where("a_root <> b_root").where(_sizes_fit(percent))
+    links = _linked(_closest(near), sets, percent)
     if not links.isEmpty():
         roots = _merge_groups(roots, links)
         members = _open_members(members.drop("root", "main"), roots)
 
+    members = stored(members.join(sets.drop("grams", "n").distinct(), "text_id"))
     near = members.where("root <> main").transform(_prefixed, "a_").join(members.transform(_prefixed, "b_"), "key").where(
-        "a_root <> b_root AND (b_root = b_main OR a_text_id < b_text_id)").where(_may_link("a_", "b_", percent))
-    links = _linked(_pairs(near, percent), sets, percent)
+        "a_root <> b_root AND (b_root = b_main OR a_text_id < b_text_id)").where(_sizes_fit(percent) & _bits_fit(percent))
+    links = _linked(_candidates(near), sets, percent)
     if not links.isEmpty():
         roots = _merge_groups(roots, links)
 
