@@ -13,14 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from modelwright.session import reliable_checkpoint
+from modelwright.llm.stored import stored
 from modelwright.sources.tables import read_table
 
 CHAIN = 2
 # Words behind an anchor that its chain speaks for; running text seldom has longer gaps.
 REACH = 8
-# Sets whose sizes differ by more than this factor have next to nothing in common: likeness 0.
-LEAST_SIZE_RATIO = 0.05
 # Documents put in order together by one task, on average.
 ORDERED_TOGETHER = 4000
 
@@ -67,17 +65,10 @@ def spot_signatures(text: Column) -> Column:
 
 
 def likeness(a: str, b: str) -> Column:
-    """Jaccard similarity of two signature sets, 0 to 1; two empty sets are equal.
-
-    The smaller size over the larger bounds the similarity, so sets of very different sizes are
-    not compared at all.
-    """
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+    """Jaccard similarity of two signature sets, 0 to 1; two empty sets are equal."""
+    both = F.size(a) + F.size(b)
     common = F.size(F.array_intersect(a, b))
-    return (
-        F.when(large == 0, F.lit(1.0)).when(small < large * LEAST_SIZE_RATIO, F.lit(0.0))
-        .otherwise(common / (small + large - common))
-    )
+    return F.when(both == 0, F.lit(1.0)).otherwise(common / (both - common))
 
 
 def with_next_document(docs: DataFrame) -> DataFrame:
@@ -97,8 +88,11 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     placed = docs.withColumns({"range": F.coalesce(known, nameless), "tie": F.xxhash64("text")})
 
     first = placed.groupBy("range").agg(F.min(F.struct((-F.col("doc_id")).alias("i"), "tie")).alias("f"))
-    first = first.select(F.col("range").alias("first_range"), (-F.col("f.i")).alias("first_id"), F.col("f.tie").alias("first_tie"))
-    heads = reliable_checkpoint(placed.join(
+    # Stored, this small table has a known size, and the texts need no exchange to be joined with it.
+    first = stored(first.select(
+        F.col("range").alias("first_range"), (-F.col("f.i")).alias("first_id"), F.col("f.tie").alias("first_tie")
+    ))
+    heads = stored(placed.join(
         first, (F.col("range") == F.col("first_range")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
         & (F.col("tie") == F.col("first_tie")), "left_semi",
     ).select("range", "text", "signatures").dropDuplicates(["range"]))
