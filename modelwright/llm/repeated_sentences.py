@@ -32,6 +32,8 @@ RUN_WORDS = 10
 # SEAM_WORDS + LONG_WORDS - 1 = 51 words holds a whole long run.
 SEAM_WORDS = 12
 LONG_WORDS = 40
+# Rows without an id come after all others.
+_NO_ID = (1 << 63) - 1
 
 # A sentence ends with its closing mark and the white space after it, or with its line.
 _SENTENCE = re.compile(r"[^.!?。！？\n]*(?:[.!?]+(?!\s)[^.!?。！？\n]*)*(?:[.!?]+\s|[。！？]+|\n|$)\s*")
@@ -108,32 +110,29 @@ def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text_id, text) rows to a row for each different run of each text."""
     for batch in batches:
-        rows, firsts, lasts, runs, again = [], [], [], [], []
+        rows, runs = [], []
         for i, text in enumerate(batch.column(2)):
-            seen = set()
-            for first, last, run in sentence_runs(text.as_py() or ""):
-                rows.append(i)
-                firsts.append(first)
-                lasts.append(last)
-                runs.append(run)
-                again.append(run in seen)
-                seen.add(run)
+            own = {run for _, _, run in sentence_runs(text.as_py() or "")}
+            rows += [i] * len(own)
+            runs += own
             if len(rows) > 50_000 or i == len(batch) - 1:
-                own = batch.select([0, 1]).take(pa.array(rows, pa.int64()))
-                yield pa.record_batch({
-                    "doc_id": own.column(0), "text_id": own.column(1), "first": pa.array(firsts, pa.int32()),
-                    "last": pa.array(lasts, pa.int32()), "run": pa.array(runs, pa.int64()), "again": pa.array(again, pa.bool_()),
-                })
-                rows, firsts, lasts, runs, again = [], [], [], [], []
+                of = batch.select([0, 1]).take(pa.array(rows, pa.int64()))
+                yield pa.record_batch({"doc_id": of.column(0), "text_id": of.column(1), "run": pa.array(runs, pa.int64())})
+                rows, runs = [], []
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove from each text the runs that are listed with it, and those it already had itself."""
     for batch in batches:
         texts, counts, gone = [], [], []
-        for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            parts = sentences(text or "")
-            drop = {k for r in runs or [] for k in range(r["first"], r["last"] + 1)}
+        for text, owned_earlier in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            parts, seen, drop = sentences(text or ""), set(owned_earlier or []), set()
+            for first, last, run in sentence_runs(text or ""):
+                if run in seen:
+                    drop.update(range(first, last + 1))
+                seen.add(run)
             texts.append(None if text is None else "".join(s for k, s in enumerate(parts) if k not in drop))
             counts.append(len(parts))
             gone.append(len(drop))
@@ -153,10 +152,14 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    runs = stored(docs.mapInArrow(_runs, "doc_id long, text_id long, first int, last int, run long, again boolean"))
-    earliest = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").select("run", "keeper")
-    repeated = runs.join(earliest, "run").where("again OR doc_id > keeper OR (doc_id IS NULL AND keeper IS NOT NULL)")
-    of_doc = repeated.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    runs = stored(docs.mapInArrow(_runs, "doc_id long, text_id long, run long"))
+    # Most runs occur once. The few others are stored, so that their size is known when they are joined.
+    earliest = stored(
+        runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max(F.coalesce("doc_id", F.lit(_NO_ID))).alias("latest"))
+        .where("keeper < latest").select("run", "keeper")
+    )
+    repeated = runs.join(earliest, "run").where("doc_id > keeper OR doc_id IS NULL")
+    of_doc = repeated.groupBy("doc_id", "text_id").agg(F.collect_set("run").alias("runs"))
     of_doc = of_doc.select(F.col("doc_id").alias("id"), F.col("text_id").alias("of_text"), "runs")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_id") == F.col("of_text"))
     return docs.join(of_doc, same, "left").select("doc_id", "text", "runs").mapInArrow(
