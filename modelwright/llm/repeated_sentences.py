@@ -73,10 +73,13 @@ def _layout(text: str):
     return whole, words, hashes, seams, cuts
 
 
-def sentences(text: str) -> list[str]:
-    """Split a text into sentences, and long ones into parts, that together are the text again."""
+def sentences(text: str, layout: tuple | None = None) -> list[str]:
+    """Split a text into sentences, and long ones into parts, that together are the text again.
+
+    ``layout`` is what ``_layout`` returns for the text, if it is at hand.
+    """
     parts = []
-    whole, words, _, _, cuts = _layout(text)
+    whole, words, _, _, cuts = layout or _layout(text)
     for sentence, own, places in zip(whole, words, cuts):
         if len(places) == 1:
             parts.append(sentence)
@@ -86,9 +89,9 @@ def sentences(text: str) -> list[str]:
     return parts
 
 
-def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
+def sentence_runs(text: str, layout: tuple | None = None) -> Iterator[tuple[int, int, int]]:
     """Yield (first part, last part, hash) of each run; case and white space don't count."""
-    _, words, hashes, seams, cuts = _layout(text)
+    _, words, hashes, seams, cuts = layout or _layout(text)
     opens = [0, *accumulate(map(len, cuts))]
     last, total = -1, 0
     for first in range(len(words)):
@@ -128,8 +131,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts, gone = [], [], []
         for text, owned_earlier in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            parts, seen, drop = sentences(text or ""), set(owned_earlier or []), set()
-            for first, last, run in sentence_runs(text or ""):
+            layout = _layout(text or "")
+            parts, seen, drop = sentences(text or "", layout), set(owned_earlier or []), set()
+            for first, last, run in sentence_runs(text or "", layout):
                 if run in seen:
                     drop.update(range(first, last + 1))
                 seen.add(run)
