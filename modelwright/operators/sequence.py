@@ -89,22 +89,55 @@ def running_sum_before(
 
 
 def previous_values(
-    numbered: DataFrame, partition_by: list[str], pos: str, value: str, lags: int
+    df: DataFrame, order: list[Column], partition_by: list[str], value: str, lags: int
 ) -> DataFrame:
-    """Attach ``<value>_lag1`` … ``<value>_lag<lags>``: the value of the row 1 … ``lags``
-    positions earlier in the same group (null before the first row).
+    """Attach ``<value>_lag1`` … ``<value>_lag<lags>``: the value of the row 1 … ``lags`` rows
+    earlier in the same group (null before the first row).
 
-    Each lag is an equi-join on (group, position), which hashes on the position as well, so rows
-    of one large group spread over all partitions instead of one window partition.
+    Every (group, partition) piece of the range-partitioned rows looks back within itself. Only the
+    first rows of a partition can miss rows of their group; these look back over the few rows at
+    the edges of all partitions instead.
     """
-    out = numbered
-    for k in range(1, lags + 1):
-        shifted = numbered.select(
-            *[F.col(g).alias(f"__lag_g{i}") for i, g in enumerate(partition_by)],
-            (F.col(pos) + k).alias("__lag_pos"), F.col(value).alias(f"{value}_lag{k}"),
-        )
-        cond = out[pos] == shifted["__lag_pos"]
-        for i, g in enumerate(partition_by):
-            cond = cond & out[g].eqNullSafe(shifted[f"__lag_g{i}"])
-        out = out.join(shifted, cond, "left").drop("__lag_pos", *[f"__lag_g{i}" for i in range(len(partition_by))])
-    return out
+    pinned = sorted_partitions(df, order, partition_by)
+
+    def look_back(rows: DataFrame, within: Window) -> DataFrame:
+        return rows.select(*df.columns, _IDX, *[F.lag(value, k).over(within).alias(f"{value}_lag{k}") for k in range(1, lags + 1)])
+
+    last = pinned.groupBy(_PID).agg(F.max(_IDX).alias("__seq_last"))
+    edges = pinned.join(F.broadcast(last), _PID).filter((F.col(_IDX) < lags) | (F.col(_IDX) > F.col("__seq_last") - lags))
+    inner = look_back(pinned, Window.partitionBy(*partition_by, _PID).orderBy(_IDX)).filter(F.col(_IDX) >= lags)
+    outer = look_back(edges, Window.partitionBy(*partition_by).orderBy(_PID, _IDX)).filter(F.col(_IDX) < lags)
+    return inner.unionByName(outer).drop(_IDX)
+
+
+def rank_by_value(df: DataFrame, value: str, partition_by: list[str], name: str) -> DataFrame:
+    """Add ``name`` = 1 + rows of the group with a strictly smaller ``value`` (nulls smallest).
+
+    Rows are ranked within their (group, partition) piece of the range-partitioned rows. At most one
+    group of a partition goes on from an earlier one: its ranks move up by the rows before, and
+    its smallest value keeps the rank it had there if the earlier piece ended with it.
+    """
+    pinned = sorted_partitions(df, [F.col(value).asc_nulls_first()], partition_by)
+    piece = [*partition_by, _PID]
+    ranked = pinned.withColumn("__seq_rank", F.rank().over(Window.partitionBy(*piece).orderBy(F.col(value).asc_nulls_first())))
+    pieces = ranked.groupBy(*piece).agg(
+        F.count(F.lit(1)).alias("__seq_n"), F.min(F.struct(F.col(value).alias("v"))).alias("__seq_low"),
+        F.max(F.struct(F.col(value).alias("v"), F.col("__seq_rank").alias("r"))).alias("__seq_high"),
+    )
+    in_order = Window.partitionBy(*partition_by).orderBy(_PID)
+    earlier = pieces.withColumn(
+        "__seq_before", F.sum("__seq_n").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn(
+        "__seq_high_rank", F.min(F.coalesce("__seq_before", F.lit(0)) + F.col("__seq_high.r")).over(
+            Window.partitionBy(*partition_by, "__seq_high.v"))
+    ).withColumn("__seq_tied", F.lag(F.struct(F.col("__seq_high.v").alias("v"), F.col("__seq_high_rank").alias("r"))).over(in_order))
+    # One row for each partition at most, so the broadcast is small whatever the number of groups.
+    continued = F.broadcast(earlier.filter("__seq_before > 0").select(
+        F.col(_PID).alias("__seq_opid"), *[F.col(g).alias(f"__seq_g{i}") for i, g in enumerate(partition_by)],
+        "__seq_before", "__seq_tied"))
+    same = F.col(_PID) == F.col("__seq_opid")
+    for i, g in enumerate(partition_by):
+        same = same & F.col(g).eqNullSafe(F.col(f"__seq_g{i}"))
+    tied = F.col("__seq_tied").isNotNull() & F.col(value).eqNullSafe(F.col("__seq_tied.v"))
+    rank = F.when(tied, F.col("__seq_tied.r")).otherwise(F.coalesce("__seq_before", F.lit(0)) + F.col("__seq_rank"))
+    return ranked.join(continued, same, "left").select(*df.columns, rank.cast("long").alias(name))

@@ -1,8 +1,8 @@
 """Ordered computations within groups that stay fast when one group is huge.
 
 Window functions send every row of a window partition to one task. Here the same results come from
-parts that can be split: exact row numbers from range-partitioned pieces, lags as equi-joins on
-(group, position), and running sums per piece plus the totals of earlier pieces.
+range-partitioned pieces of the groups: row numbers, ranks, earlier values and running sums are found
+per piece, and what earlier pieces of a group hold is added.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwright.operators.sequence import number_rows, previous_values, running_sum_before
+from modelwright.operators.sequence import number_rows, previous_values, rank_by_value, running_sum_before
 
 
 def with_positions(
@@ -24,24 +24,14 @@ def with_lags(
     df: DataFrame, order: list[Column], partition_by: list[str], value: str, lags: int
 ) -> DataFrame:
     """Add ``<value>_lag1`` … ``<value>_lag<lags>``: values of the rows 1 … ``lags`` before."""
-    numbered = number_rows(df, order, partition_by, "__lag_position")
-    return previous_values(numbered, partition_by, "__lag_position", value, lags).drop("__lag_position")
+    return previous_values(df, order, partition_by, value, lags)
 
 
 def with_rank(
     df: DataFrame, value: str, partition_by: list[str], name: str = "rnk"
 ) -> DataFrame:
     """Add ``name`` = 1 + rows of the group with a strictly smaller ``value`` (nulls smallest)."""
-    counts = df.groupBy(*partition_by, value).agg(F.count(F.lit(1)).alias("__rank_n"))
-    smaller = running_sum_before(counts, "__rank_n", [F.col(value).asc_nulls_first()], partition_by, "__rank_before")
-    keys = [*partition_by, value]
-    ranks = smaller.select(*[F.col(k).alias(f"__rank_k{i}") for i, k in enumerate(keys)],
-                           (F.col("__rank_before") + 1).cast("long").alias(name))
-    cond = None
-    for i, k in enumerate(keys):
-        part = df[k].eqNullSafe(ranks[f"__rank_k{i}"])
-        cond = part if cond is None else cond & part
-    return df.join(ranks, cond, "left").drop(*[f"__rank_k{i}" for i in range(len(keys))])
+    return rank_by_value(df, value, partition_by, name)
 
 
 def with_running_total(

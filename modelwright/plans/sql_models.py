@@ -101,7 +101,7 @@ FROM test_table"""
 def sql_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name: rank by value, previous value and running three-row maximum in (id, value) order.
 
-    The columns come from joins that split a large name over tasks instead of window partitions
+    A large name is split over tasks instead of forming one window partition
     (see ``operators.windows``).
     """
     rows = read_table(spark, data_dir, "test_table").select("id", "name", "value")

@@ -1,5 +1,7 @@
 """Row numbering and row alignment: exact, independent of input layout, and skew-safe."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +148,28 @@ def test_running_total_matches_brute_force(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_lags_and_ranks_match_brute_force_in_split_groups(spark, partitions):
+    """Groups larger than a partition, tiny ones, null names, and values tied across partitions."""
+    from modelwright.operators.windows import with_lags, with_rank
+
+    rng = random.Random(5)
+    rows = [(k, rng.choice(["hot"] * 8 + ["a", "b", None]), rng.choice([None, 1, 1, 1, 2, 3])) for k in range(300)]
+    rows += [(k, f"own{k}", k) for k in range(300, 310)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        df = spark.createDataFrame(rows, "id long, name string, value long").repartition(3)
+        lagged = with_lags(df, [F.col("id")], ["name"], "value", 2)
+        got = sorted((tuple(r) for r in with_rank(lagged, "value", ["name"]).collect()), key=lambda r: r[0])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want = []
+    for k, name, value in rows:
+        own = [v for i, n, v in rows if n == name and i < k]
+        low = lambda v: -1 if v is None else v
+        rank = 1 + sum(n == name and low(v) < low(value) for _, n, v in rows)
+        want.append((k, name, value, own[-1] if own else None, own[-2] if len(own) > 1 else None, rank))
+    assert got == want
