@@ -32,9 +32,11 @@ SAMPLE_SHARE = 0.2
 # Counts in the sample from which a phrase is proposed, as a share of what MIN_COUNT would leave there.
 LOWERED = 0.75
 
-# Proposed phrases are known to the tasks as bits of a table of fixed size, whatever their number.
-# Phrases that share a bit with one of them are counted too, which costs time but changes no result.
-_BITS = 1 << 26
+# Proposed phrases are known to the tasks by three bits each in one of the words of a table of fixed size,
+# whatever their number. Other phrases whose bits are all taken are counted too, which costs time but
+# changes no result.
+_TABLE_WORDS = 1 << 20
+_BIT_FIELDS = (20, 26, 32)
 
 _SLICE_BYTES = 1 << 20
 _PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
@@ -86,8 +88,11 @@ def _slices(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[_
 
 
 def _known(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
-    place = keys & np.uint64(_BITS - 1)
-    return (table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+    word = table[(keys & np.uint64(_TABLE_WORDS - 1)).astype(np.int64)]
+    for field in _BIT_FIELDS:
+        bit = word >> ((keys >> np.uint64(field)) & np.uint64(63))
+        taken = bit if field == _BIT_FIELDS[0] else taken & bit
+    return taken & np.uint64(1) == 1
 
 
 def _parts_known(words: _Slice, size: int, table: np.ndarray) -> np.ndarray:
@@ -121,11 +126,11 @@ def _counts(docs: DataFrame, longest: int, table: np.ndarray | None = None, befo
 
 
 def _bit_table(phrases: DataFrame) -> np.ndarray:
-    """One bit for each phrase, gathered as at most _BITS / 64 rows."""
-    place = F.col("phrase").bitwiseAND(_BITS - 1)
-    words = phrases.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, CAST(phrase & 63 AS INT))")).alias("bits")).toArrow()
-    table = np.zeros(_BITS // 64, np.uint64)
+    """The bits of all phrases, gathered as at most _TABLE_WORDS rows."""
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright(phrase, {field}) & 63 AS INT))" for field in _BIT_FIELDS)
+    words = phrases.groupBy(F.col("phrase").bitwiseAND(_TABLE_WORDS - 1).alias("word")).agg(
+        F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    table = np.zeros(_TABLE_WORDS, np.uint64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return table
 
@@ -148,7 +153,6 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = M
     return found
 
 
-
 def _described(docs: DataFrame, longest: int, table: np.ndarray) -> DataFrame:
     """Phrases with a bit in ``table``, other than single words: language, key, text, the keys of the two sides
     of each cut, and the keys of the shorter phrases (two words or more) inside."""
