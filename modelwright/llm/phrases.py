@@ -44,6 +44,10 @@ _BREAKS = _PIECE_ENDS | np.isin(np.arange(256), list(b" \t"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
+# Texts fall into this many shares by their content; a phrase is described only in texts of one share.
+_SHARE_BITS = 7
+_SHARE_STEP = 0x9E3779B97F4A7
+
 # Phrases a task remembers having described, so that it seldom passes one on again from a later slice.
 _REMEMBERED = 1 << 20
 
@@ -59,6 +63,8 @@ class _Slice:
         sums, down = running_hash(raw)
         words = mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
         self.text = np.repeat(np.arange(len(languages)), np.diff(bounds))
+        contents = mix((sums[offsets[1:]] - sums[offsets[:-1]]) * down[offsets[:-1]])
+        self.share = (contents >> np.uint64(64 - _SHARE_BITS)).astype(np.int8)[self.text]
         code = languages[self.text]
         piece = np.cumsum(_PIECE_ENDS[raw])[self.starts] if len(words) else np.zeros(0, np.int64)
         linked = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
@@ -104,25 +110,27 @@ def _parts_known(words: _Slice, size: int, table: np.ndarray) -> np.ndarray:
 
 
 def _counts(docs: DataFrame, longest: int, table: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
-    """(phrase, size, n) of all phrases, or of those with parts in ``table``, and not both in ``before``.
+    """(phrase, size, n, share) of all phrases, or of those with parts in ``table``, and not both in ``before``.
 
+    A phrase occurs in at least one text of its ``share``.
     The phrase without words occurs once with every word of a language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _, _ in _slices(batches, longest):
             for size in range(0 if before is None else 2, longest + 1):
-                keys = words.keys[size]
+                keys, at = words.keys[size], words.places[size]
                 if size > 1 and table is not None:
                     wanted = _parts_known(words, size, table)
                     if before is not None:
                         wanted &= ~_parts_known(words, size, before)
-                    keys = keys[wanted]
-                found, n = np.unique(keys, return_counts=True)
+                    keys, at = keys[wanted], at[wanted]
+                found, first, n = np.unique(keys, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(np.full(len(found), size, np.int8)), pa.array(n)],
-                    ["phrase", "size", "n"])
+                    [pa.array(found.view(np.int64)), pa.array(np.full(len(found), size, np.int8)), pa.array(n),
+                     pa.array(words.share[at[first]])], ["phrase", "size", "n", "share"])
 
-    return docs.mapInArrow(count, "phrase long, size byte, n long").groupBy("phrase", "size").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "phrase long, size byte, n long, share byte").groupBy("phrase", "size").agg(
+        F.sum("n").alias("n"), F.min("share").alias("share"))
 
 
 def _bit_table(phrases: DataFrame) -> np.ndarray:
@@ -136,7 +144,7 @@ def _bit_table(phrases: DataFrame) -> np.ndarray:
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
-    """(phrase, size, n): all phrases of up to ``longest`` words that occur ``min_count`` times in their
+    """(phrase, size, n, share): all phrases of up to ``longest`` words that occur ``min_count`` times in their
     language, by key, and for each language the phrase of size 0, which counts its words."""
     proposed = max(2, int(SAMPLE_SHARE * min_count * LOWERED))
     table = _bit_table(_counts(docs.sample(SAMPLE_SHARE, 7), longest - 1).filter(F.col("n") >= proposed))
@@ -154,7 +162,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = M
 
 
 def _described(docs: DataFrame, longest: int, table: np.ndarray) -> DataFrame:
-    """Phrases with a bit in ``table``, other than single words: language, key, text, the keys of the two sides
+    """Phrases other than single words that ``table`` has with their share: language, key, text, the keys of the two sides
     of each cut, and the keys of the shorter phrases (two words or more) inside."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         described = np.zeros(_REMEMBERED, np.uint64)
@@ -162,11 +170,13 @@ def _described(docs: DataFrame, longest: int, table: np.ndarray) -> DataFrame:
             data = _LOWER[raw].tobytes()
             starts, ends = words.starts.tolist(), words.ends.tolist()
             for size in (0, *range(2, longest + 1)):
-                found, first = np.unique(words.keys[size], return_index=True)
+                own = words.share[words.places[size]].astype(np.uint64) * np.uint64(_SHARE_STEP)
+                listed = np.flatnonzero(_known(words.keys[size] ^ own, table))
+                found, first = np.unique(words.keys[size][listed], return_index=True)
                 slot = (found >> np.uint64(40)).astype(np.int64) & (_REMEMBERED - 1)
-                known = _known(found, table) & (described[slot] != found)
-                described[slot[known]] = found[known]
-                at = words.places[size][first[known]]
+                new = described[slot] != found
+                described[slot[new]] = found[new]
+                at = words.places[size][listed[first[new]]]
 
                 def keys(parts: list[tuple[int, int]]) -> pa.Array:
                     """Per phrase, the keys of its parts (first word, number of words)."""
@@ -176,7 +186,7 @@ def _described(docs: DataFrame, longest: int, table: np.ndarray) -> DataFrame:
 
                 yield pa.RecordBatch.from_arrays([
                     pa.array([langs[k] for k in words.text[at].tolist()], pa.string()),
-                    pa.array(found[known].view(np.int64)),
+                    pa.array(found[new].view(np.int64)),
                     pa.array([b" ".join([data[starts[k]: ends[k]] for k in range(i, i + size)]) for i in at.tolist()],
                              pa.binary()).cast(pa.string()),
                     keys([(0, k) for k in range(1, size)]), keys([(k, size - k) for k in range(1, size)]),
@@ -202,7 +212,8 @@ def collocations(docs: DataFrame, most: int = 2000, longest: int = LONGEST, min_
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     counts = frequent_phrases(docs, longest, min_count)
     named = counts.filter("size <> 1")
-    known = stored(_described(docs, longest, _bit_table(named)).join(named, "phrase"))
+    marked = named.select(F.col("phrase").bitwiseXOR(F.col("share") * F.lit(_SHARE_STEP)).alias("phrase"))
+    known = stored(_described(docs, longest, _bit_table(marked)).join(named.drop("share"), "phrase"))
     totals = known.filter("size = 0").select("lang", F.col("n").alias("words"))
     known = known.filter("size > 1")
 
