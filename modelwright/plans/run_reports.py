@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from modelwright.functions.text import clean_lower
 from modelwright.operators import graph
 from modelwright.operators.daily_sketches import distinct_in_ranges, update_daily_sketches
+from modelwright.operators.intervals import within_intervals
 from modelwright.operators.windows import with_lags, with_positions, with_running_total
 from modelwright.plans.manifest_reports import resolve_model_settings
 from modelwright.session import reliable_checkpoint, state_folder
@@ -392,6 +393,34 @@ FROM stale s JOIN ok m ON m.node_id = s.src JOIN model_nodes n ON n.node_id = s.
 GROUP BY s.src, n.unique_id, m.started_at"""
 
 
+def tables_replaced_while_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs during which another run replaced a model that they read from, so that they may have mixed old
+    and new data: one row for each such pair, and when the model was replaced."""
+    finished = runs(spark, data_dir).filter("completed_at IS NOT NULL")
+    edges = graph.model_edges(read_table(spark, data_dir, "model_nodes").select("node_id", "unique_id", "depends_on"))
+    readers = finished.filter(~F.col("status").eqNullSafe("skipped")).join(
+        edges.withColumnsRenamed({"src": "node_id", "dst": "writer_node_id"}), "node_id"
+    ).select("run_id", "node_id", "started_at", "completed_at", "writer_node_id")
+    writers = finished.filter("status = 'success'").select(
+        F.col("run_id").alias("writer_run_id"), F.col("node_id").alias("writer_node_id"), F.col("completed_at").alias("replaced_at"))
+    return within_intervals(writers, "replaced_at", readers, "started_at", "completed_at", ["writer_node_id"]).filter(
+        "replaced_at > started_at AND replaced_at < completed_at").select(
+        "run_id", "node_id", "writer_run_id", "writer_node_id", "replaced_at")
+
+
+TABLES_REPLACED_WHILE_READ_SQL = """
+WITH finished AS (
+  SELECT DISTINCT run_id, node_id, started_at, completed_at, lower(trim(status)) AS status
+  FROM model_runs WHERE completed_at IS NOT NULL),
+edges AS (
+  SELECT DISTINCT n.node_id AS reader, m.node_id AS writer
+  FROM (SELECT node_id, unnest(depends_on) AS entry FROM model_nodes) n JOIN model_nodes m ON m.unique_id = n.entry)
+SELECT r.run_id, r.node_id, w.run_id AS writer_run_id, w.node_id AS writer_node_id, w.completed_at AS replaced_at
+FROM finished r JOIN edges e ON e.reader = r.node_id JOIN finished w ON w.node_id = e.writer
+WHERE r.status IS DISTINCT FROM 'skipped' AND w.status = 'success'
+  AND w.completed_at > r.started_at AND w.completed_at < r.completed_at"""
+
+
 def invocation_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per build invocation: runs that executed, the largest number of them running at the same
     time, and the first instant that peak is reached; a measure of how many worker threads the

@@ -41,6 +41,8 @@ PAIRS = {
     "invocation_summary": (run_reports.invocation_summary, run_reports.INVOCATION_SUMMARY_SQL),
     "late_arriving_runs": (run_reports.late_arriving_runs, run_reports.LATE_ARRIVING_RUNS_SQL),
     "stale_models": (run_reports.stale_models, run_reports.STALE_MODELS_SQL),
+    "tables_replaced_while_read": (run_reports.tables_replaced_while_read,
+                                   run_reports.TABLES_REPLACED_WHILE_READ_SQL),
     "disabled_model_runs": (run_reports.disabled_model_runs, run_reports.DISABLED_MODEL_RUNS_SQL),
     "timeout_overruns": (run_reports.timeout_overruns, run_reports.TIMEOUT_OVERRUNS_SQL),
     "tag_failure_rates": (run_reports.tag_failure_rates, run_reports.TAG_FAILURE_RATES_SQL),
