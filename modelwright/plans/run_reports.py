@@ -103,6 +103,31 @@ SELECT CAST(started_at AS DATE) AS run_date, count(*) AS runs, count(*) FILTER (
 FROM runs GROUP BY 1"""
 
 
+def refresh_run_days(records: DataFrame, delivered: DataFrame, path: str) -> None:
+    """Bring the daily run totals stored under ``path`` up to date after a delivery of late and new records.
+
+    ``records`` holds all run records so far, ``delivered`` those that just came; both have the columns of
+    ``model_runs`` and ``delivery``, which tells a record's delivery. Only the days of delivered records are
+    computed and written again, each in a folder of its own, so a delivery that is processed twice
+    changes nothing. Records without a start belong to no day.
+    """
+    day = F.col("started_at").cast("date")
+    days = delivered.select(day.alias("run_date")).distinct()
+    totals = records.dropDuplicates(["run_id"]).withColumn("run_date", day).join(days, "run_date", "left_semi").groupBy(
+        "run_date").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(clean_lower(F.col("status")) == "error").alias("failed"),
+        F.sum(F.col("rows_written").cast("decimal(38,0)")).alias("rows_written"),
+        F.size(F.collect_set("delivery")).alias("deliveries"))
+    totals.repartition("run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "run_date").parquet(path)
+
+
+def stored_run_days(spark: SparkSession, path: str) -> DataFrame:
+    """The daily run totals stored under ``path``."""
+    columns = "runs long, failed long, rows_written decimal(38,0), deliveries int, run_date date"
+    return spark.read.schema(columns).parquet(path).select("run_date", "runs", "failed", "rows_written", "deliveries")
+
+
 def slowest_models_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k models with the longest mean successful run time (ties by node id)."""
     # Whole microseconds add up exactly, so equal means compare as equal.
