@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -164,6 +165,16 @@ def test_no_task_sorts_all_surroundings_of_a_common_passage(spark, monkeypatch):
     assert {bytes(r.kept): r.n_removed for r in found} == _without_earlier_strings(rows)
 
 
+def test_near_copies_leave_small_files_between_the_steps(spark):
+    texts = [_text(900 + k, 8_000) for k in range(12)]
+    texts += [" changed ".join([t[:20_000], t[20_000:]]) for t in texts]
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.rglob("*.parquet"))
+    found = repeated_substrings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    assert len(found) == 12 and all(len(r.kept) < 100 for r in found)
+    assert sum(f.stat().st_size for f in set(folder.rglob("*.parquet")) - before) < sum(map(len, texts)) / 4
+
+
 def test_suffixes_come_in_order():
     text = np.random.default_rng(1).integers(97, 99, 500).astype(np.uint8)
     raw = text.tobytes()
