@@ -2,7 +2,8 @@
 
 A word is spelled with a space before it and cut into pieces of a given vocabulary in every possible
 way. Its probability is the sum over all cuts of the product of the pieces' probabilities, found by a
-forward recursion in log space. All words of a batch advance together, one character per step.
+forward recursion. All words of a batch advance together, one character per step. Probabilities are
+added as they are; only words so long that their probability could vanish take logarithms.
 """
 
 from __future__ import annotations
@@ -12,11 +13,15 @@ import re
 
 import numpy as np
 
-from modelwright.llm.word_arrays import running_hash
+from modelwright.llm.word_arrays import byte_powers, running_hash
 
 # Longer pieces of a vocabulary are left out; they are rare, and every step costs one look per length.
 LONGEST_PIECE = 12
 WORDS_TOGETHER = 50_000
+# Short words advance in smaller batches, which stay in the processor's cache.
+SHORT_WORDS_TOGETHER = 8_000
+# Natural log of the smallest probability that is still exact as a plain number.
+_LEAST_LOG = -700.0
 _TABLE_BITS = 17
 _FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 _SHIFT = np.uint64(64 - _TABLE_BITS)
@@ -71,12 +76,61 @@ class PieceLattice:
         """Natural log probability of each word; with ``weights``, also the expected piece counts."""
         out, pieces = np.zeros(len(starts)), np.zeros(len(self.log_p))
         order = np.argsort(starts - ends, kind="stable")
-        for k in range(0, len(order), WORDS_TOGETHER):
-            these = order[k: k + WORDS_TOGETHER]
-            own = None if weights is None else weights[these]
-            out[these] = self._spell(raw, starts[these], ends[these], own, pieces)
+        # No way to cut a word has more pieces than the word has characters.
+        long = int(np.count_nonzero((ends - starts + 1) * self.log_p[:-1].min() < _LEAST_LOG))
+        for words, together, spell in (
+            (order[:long], WORDS_TOGETHER, self._spell), (order[long:], SHORT_WORDS_TOGETHER, self._spell_short)
+        ):
+            for k in range(0, len(words), together):
+                these = words[k: k + together]
+                own = None if weights is None else weights[these]
+                out[these] = spell(raw, starts[these], ends[these], own, pieces)
         return out, pieces[:-1]
 
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the keys that are pieces, and these pieces."""
+        places, ids = [], []
+        for side, factor in enumerate(_FACTORS):
+            slots = keys * factor >> _SHIFT
+            at = np.flatnonzero(self.keys[side][slots] == keys)
+            places.append(at)
+            ids.append(self.ids[side][slots[at]])
+        return np.concatenate(places), np.concatenate(ids)
+
+    def _spell_short(self, raw, starts, ends, weights, pieces):
+        """The same as ``_spell``, with plain probabilities; row j of each array is before character j of all words."""
+        sizes = ends - starts + 1
+        most, p = int(sizes[0]), np.exp(self.log_p)
+        codes, up, down = byte_powers(most)
+        sums = np.zeros((most + 1, len(sizes)), np.uint64)
+        sums[1] = codes[32]
+        ahead = np.zeros((most + 1, len(sizes)))
+        ahead[0] = 1
+        active = np.searchsorted(-sizes, -np.arange(most + 1), side="right")
+        arcs = []
+        for j in range(1, most + 1):
+            n = active[j]
+            if j > 1:
+                sums[j, :n] = sums[j - 1, :n] + codes[raw[starts[:n] + j - 2]] * up[j - 1]
+            for size in range(1, min(j, LONGEST_PIECE) + 1):
+                at, ids = self._find((sums[j, :n] - sums[j - size, :n]) * down[j - size])
+                if len(at):
+                    ahead[j, at] += ahead[j - size, at] * p[ids]
+                    arcs.append((j, size, at, ids))
+        word = np.arange(len(sizes))
+        total = ahead[sizes, word]
+        if weights is not None:
+            back = np.zeros_like(ahead)
+            back[sizes, word] = 1
+            shares = []
+            for j, size, at, ids in reversed(arcs):
+                rest = p[ids] * back[j, at]
+                back[j - size, at] += rest
+                shares.append(ahead[j - size, at] * rest / total[at] * weights[at])
+            found = np.concatenate([ids for *_, ids in reversed(arcs)])
+            pieces += np.bincount(found, np.concatenate(shares), minlength=len(pieces))
+        return np.log(total)
+
     def _spell(self, raw, starts, ends, weights, pieces):
         """The same for words in descending order of length; adds to ``pieces``."""
         sizes = ends - starts + 1

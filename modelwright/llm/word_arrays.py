@@ -52,6 +52,11 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
+def byte_powers(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``running_hash`` is made of: the number of each byte, and ``n`` powers up and down."""
+    return _BYTE_CODES, *_powers_up_to(n)
+
+
 def text_slices(
     texts: pa.Array, slice_bytes: int = SLICE_BYTES, most_texts: int | None = None
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from modelwright.llm import repeated_substrings as substrings
+from modelwright.llm import subword_lattice
 from modelwright.llm.balanced_shards import balanced_shards, difference, text_bytes, text_group
 from modelwright.llm.benchmark_overlap import benchmark_overlap
 from modelwright.llm.compression_quality import fit_quality, quality_score
@@ -175,6 +176,27 @@ def test_near_copies_leave_small_files_between_the_steps(spark):
     assert sum(f.stat().st_size for f in set(folder.rglob("*.parquet")) - before) < sum(map(len, texts)) / 4
 
 
+def test_only_very_long_words_are_spelled_with_logarithms(monkeypatch):
+    pieces = [b" a", b"ab", b"aba", *(bytes([b]) for b in b" ab")]
+    log_p = np.log(np.arange(1, 7) / 21)
+
+    def spelled(word):
+        ways = [1.0]
+        for e in range(1, len(word) + 1):
+            ways.append(sum(ways[e - len(p)] * np.exp(w) for p, w in zip(pieces, log_p) if word[:e].endswith(p)))
+        return np.log(ways[-1])
+
+    words = [b"a", b"abab", b"b", b"ababa" * 8, b"ab" * 150]
+    ends = np.cumsum([len(w) for w in words])
+    starts, raw = ends - [len(w) for w in words], np.frombuffer(b"".join(words), np.uint8)
+    lattice = subword_lattice.PieceLattice(pieces, log_p)
+    found, counts = lattice.words(raw, starts, ends, np.ones(5))
+    assert found == pytest.approx([spelled(b" " + w) for w in words])
+    assert sum(c * len(p) for c, p in zip(counts, pieces)) == pytest.approx(len(raw) + 5)
+    monkeypatch.setattr(subword_lattice, "_log_sum", None)
+    assert lattice.words(raw, starts[:4], ends[:4], np.ones(4))[0] == pytest.approx(found[:4])
+
+
 def test_suffixes_come_in_order():
     text = np.random.default_rng(1).integers(97, 99, 500).astype(np.uint8)
     raw = text.tobytes()
