op8_repeated_sentences: split a text again only if something in it repeats

Symptom: Removing repeated passages took 1012 CPU seconds per GB of text, 787 of them in Python.
Evidence: Every text was split into sentences and hashed twice, once to find its runs and once to cut it, and each run was joined and hashed as a string of its own.
Fix: The first pass now keeps each text's number of parts and whether it repeats itself, so the second one cuts only texts with a repeated run and passes the others on; runs are hashed together, as arrays of word hashes.
Effect: at 0.6 GB of input CPU 577 -> 479 s, shuffle 1.96 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4937 -> 3434 s, shuffle 20.40 -> 20.67 GB, spill 8.58 -> 8.58 GB, read 17.66 -> 17.68 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 347 -> 284 s, shuffle 0.38 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,18 +12,16 @@ phrases may repeat freely.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwright.llm.stored import stored
-from modelwright.llm.word_arrays import mix, word_hashes, word_runs
+from modelwright.llm.word_arrays import mix, word_hashes, word_spans
 from modelwright.sources.tables import read_table
 
 RUN_SENTENCES = 2
@@ -32,12 +30,16 @@ RUN_WORDS = 10
 # SEAM_WORDS + LONG_WORDS - 1 = 51 words holds a whole long run.
 SEAM_WORDS = 12
 LONG_WORDS = 40
+# Of each text: its parts, whether it has a run twice, and its different runs.
+_RUNS = "n_sentences long, repeats_itself boolean, runs array<long>"
 # Rows without an id come after all others.
 _NO_ID = (1 << 63) - 1
 
 # A sentence ends with its closing mark and the white space after it, or with its line.
 _SENTENCE = re.compile(r"[^.!?。！？\n]*(?:[.!?]+(?!\s)[^.!?。！？\n]*)*(?:[.!?]+\s|[。！？]+|\n|$)\s*")
 _WORD = re.compile(r"\s*\S+\s*")
+# White space that word hashes don't take for it.
+_OTHER_SPACE = re.compile(r"[^\S \t\n\v\f\r]")
 
 
 def _seams(words: np.ndarray) -> np.ndarray:
@@ -56,21 +58,17 @@ def _seams(words: np.ndarray) -> np.ndarray:
 
 
 def _layout(text: str):
-    """Sentences of a text, their words, hashes of all words, seams, and where each sentence is cut.
+    """Hashes of all words of a text, words before each sentence (plus the end), seams, and cuts.
 
-    Cuts are the places, among all words, at which the parts of a sentence start.
+    Cuts are the seams at which long sentences are cut into parts, given like seams as places of words.
     """
-    whole = [s for s in _SENTENCE.findall(text) if s]
-    words = [s.lower().split() for s in whole]
-    raw = np.frombuffer(" ".join(chain.from_iterable(words)).encode(), np.uint8)
-    hashes, _ = word_hashes(raw, np.array([0, len(raw)]))
+    text = _OTHER_SPACE.sub(" ", text.lower())
+    ends = np.cumsum([0, *(len(s.encode()) for s in _SENTENCE.findall(text) if s)])
+    hashes, bounds = word_hashes(np.frombuffer(text.encode(), np.uint8), ends)
     seams = _seams(hashes)
-    places, cuts, at = seams.tolist(), [], 0
-    for own in words:
-        end = at + len(own)
-        cuts.append([at, *places[bisect_right(places, at): bisect_left(places, end)]] if len(own) > SEAM_WORDS else [at])
-        at = end
-    return whole, words, hashes, seams, cuts
+    sentence = np.searchsorted(bounds, seams, side="right") - 1
+    cuts = seams[(np.diff(bounds)[sentence] > SEAM_WORDS) & (seams > bounds[sentence])]
+    return hashes, bounds, seams, cuts
 
 
 def sentences(text: str, layout: tuple | None = None) -> list[str]:
@@ -79,69 +77,83 @@ def sentences(text: str, layout: tuple | None = None) -> list[str]:
     ``layout`` is what ``_layout`` returns for the text, if it is at hand.
     """
     parts = []
-    whole, words, _, _, cuts = layout or _layout(text)
-    for sentence, own, places in zip(whole, words, cuts):
-        if len(places) == 1:
+    _, bounds, _, cuts = layout or _layout(text)
+    own_cuts = np.searchsorted(cuts, bounds).tolist()
+    bounds, cuts = bounds.tolist(), cuts.tolist()
+    for k, sentence in enumerate(s for s in _SENTENCE.findall(text) if s):
+        if own_cuts[k] == own_cuts[k + 1]:
             parts.append(sentence)
         else:
-            pieces, at = _WORD.findall(sentence), places[0]
-            parts += ["".join(pieces[a - at: b - at]) for a, b in zip(places, [*places[1:], at + len(own)])]
+            pieces, at = _WORD.findall(sentence), bounds[k]
+            places = [at, *cuts[own_cuts[k]: own_cuts[k + 1]], bounds[k + 1]]
+            parts += ["".join(pieces[a - at: b - at]) for a, b in pairwise(places)]
     return parts
 
 
 def sentence_runs(text: str, layout: tuple | None = None) -> Iterator[tuple[int, int, int]]:
     """Yield (first part, last part, hash) of each run; case and white space don't count."""
-    _, words, hashes, seams, cuts = layout or _layout(text)
-    opens = [0, *accumulate(map(len, cuts))]
-    last, total = -1, 0
-    for first in range(len(words)):
-        while last + 1 < len(words) and (last - first + 1 < RUN_SENTENCES or total < RUN_WORDS):
-            last += 1
-            total += len(words[last])
-        if last - first + 1 < RUN_SENTENCES or total < RUN_WORDS:
-            break
-        if words[first]:
-            run = "\n".join(" ".join(w) for w in words[first: last + 1])
-            yield opens[first], opens[last + 1] - 1, xxhash.xxh64_intdigest(run.encode()) - (1 << 63)
-        total -= len(words[first])
+    hashes, bounds, seams, cuts = layout or _layout(text)
+    # The run from each sentence on ends before the first sentence at which it is long enough.
+    first = np.flatnonzero(np.diff(bounds))
+    end = np.maximum(np.searchsorted(bounds, bounds[first] + RUN_WORDS), first + RUN_SENTENCES)
+    first, end = first[end < len(bounds)], end[end < len(bounds)]
+    if len(first):
+        # Where sentences end is part of a run: their last words get hashes of their own.
+        closed, closing = hashes.copy(), bounds[1:][np.diff(bounds) > 0] - 1
+        closed[closing] = mix(~closed[closing])
+        opens = np.arange(len(bounds)) + np.searchsorted(cuts, bounds)
+        runs = word_spans(closed, bounds[first], bounds[end]).view(np.int64)
+        yield from zip(opens[first].tolist(), (opens[end] - 1).tolist(), runs.tolist())
     seams = seams[seams + LONG_WORDS <= len(hashes)]
     if len(seams):
         # A long run stands for the parts that lie wholly inside it.
-        starts = np.array([*chain.from_iterable(cuts), len(hashes)])
+        starts = np.sort(np.concatenate((bounds, cuts)))
         inside = np.searchsorted(starts, seams), np.searchsorted(starts, seams + LONG_WORDS, side="right") - 2
-        yield from zip(*(x.tolist() for x in (*inside, word_runs(hashes, LONG_WORDS)[seams].view(np.int64))))
+        yield from zip(*(x.tolist() for x in (*inside, word_spans(hashes, seams, seams + LONG_WORDS).view(np.int64))))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text_id, text) rows to a row for each different run of each text."""
+    """Add to (doc_id, text_id, text) rows, in place of the text, what ``_RUNS`` lists."""
     for batch in batches:
-        rows, runs = [], []
+        since, counts, repeats, runs, ends = 0, [], [], [], [0]
         for i, text in enumerate(batch.column(2)):
-            own = {run for _, _, run in sentence_runs(text.as_py() or "")}
-            rows += [i] * len(own)
+            text = text.as_py() or ""
+            layout = _layout(text)
+            found = [run for _, _, run in sentence_runs(text, layout)]
+            own = set(found)
+            counts.append(len(layout[1]) - 1 + len(layout[3]))
+            repeats.append(len(own) < len(found))
             runs += own
-            if len(rows) > 50_000 or i == len(batch) - 1:
-                of = batch.select([0, 1]).take(pa.array(rows, pa.int64()))
-                yield pa.record_batch({"doc_id": of.column(0), "text_id": of.column(1), "run": pa.array(runs, pa.int64())})
-                rows, runs = [], []
+            ends.append(len(runs))
+            if len(runs) > 50_000 or i == len(batch) - 1:
+                of = batch.slice(since, i + 1 - since)
+                yield pa.record_batch({
+                    "doc_id": of.column(0), "text_id": of.column(1), "n_sentences": pa.array(counts, pa.int64()),
+                    "repeats_itself": pa.array(repeats, pa.bool_()),
+                    "runs": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(runs, pa.int64())),
+                })
+                since, counts, repeats, runs, ends = i + 1, [], [], [], [0]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove from each text the runs that are listed with it, and those it already had itself."""
+    """Remove from each text the runs that are listed with it, and those it already had itself.
+
+    Texts with neither stay as they are and aren't split again.
+    """
     for batch in batches:
-        texts, counts, gone = [], [], []
-        for text, owned_earlier in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            layout = _layout(text or "")
-            parts, seen, drop = sentences(text or "", layout), set(owned_earlier or []), set()
-            for first, last, run in sentence_runs(text or "", layout):
-                if run in seen:
-                    drop.update(range(first, last + 1))
-                seen.add(run)
-            texts.append(None if text is None else "".join(s for k, s in enumerate(parts) if k not in drop))
-            counts.append(len(parts))
+        texts, counts, gone = batch.column(1).to_pylist(), batch.column(2), []
+        for i, (text, repeats_itself, owned_earlier) in enumerate(zip(texts, *(c.to_pylist() for c in batch.columns[3:]))):
+            drop = set()
+            if repeats_itself or owned_earlier:
+                layout, seen = _layout(text), set(owned_earlier)
+                for first, last, run in sentence_runs(text, layout):
+                    if run in seen:
+                        drop.update(range(first, last + 1))
+                    seen.add(run)
+                texts[i] = "".join(s for k, s in enumerate(sentences(text, layout)) if k not in drop)
             gone.append(len(drop))
         yield pa.record_batch({
-            "doc_id": batch.column(0), "text": pa.array(texts, pa.string()), "n_sentences": pa.array(counts, pa.int64()),
+            "doc_id": batch.column(0), "text": pa.array(texts, pa.string()), "n_sentences": counts,
             "n_removed": pa.array(gone, pa.int64()),
         })
 
@@ -156,17 +168,19 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    runs = stored(docs.mapInArrow(_runs, "doc_id long, text_id long, run long"))
+    texts = stored(docs.mapInArrow(_runs, f"doc_id long, text_id long, {_RUNS}"))
+    runs = texts.select("doc_id", "text_id", F.explode("runs").alias("run"))
     # Most runs occur once. The few others are stored, so that their size is known when they are joined.
     earliest = stored(
         runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max(F.coalesce("doc_id", F.lit(_NO_ID))).alias("latest"))
         .where("keeper < latest").select("run", "keeper")
     )
-    repeated = runs.join(earliest, "run").where("doc_id > keeper OR doc_id IS NULL")
-    of_doc = repeated.groupBy("doc_id", "text_id").agg(F.collect_set("run").alias("runs"))
-    of_doc = of_doc.select(F.col("doc_id").alias("id"), F.col("text_id").alias("of_text"), "runs")
+    repeated = runs.join(earliest, "run").where("doc_id > keeper OR doc_id IS NULL").select("doc_id", "text_id", "run")
+    of_doc = repeated.unionByName(texts.drop("runs"), allowMissingColumns=True).groupBy("doc_id", "text_id").agg(
+        F.max("n_sentences").alias("n_sentences"), F.max("repeats_itself").alias("repeats_itself"), F.collect_set("run").alias("runs"))
+    of_doc = of_doc.withColumnsRenamed({"doc_id": "id", "text_id": "of_text"})
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_id") == F.col("of_text"))
-    return docs.join(of_doc, same, "left").select("doc_id", "text", "runs").mapInArrow(
+    return docs.join(of_doc, same, "left").select("doc_id", "text", "n_sentences", "repeats_itself", "runs").mapInArrow(
         _cut, "doc_id long, text string, n_sentences long, n_removed long"
     )
 

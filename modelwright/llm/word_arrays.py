@@ -116,6 +116,13 @@ def word_runs(words: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * down[: len(words) - width + 1])
 
 
+def word_spans(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the words from each start to its end, which is not part of it."""
+    up, down = _powers_up_to(len(words) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * up[:-1])))
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 

@@ -6,10 +6,12 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from modelwright.llm import repeated_sentences as passages
 from modelwright.llm import repeated_substrings as substrings
 from modelwright.llm import subword_lattice
 from modelwright.llm.balanced_shards import balanced_shards, difference, text_bytes, text_group
@@ -220,6 +222,31 @@ def test_repeated_passages_stay_once(docs, empty, rows):
     assert without_repeated_passages(empty).count() == 0
 
 
+def test_only_texts_with_repeats_are_split_again(monkeypatch):
+    own = _text(300, 27)
+    texts, ids = [_text(301), own + own, None, "", _text(302)], [1, 1, None, 4, None]
+    found = pa.Table.from_batches(passages._runs([pa.record_batch({"doc_id": ids, "text_id": [*range(5)], "text": texts})])).to_pydict()
+    split, layout = [], passages._layout
+    monkeypatch.setattr(passages, "_layout", lambda text: split.append(text) or layout(text))
+    repeated = [[], [], [], [], found["runs"][4]]
+    rows = pa.record_batch({"doc_id": ids, "text": texts, "n_sentences": found["n_sentences"],
+                            "repeats_itself": found["repeats_itself"], "runs": repeated})
+    cut = pa.Table.from_batches(passages._cut([rows])).to_pydict()
+    assert split == [own + own, texts[4]]
+    assert cut["doc_id"] == ids and cut["text"] == [texts[0], own, None, "", ""]
+    assert cut["n_sentences"] == [len(sentences(t or "")) for t in texts]
+    assert cut["n_removed"] == [0, len(sentences(own)), 0, 0, len(sentences(texts[4]))]
+
+
+def test_white_space_and_case_do_not_count_in_passages():
+    # Made-up text with white space and marks of several scripts.
+    plain = "ein satz mit οδος drin. noch ein satz, der folgt. 你好 世界。再见 了。und ein letzter satz\n"
+    odd = "Ein\u2003satz \x1cmit  ΟΔΟΣ\xa0drin.\u3000NOCH ein\tsatz, der\x85folgt. 你好\u2009世界。再见 了。 Und ein letzter satz\n"
+    assert [*sentence_runs(plain)] == [*sentence_runs(odd)] != []
+    assert "".join(sentences(odd)) == odd and len(sentences(odd)) == 5
+    assert not {r for _, _, r in sentence_runs(plain)} & {r for _, _, r in sentence_runs(plain.replace(". ", ", "))}
+
+
 def test_long_passages_go_wherever_their_sentences_end(spark):
     shared = _words(500, 60)
     passages = [shared, [*shared[:30], shared[30] + ".", *shared[31:]]]
