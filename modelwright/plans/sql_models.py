@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwright.operators.windows import with_lags, with_rank
+from modelwright.operators.windows import by_group_size, with_lags, with_rank
 from modelwright.sources.tables import read_table
 
 
@@ -106,9 +106,12 @@ def sql_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, "test_table").select("id", "name", "value")
     order = [F.col("id"), F.col("value").asc_nulls_first()]
-    lagged = with_lags(rows, order, ["name"], "value", 2)
-    ranked = with_rank(lagged, "value", ["name"], "rnk")
-    return ranked.select(
+
+    def ranked(part: DataFrame, split: bool) -> DataFrame:
+        return with_rank(with_lags(part, order, ["name"], "value", 2, split=split), "value", ["name"], "rnk", split=split)
+
+    whole, large = by_group_size(rows, ["name"])
+    return ranked(whole, split=False).unionByName(ranked(large, split=True)).select(
         "id", "name", "rnk", F.col("value_lag1").alias("prev"),
         F.greatest("value", "value_lag1", "value_lag2").alias("peak"),
     )

@@ -150,8 +150,8 @@ def test_running_total_matches_brute_force(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-@pytest.mark.parametrize("partitions", ["1", "7"])
-def test_lags_and_ranks_match_brute_force_in_split_groups(spark, partitions):
+@pytest.mark.parametrize(("partitions", "split"), [("1", True), ("7", True), ("7", False)])
+def test_lags_and_ranks_match_brute_force_in_split_groups(spark, partitions, split):
     """Groups larger than a partition, tiny ones, null names, and values tied across partitions."""
     from modelwright.operators.windows import with_lags, with_rank
 
@@ -162,8 +162,8 @@ def test_lags_and_ranks_match_brute_force_in_split_groups(spark, partitions):
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
         df = spark.createDataFrame(rows, "id long, name string, value long").repartition(3)
-        lagged = with_lags(df, [F.col("id")], ["name"], "value", 2)
-        got = sorted((tuple(r) for r in with_rank(lagged, "value", ["name"]).collect()), key=lambda r: r[0])
+        lagged = with_lags(df, [F.col("id")], ["name"], "value", 2, split=split)
+        got = sorted((tuple(r) for r in with_rank(lagged, "value", ["name"], split=split).collect()), key=lambda r: r[0])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     want = []
@@ -173,3 +173,18 @@ def test_lags_and_ranks_match_brute_force_in_split_groups(spark, partitions):
         rank = 1 + sum(n == name and low(v) < low(value) for _, n, v in rows)
         want.append((k, name, value, own[-1] if own else None, own[-2] if len(own) > 1 else None, rank))
     assert got == want
+
+
+def test_only_groups_beyond_an_even_share_are_split(spark):
+    from modelwright.operators.windows import by_group_size
+
+    # Made-up rows: a large named group, a large group without a name, and one at exactly an even share.
+    rows = [(k, "hot" if k < 40 else None if k < 70 else "even" if k < 80 else f"own{k % 7}") for k in range(100)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        whole, large = by_group_size(spark.createDataFrame(rows, "id long, name string").repartition(3), ["name"])
+        assert sorted(tuple(r) for r in large.collect()) == rows[:70]
+        assert sorted(tuple(r) for r in whole.collect()) == rows[70:]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -37,6 +37,13 @@ def test_row_numbering_moves_only_partition_counts_to_one_partition(spark):
     assert all("HashAggregate(keys=[__seq_pid" in lines[i + 1] for i in singles)
 
 
+def test_windows_over_ordinary_names_share_one_exchange(spark):
+    lines = plan_of(sql_models.sql_window(spark, SMALL)).splitlines()
+    above_scan = lines[: next(i for i, line in enumerate(lines) if "FileScan" in line)]
+    assert sum(" Window " in line for line in above_scan) == 2
+    assert [line.split("Exchange ")[1].split("#")[0] for line in above_scan if "Exchange " in line] == ["hashpartitioning(name"]
+
+
 def test_name_key_udf_runs_on_aggregated_names(spark):
     plan = plan_of(name_reports.normalize_names(spark, SMALL))
     lines = plan.splitlines()
