@@ -89,7 +89,8 @@ def replace_view(spark: SparkSession, name: str, sql: str, args: dict | None = N
 
 def replace_table(
     df: DataFrame, name: str, *, fmt: str = "parquet", partition_by: list[str] | None = None,
-    bucket_by: tuple[int, list[str]] | None = None,
+    bucket_by: tuple[int, list[str]] | None = None, measures: dict[str, str] | None = None,
+    written: Observation | None = None,
 ) -> int:
     """Replace all data and the schema of table ``name`` with ``df``; return the rows written.
 
@@ -101,6 +102,9 @@ def replace_table(
     ``partition_by`` stores one folder per value of those columns, so readers filtering on them
     skip the other folders; ``bucket_by`` = (n, columns) hash-buckets the files so that joins and
     aggregations on those columns in later models need no shuffle of this table.
+
+    ``measures`` names SQL aggregates of the rows; they are computed during the write, and ``written``
+    holds them afterwards.
     """
     spark = df.sparkSession
     parts = split_name(name)
@@ -109,8 +113,9 @@ def replace_table(
     staging = ".".join([*parts[:-1], f"{parts[-1]}__staging_{suffix}"])
     backup = ".".join([*parts[:-1], f"{parts[-1]}__previous_{suffix}"])
 
-    written = Observation(f"written_{suffix}")
-    observed = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    written = written or Observation(f"written_{suffix}")
+    aggregates = [F.expr(aggregate).alias(measure) for measure, aggregate in (measures or {}).items()]
+    observed = df.observe(written, F.count(F.lit(1)).alias("__rows_written"), *aggregates)
     try:
         writer = observed.write.format(fmt).mode("errorifexists")
         if partition_by:
@@ -142,7 +147,7 @@ def replace_table(
         spark.sql(f"MSCK REPAIR TABLE {quote(name)} SYNC PARTITIONS")
     if database:
         spark.catalog.refreshTable(quote(name))
-    rows = int(written.get["rows"])
+    rows = int(written.get["__rows_written"])
     log.info("Written %d rows to %s", rows, name)
     return rows
 

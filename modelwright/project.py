@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from modelwright.builds import BuildHistory, new_build_name
 from modelwright.materialize import (
@@ -59,6 +59,9 @@ class SqlModel:
     ``sql`` may name inputs with ``{placeholder}`` fields; ``sources`` maps placeholders to
     (source, table) pairs and ``refs`` to model names. Settings are passed to Spark as named
     parameters (``:multiplier``), so they stay values, never SQL text.
+
+    ``measures`` names SQL aggregates of a table's rows, such as ``{"total": "sum(value)"}``. They are
+    computed while the rows are written, so that nobody has to read the table again for them.
     """
 
     name: str
@@ -73,6 +76,7 @@ class SqlModel:
     language: str = "sql"
     partition_by: list[str] | None = None
     bucket_by: tuple[int, list[str]] | None = None
+    measures: dict[str, str] = field(default_factory=dict)
 
     @property
     def depends_on(self) -> list[str]:
@@ -84,7 +88,7 @@ class PythonModel:
     """A function ``model(ctx, session)`` returning a DataFrame, a pandas frame, or None.
 
     It reads inputs through the context, so nothing is read until the returned plan is written.
-    Python models are always stored as tables.
+    Python models are always stored as tables. ``measures`` are as in ``SqlModel``.
     """
 
     name: str
@@ -98,6 +102,7 @@ class PythonModel:
     language: str = "python"
     partition_by: list[str] | None = None
     bucket_by: tuple[int, list[str]] | None = None
+    measures: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass
@@ -111,6 +116,7 @@ class ModelResult:
     rows_written: int | None = None
     rows_read: dict[str, int] = field(default_factory=dict)
     error: str | None = None
+    measures: dict[str, Any] = field(default_factory=dict)
 
 
 class ModelConfig:
@@ -368,15 +374,13 @@ class Project:
         # Only declared inputs are filled in; other braces, as in patterns, belong to the SQL.
         sql = re.sub(r"\{(\w+)\}", lambda m: names.get(m[1], m[0]), model.sql)
         args = {k: v for k, v in ctx.config._values.items() if f":{k}" in sql}
-        target = self.model_relation(model.name)
         logical = self.logical_name(model)
         if materialized == "view":
-            replace_view(self.spark, target, sql, args)
+            replace_view(self.spark, self.model_relation(model.name), sql, args)
             log.info("Stored view %s", logical)
             return ModelResult(model.name, "view", logical, "success")
-        df = self.spark.sql(sql, args or None)
-        rows = replace_table(df, target, partition_by=model.partition_by, bucket_by=model.bucket_by)
-        return ModelResult(model.name, "table", logical, "success", rows_written=rows)
+        rows, measures = self._store(model, self.spark.sql(sql, args or None))
+        return ModelResult(model.name, "table", logical, "success", rows_written=rows, measures=measures)
 
     def _run_python(self, model: PythonModel) -> ModelResult:
         ctx = ModelContext(self, model)
@@ -397,9 +401,15 @@ class Project:
                 for name, frame in ctx.inputs.items():
                     rows_read[name] = frame.count()
                     log.info("Read %d rows from %s", rows_read[name], name)
-            rows = replace_table(df, self.model_relation(model.name), partition_by=model.partition_by,
-                                 bucket_by=model.bucket_by)
-        return ModelResult(model.name, "table", logical, "success", rows_written=rows, rows_read=rows_read)
+            rows, measures = self._store(model, df)
+        return ModelResult(model.name, "table", logical, "success", rows_written=rows, rows_read=rows_read, measures=measures)
+
+    def _store(self, model: SqlModel | PythonModel, df: DataFrame) -> tuple[int, dict[str, Any]]:
+        """Replace the model's table by ``df``; return the rows written and what the model measures of them."""
+        written = Observation()
+        rows = replace_table(df, self.model_relation(model.name), partition_by=model.partition_by, bucket_by=model.bucket_by,
+                             measures=model.measures, written=written)
+        return rows, {name: written.get[name] for name in model.measures}
 
     def _as_spark(self, result: Any) -> DataFrame:
         if isinstance(result, DataFrame):

@@ -55,6 +55,22 @@ def test_build_goes_on_and_a_later_session_builds_the_rest(spark):
     assert later.build(models, only_unbuilt=True) == []
 
 
+def test_measures_are_taken_while_rows_are_written(spark):
+    project = Project(spark)
+    total = {"total": "sum(CAST(v AS DECIMAL(28,0)))", "most": "max(v)"}
+    # Made-up values: their sum is beyond 64 bits, and one is missing.
+    rows = "SELECT * FROM VALUES (9223372036854775807), (9223372036854775807), (CAST(NULL AS BIGINT)) AS t(v)"
+    models = [SqlModel("big", rows, "table", measures=total),
+              SqlModel("none", "SELECT v FROM {big} WHERE v < 0", "table", refs={"big": "big"}, measures=total),
+              SqlModel("broken", "SELECT CAST(raise_error('no') AS BIGINT) AS v", "table", measures=total),
+              PythonModel("copy", lambda ctx, s: ctx.ref("big"), depends_on=["big"], measures={"rows": "count(v)"})]
+    ended = {r.model: r for r in project.build(models, keep_going=True)}
+    assert ended["big"].rows_written == 3 and ended["big"].measures == {"total": 2 * (2**63 - 1), "most": 2**63 - 1}
+    assert ended["none"].rows_written == 0 and ended["none"].measures == {"total": None, "most": None}
+    assert ended["broken"].status == "error" and ended["broken"].measures == {}
+    assert ended["copy"].measures == {"rows": 2}
+
+
 def test_models_of_a_build_that_was_lost_count_as_unbuilt(spark):
     project, model = Project(spark), sql_model("m", "1")
     project.build([model], keep_going=True)
